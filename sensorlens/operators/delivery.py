@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorlens.functions.parsing import landed_timestamp
+from sensorlens.functions.timing import micros_between
 from sensorlens.schema import LINE_KEY
 
 
@@ -36,17 +38,17 @@ def delivery_quality(landed: DataFrame) -> DataFrame:
     )
 
 
-def late_arrivals(lines_with_history: DataFrame, readings: DataFrame) -> DataFrame:
+def late_arrivals(lines_with_history: DataFrame) -> DataFrame:
     """Per station: lines, lines first received more than 24 h after their hour, and the largest delay.
 
-    `lines_with_history` carries first_received_at per line; `readings` are the
-    clean readings (lines without a valid timestamp are left out).
+    `lines_with_history` are current lines with `first_received_at`; the hour
+    of a line is that of its current delivery, and lines without a valid
+    timestamp are left out.
     """
-    first = lines_with_history.select(*LINE_KEY, "first_received_at")
-    joined = readings.select(*LINE_KEY, "station_id", "ts").join(first, list(LINE_KEY), "inner")
-    delay_s = F.unix_micros(F.col("first_received_at").cast("timestamp")) - F.unix_micros(F.col("ts").cast("timestamp"))
-    hours = delay_s / F.lit(3_600_000_000.0)
-    return joined.groupBy("station_id").agg(
+    ts = landed_timestamp("date_text", "time_text")
+    lines = lines_with_history.select("station_id", ts.alias("ts"), "first_received_at").where(F.col("ts").isNotNull())
+    hours = micros_between("ts", "first_received_at") / F.lit(3_600_000_000.0)
+    return lines.groupBy("station_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(hours > 24).alias("n_late"),
         F.max(hours).alias("max_delay_hours"),

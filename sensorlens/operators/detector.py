@@ -8,6 +8,7 @@ once per row; the flag and label derive from that single score.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from collections.abc import Sequence
 
@@ -127,4 +128,4 @@ def fit_detector(
     )
     raw = isolation_scores(clean.select(*key_cols, *features), draft)
     q = exact_quantiles(raw, "raw_score", [1.0 - contamination]).collect()[0]["q0"]
-    return DetectorModel(**{**draft.__dict__, "threshold": float(q)})
+    return dataclasses.replace(draft, threshold=float(q))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sensorlens.functions.timing import hour_number
+
 
 def anomaly_episodes(scored: DataFrame) -> DataFrame:
     """One row per maximal run of flagged hours, each exactly one hour after the previous.
@@ -22,7 +24,7 @@ def anomaly_episodes(scored: DataFrame) -> DataFrame:
         )
         .where(F.col("flag") == 1)
     )
-    hour_no = F.floor(F.unix_micros(F.col("ts").cast("timestamp")) / F.lit(3_600_000_000)).cast("long")
+    hour_no = hour_number("ts")
     seq = F.row_number().over(Window.partitionBy("unit_id").orderBy("ts"))
     runs = hours.withColumn("_run", hour_no - seq)
     return runs.groupBy("unit_id", "_run").agg(

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Most groups an exact quantile query may have; the group keys pass through the driver.
-MAX_GROUPS = 100_000
+MAX_GROUPS = 1_000_000
 
 
 @dataclass
