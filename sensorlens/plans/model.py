@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -173,8 +172,7 @@ def describe_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def models_equal(a: model_store.DetectorModel, b: model_store.DetectorModel) -> bool:
     if a != b:
         return False
-    fa, fb = a.forest, b.forest
-    return all(np.array_equal(x, y) for x, y in ((fa.feature, fb.feature), (fa.cut, fb.cut), (fa.size, fb.size), (fa.present, fb.present)))
+    return a.forest.same_as(b.forest)
 
 
 def save_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
+from pandas import NA as pd_NA
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,13 +64,18 @@ MAX_FOREST_NODES = 1000 * (2**13 - 1)
 class Forest:
     """Isolation trees in heap layout: the children of node i are 2i + 1 and 2i + 2.
 
-    `feature` is -1 at leaves.  Arrays are indexed [tree, node].
+    Arrays are indexed [tree, node].  `feature` is -1 where the stored feature
+    is null, which makes the node a leaf.  `cut` is NaN where the stored cut is
+    null: a comparison with it is never true, so a row goes right.
+    `present` marks stored nodes and `cut_null` null cuts, so the tables can be
+    written back exactly as they were read.
     """
 
     feature: np.ndarray
     cut: np.ndarray
     size: np.ndarray
     present: np.ndarray
+    cut_null: np.ndarray
 
     @property
     def n_trees(self) -> int:
@@ -95,16 +101,19 @@ class Forest:
         n_trees = int(tree_id.max()) + 1 if len(tree_id) else 0
         n_nodes = int(node_id.max()) + 1 if len(node_id) else 1
         feat = np.full((n_trees, n_nodes), -1, dtype=np.int32)
-        cuts = np.zeros((n_trees, n_nodes), dtype=np.float64)
+        cuts = np.full((n_trees, n_nodes), np.nan, dtype=np.float64)
+        cut_null = np.ones((n_trees, n_nodes), dtype=bool)
         sizes = np.zeros((n_trees, n_nodes), dtype=np.int64)
         present = np.zeros((n_trees, n_nodes), dtype=bool)
-        f = np.array([-1 if v is None or (isinstance(v, float) and math.isnan(v)) else int(v) for v in feature])
-        cv = np.array([np.nan if v is None else float(v) for v in cut], dtype=np.float64)
+        f = np.array([-1 if _is_null(v) else int(v) for v in feature], dtype=np.int32)
+        c_null = np.array([_is_null(v) for v in cut], dtype=bool)
+        cv = np.array([np.nan if n else float(v) for v, n in zip(cut, c_null)], dtype=np.float64)
         feat[tree_id, node_id] = f
-        cuts[tree_id, node_id] = np.nan_to_num(cv, nan=0.0)
+        cuts[tree_id, node_id] = cv
+        cut_null[tree_id, node_id] = c_null
         sizes[tree_id, node_id] = np.asarray(size, dtype=np.int64)
         present[tree_id, node_id] = True
-        forest = Forest(feat, cuts, sizes, present)
+        forest = Forest(feat, cuts, sizes, present, cut_null)
         forest.validate()
         return forest
 
@@ -121,9 +130,26 @@ class Forest:
         out = []
         for t, i in np.argwhere(self.present):
             f = int(self.feature[t, i])
-            out.append((int(t), int(i), None if f < 0 else f, None if f < 0 else float(self.cut[t, i]), int(self.size[t, i])))
+            c = None if self.cut_null[t, i] else float(self.cut[t, i])
+            out.append((int(t), int(i), None if f < 0 else f, c, int(self.size[t, i])))
         return out
 
+    def same_as(self, other: "Forest") -> bool:
+        """True when both forests hold the same nodes with the same values, bit for bit."""
+        pairs = ((self.feature, other.feature), (self.size, other.size), (self.present, other.present), (self.cut_null, other.cut_null))
+        if not all(a.shape == b.shape and np.array_equal(a, b) for a, b in pairs):
+            return False
+        return bool(np.array_equal(self.cut.view(np.int64), other.cut.view(np.int64)))
+
+
+def _is_null(v) -> bool:
+    if v is None:
+        return True
+    try:
+        return bool(v is pd_NA) or (isinstance(v, float) and math.isnan(v))
+    except TypeError:
+        return False
+
 
 @dataclass(frozen=True)
 class DetectorModel:
