@@ -169,7 +169,7 @@ def group_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> dict[tuple
     )
     if len(rows) > MAX_GROUPS:
         raise ValueError(f"exact quantiles support at most {MAX_GROUPS} groups")
-    return {tuple(r[c] for c in by): (int(r["_n"]), float(r["_mn"]), float(r["_mx"])) for r in rows}
+    return {tuple(r[c] for c in by): (int(r["_n"]), float(r["_mn"]), float(r["_mx"])) for r in rows if r["_n"]}
 
 
 def exact_quantiles(

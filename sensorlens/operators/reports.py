@@ -314,7 +314,9 @@ def pca_points(df: DataFrame) -> DataFrame:
     )
 
 
-ANOMALY_TABLE_ORDER = (F.desc("anomaly_score"), F.asc("source_file"), F.asc("line_no"))
+def anomaly_order() -> tuple:
+    """Highest score first, ties by source_file then line_no."""
+    return (F.desc("anomaly_score"), F.asc("source_file"), F.asc("line_no"))
 
 
 def anomaly_table(df: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
@@ -326,7 +328,7 @@ def anomaly_table(df: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     present = [s for s in sensors if s in df.columns]
     return (
         df.where(F.col("is_anomaly") == 1)
-        .orderBy(*ANOMALY_TABLE_ORDER)
+        .orderBy(*anomaly_order())
         .select(
             "source_file", "line_no", "station_id", "unit_id",
             F.date_format("ts", "dd/MM/yyyy HH:mm").alias("ts"),
@@ -344,9 +346,9 @@ def top_anomalies(df: DataFrame, n: int = 50, sensors: Sequence[str] = SENSORS)
     if n < 0:
         raise ValueError("n must be >= 0")
     present = [s for s in sensors if s in df.columns]
-    top = df.where(F.col("is_anomaly") == 1).orderBy(*ANOMALY_TABLE_ORDER).limit(n)
+    top = df.where(F.col("is_anomaly") == 1).orderBy(*anomaly_order()).limit(n)
     # The window runs over at most n rows, after the limit.
-    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*ANOMALY_TABLE_ORDER))
+    rank = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(*anomaly_order()))
     return top.select(
         rank.cast("int").alias("rank"),
         "source_file", "line_no", "station_id", "unit_id",
