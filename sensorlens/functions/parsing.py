@@ -32,7 +32,7 @@ def is_blank(cell: Column | str) -> Column:
 def parse_number(cell: Column | str) -> Column:
     """Text with a decimal comma or point as a double; anything else is null."""
     t = F.trim(_col(cell))
-    return F.when(t.rlike(NUMBER_PATTERN), F.regexp_replace(t, ",", ".").try_cast("double"))
+    return F.when(t.rlike(NUMBER_PATTERN), F.translate(t, ",", ".").try_cast("double"))
 
 
 def sensor_number(cell: Column | str, sentinel: float = MISSING_SENTINEL) -> Column:
@@ -47,18 +47,20 @@ def sensor_number(cell: Column | str, sentinel: float = MISSING_SENTINEL) -> Col
 def _date_parts(cell: Column | str) -> tuple[Column, Column, Column, Column]:
     t = F.trim(_col(cell))
     ok = t.rlike(DATE_PATTERN)
-    day = F.when(ok, F.regexp_extract(t, DATE_PATTERN, 1).try_cast("int"))
-    month = F.when(ok, F.regexp_extract(t, DATE_PATTERN, 2).try_cast("int"))
-    year = F.when(ok, F.regexp_extract(t, DATE_PATTERN, 3).try_cast("int"))
+    parts = F.split(t, "/")
+    day = F.when(ok, parts.getItem(0).try_cast("int"))
+    month = F.when(ok, parts.getItem(1).try_cast("int"))
+    year = F.when(ok, parts.getItem(2).try_cast("int"))
     return ok, year, month, day
 
 
 def _time_parts(cell: Column | str) -> tuple[Column, Column, Column, Column]:
     t = F.trim(_col(cell))
     ok = t.rlike(TIME_PATTERN)
-    hour = F.when(ok, F.regexp_extract(t, TIME_PATTERN, 1).try_cast("int"))
-    minute = F.when(ok, F.regexp_extract(t, TIME_PATTERN, 3).try_cast("int"))
-    second = F.when(ok, F.regexp_extract(t, TIME_PATTERN, 4).try_cast("int"))
+    parts = F.split(F.translate(t, ".", ":"), ":")
+    hour = F.when(ok, parts.getItem(0).try_cast("int"))
+    minute = F.when(ok, parts.getItem(1).try_cast("int"))
+    second = F.when(ok, parts.getItem(2).try_cast("int"))
     in_range = ok & (hour <= 23) & (minute <= 59) & (second <= 59)
     return in_range, hour, minute, second
 

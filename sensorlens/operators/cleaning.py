@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.functions.parsing import date_is_valid, is_blank, landed_timestamp, sensor_number, time_is_valid
-from sensorlens.schema import ALL_SENSOR_CELLS, LINE_KEY, SENSOR_CELLS, SENSORS, WHITELIST
+from sensorlens.schema import ALL_SENSOR_CELLS, CLEAN_COLUMNS, LINE_KEY, SENSOR_CELLS, SENSORS, WHITELIST
 
 
 def current_lines(
@@ -140,9 +140,28 @@ def readings_from_lines(lines: DataFrame) -> DataFrame:
 READING_INPUTS = ("station_id", "unit_id", "date_text", "time_text", *SENSOR_CELLS.values())
 
 
+def typed_deliveries(landed: DataFrame) -> DataFrame:
+    """Every delivery parsed: key, received_at, ids, ts (null when invalid) and the seven sensors."""
+    return landed.select(
+        *LINE_KEY,
+        "received_at",
+        "station_id",
+        "unit_id",
+        landed_timestamp("date_text", "time_text").alias("ts"),
+        *sensor_values(),
+    )
+
+
 def clean_readings(landed: DataFrame) -> DataFrame:
-    """Landed lines to clean readings: current delivery, parse, sentinel to null, calendar."""
-    return readings_from_lines(current_lines(landed, columns=READING_INPUTS))
+    """Landed lines to clean readings: current delivery, parse, sentinel to null, calendar.
+
+    Deliveries are parsed before the current one is chosen, so the text is
+    parsed once per delivery, the shuffle carries numbers instead of text, and
+    the filter on the timestamp stays above the aggregate instead of being
+    pushed into the parse, where it would evaluate it twice.
+    """
+    cur = current_lines(typed_deliveries(landed), columns=("station_id", "unit_id", "ts", *SENSORS))
+    return add_calendar(cur.where(F.col("ts").isNotNull()).drop("received_at")).select(*CLEAN_COLUMNS)
 
 
 def rejection_reason() -> Column:

@@ -57,7 +57,7 @@ def label_anomalies(df: DataFrame, score: str = "anomaly_score") -> DataFrame:
     return df.withColumns(label_columns(score))
 
 
-def detect_anomalies(df: DataFrame, model: DetectorModel, keep_z: bool = False) -> DataFrame:
+def detect_anomalies(df: DataFrame, model: DetectorModel, keep_z: bool = False, keep_raw: bool = False) -> DataFrame:
     """Score every row: adds is_anomaly, label, anomaly_score, pca_1 and pca_2.
 
     anomaly_score is the raw isolation score minus the model's threshold, so a
@@ -66,12 +66,15 @@ def detect_anomalies(df: DataFrame, model: DetectorModel, keep_z: bool = False)
     """
     zc = _zcols(model)
     z = with_z(df, model)
-    z = z.withColumn("_mean_path", mean_path_column(df.sparkSession, model.forest, zc))
-    score = (raw_score_column("_mean_path", model.psi) - F.lit(model.threshold)).alias("anomaly_score")
+    z = z.withColumn("mean_path", mean_path_column(df.sparkSession, model.forest, zc))
+    z = z.withColumn("raw_score", raw_score_column("mean_path", model.psi))
+    score = (F.col("raw_score") - F.lit(model.threshold)).alias("anomaly_score")
     z = z.select("*", score, *projection_columns(zc, model.pca_means, model.loadings))
     labels = label_columns("anomaly_score")
-    z = z.select(*df.columns, labels["is_anomaly"].alias("is_anomaly"), labels["label"].alias("label"), "anomaly_score", "pca_1", "pca_2", *(zc if keep_z else []))
-    return z
+    extra = (zc if keep_z else []) + (["mean_path", "raw_score"] if keep_raw else [])
+    return z.select(
+        *df.columns, labels["is_anomaly"].alias("is_anomaly"), labels["label"].alias("label"), "anomaly_score", "pca_1", "pca_2", *extra
+    )
 
 
 def fit_detector(

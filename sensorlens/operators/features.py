@@ -105,16 +105,19 @@ def fit_pca(df: DataFrame, zcols: Sequence[str], k: int = 2) -> tuple[list[float
     absolute loading positive.
     """
     d = len(zcols)
-    aggs = [F.avg(c).alias(f"m{i}") for i, c in enumerate(zcols)]
-    for i in range(d):
-        for j in range(i, d):
-            aggs.append(F.covar_pop(zcols[i], zcols[j]).alias(f"c{i}_{j}"))
-    row = df.agg(*aggs).collect()[0]
-    means = [float(row[f"m{i}"]) for i in range(d)]
+    pairs = [(i, j) for i in range(d) for j in range(i, d)]
+    # One (pair, x, y) row per unordered pair keeps the aggregate small in generated code.
+    expanded = df.select(
+        F.inline(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(zcols[i]).alias("x"), F.col(zcols[j]).alias("y")) for i, j in pairs]))
+    )
+    stats = expanded.groupBy("i", "j").agg(F.avg("x").alias("m"), F.covar_pop("x", "y").alias("c")).collect()
+    means = [0.0] * d
     cov = np.zeros((d, d))
-    for i in range(d):
-        for j in range(i, d):
-            cov[i, j] = cov[j, i] = float(row[f"c{i}_{j}"])
+    for r in stats:
+        i, j = r["i"], r["j"]
+        cov[i, j] = cov[j, i] = float(r["c"])
+        if i == j:
+            means[i] = float(r["m"])
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     vals, vecs = vals[order], vecs[:, order]

@@ -177,33 +177,48 @@ def box_outliers(df: DataFrame, col: str = "co", by: str = "label", keep: Sequen
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = SENSORS) -> DataFrame:
     """Pearson correlation of every ordered pair over rows where both are present.
 
-    One aggregate computes each unordered pair's co-moments; null when either
+    Each row is expanded to one (pair, x, y) row per unordered pair and one
+    small aggregate per pair computes the co-moments: a handful of aggregate
+    functions in generated code rather than hundreds side by side, with the
+    same partial aggregation before the shuffle.  corr is null when either
     column is constant on those rows or fewer than two rows remain.
     """
     cols = [c for c in cols if c in df.columns]
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    aggs = []
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    for i, j in pairs:
-        a, b = cols[i], cols[j]
-        aggs += [
-            F.regr_count(b, a).alias(f"n_{i}_{j}"),
-            F.regr_sxy(b, a).alias(f"sxy_{i}_{j}"),
-            F.regr_sxx(b, a).alias(f"sxx_{i}_{j}"),
-            F.regr_syy(b, a).alias(f"syy_{i}_{j}"),
-        ]
-    wide = x.agg(*aggs)
-    entries = []
-    for i in range(len(cols)):
-        for j in range(len(cols)):
-            a, b = min(i, j), max(i, j)
-            n = F.col(f"n_{a}_{b}")
-            corr = F.when(
-                n >= 2,
-                F.try_divide(F.col(f"sxy_{a}_{b}"), F.sqrt(F.col(f"sxx_{a}_{b}") * F.col(f"syy_{a}_{b}"))),
+    expanded = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(cols[i]).cast("double").alias("x"), F.col(cols[j]).cast("double").alias("y"))
+                    for i, j in pairs
+                ]
             )
-            entries.append(F.struct(F.lit(cols[i]).alias("var_x"), F.lit(cols[j]).alias("var_y"), n.cast("long").alias("n_pairs"), corr.alias("corr")))
-    return wide.select(F.inline(F.array(*entries)))
+        )
+    )
+    moments = expanded.groupBy("i", "j").agg(
+        F.regr_count("y", "x").alias("n"),
+        F.regr_sxy("y", "x").alias("sxy"),
+        F.regr_sxx("y", "x").alias("sxx"),
+        F.regr_syy("y", "x").alias("syy"),
+    )
+    corr = F.when(F.col("n") >= 2, F.try_divide(F.col("sxy"), F.sqrt(F.col("sxx") * F.col("syy"))))
+    names = F.array(*[F.lit(c) for c in cols])
+    both = moments.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("i").alias("a"), F.col("j").alias("b")),
+                F.struct(F.col("j").alias("a"), F.col("i").alias("b")),
+            )
+        ).alias("p"),
+        F.col("n").cast("long").alias("n_pairs"),
+        corr.alias("corr"),
+    ).dropDuplicates(["p"])
+    return both.select(
+        F.element_at(names, F.col("p.a") + 1).alias("var_x"),
+        F.element_at(names, F.col("p.b") + 1).alias("var_y"),
+        "n_pairs",
+        "corr",
+    )
 
 
 def _describe_base(df: DataFrame, cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
@@ -253,32 +268,20 @@ def approx_score_quantiles(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def hourly_sensor_profile(df: DataFrame, cols: Sequence[str] = SENSORS) -> DataFrame:
     """Mean of each sensor per hour of day and class (sensors with values only)."""
-    aggs = []
-    for c in cols:
-        aggs += [F.count(c).alias(f"n_{c}"), F.avg(c).alias(f"m_{c}")]
-    wide = df.groupBy("hour", "label").agg(*aggs)
-    stacked = [F.struct(F.lit(c).alias("variable"), F.col(f"n_{c}").alias("n"), F.col(f"m_{c}").alias("mean")) for c in cols]
+    long = long_values(df, cols, keep=["hour", "label"]).where(F.col("value").isNotNull())
     return (
-        wide.select(F.col("hour").cast("int").alias("hour"), "label", F.inline(F.array(*stacked)))
-        .where(F.col("n") > 0)
+        long.groupBy(F.col("hour").cast("int").alias("hour"), "label", "variable")
+        .agg(F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"))
         .orderBy("hour", "label", "variable")
     )
 
 
 def daily_station_means(df: DataFrame, cols: Sequence[str] = SENSORS) -> DataFrame:
     """Daily count, mean, min and max of each sensor per station (units pooled)."""
-    aggs = []
-    for c in cols:
-        aggs += [F.count(c).alias(f"n_{c}"), F.avg(c).alias(f"m_{c}"), F.min(c).alias(f"lo_{c}"), F.max(c).alias(f"hi_{c}")]
-    wide = df.groupBy("station_id", F.to_date("ts").alias("day")).agg(*aggs)
-    stacked = [
-        F.struct(
-            F.lit(c).alias("variable"), F.col(f"n_{c}").alias("n"), F.col(f"m_{c}").alias("mean"),
-            F.col(f"lo_{c}").alias("min"), F.col(f"hi_{c}").alias("max"),
-        )
-        for c in cols
-    ]
-    return wide.select("station_id", "day", F.inline(F.array(*stacked))).where(F.col("n") > 0)
+    long = long_values(df.withColumn("day", F.to_date("ts")), cols, keep=["station_id", "day"])
+    return long.where(F.col("value").isNotNull()).groupBy("station_id", "day", "variable").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.min("value").alias("min"), F.max("value").alias("max")
+    )
 
 
 def missing_value_profile(df: DataFrame, cols: Sequence[str] = SENSORS) -> DataFrame:

@@ -108,14 +108,19 @@ def stored_model(spark: SparkSession, data_dir: str) -> DetectorModel:
     return model_from_frames(*(read_table(spark, data_dir, t) for t in MODEL_TABLES))
 
 
-def scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scored readings (clean readings plus flag, label, score and two components), written once."""
+def scored_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written scored table: scored readings plus each row's mean path and raw score."""
     inputs = [table_path(data_dir, t) for t in ("raw_readings", *MODEL_TABLES)]
 
     def build() -> DataFrame:
-        return detect_anomalies(clean(spark, data_dir), stored_model(spark, data_dir))
+        return detect_anomalies(clean(spark, data_dir), stored_model(spark, data_dir), keep_raw=True)
+
+    return materialized(spark, "scored_readings", inputs, build, sort_within=("ts",))
 
-    return materialized(spark, "scored_readings", inputs, build, sort_within=("ts",)).select(*SCORED_COLUMNS)
+
+def scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored readings (clean readings plus flag, label, score and two components), written once."""
+    return scored_table(spark, data_dir).select(*SCORED_COLUMNS)
 
 
 def scored_with_z(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:

@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.operators import detector, features, forest, quantiles
-from sensorlens.plans.common import MODEL_TABLES, clean, materialized, scored, stored_model
+from sensorlens.plans.common import clean, scored, scored_table, stored_model
 from sensorlens.schema import LINE_KEY, SENSORS
 from sensorlens.session import new_run_dir
 from sensorlens.sources import model_store
-from sensorlens.sources.tables import read_table, table_path
+from sensorlens.sources.tables import read_table
 
 
 def fit_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,15 +60,12 @@ def fit_isolation_forest(
 
 
 def raw_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Key, month, year, mean path and raw score of every clean reading under the stored forest."""
-    inputs = [table_path(data_dir, t) for t in ("raw_readings", *MODEL_TABLES)]
+    """Key, year, month, mean path and raw score of every clean reading under the stored forest.
 
-    def build() -> DataFrame:
-        data = clean(spark, data_dir)
-        scored_rows = detector.isolation_scores(data, stored_model(spark, data_dir))
-        return scored_rows.select(*LINE_KEY, F.year("ts").alias("year"), "month", "mean_path", "raw_score")
-
-    return materialized(spark, "raw_scores", inputs, build)
+    Read from the written scored table, so the forest is walked once for all jobs.
+    """
+    table = scored_table(spark, data_dir)
+    return table.select(*LINE_KEY, F.year("ts").alias("year"), "month", "mean_path", "raw_score")
 
 
 def isolation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
