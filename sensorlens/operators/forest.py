@@ -34,27 +34,34 @@ def mean_path_lengths(Z: np.ndarray, feature: np.ndarray, cut: np.ndarray, leaf_
 
     At node i with feature f a row goes to 2i + 1 when z_f <= cut, else 2i + 2,
     and stops at a leaf; its path length there is the leaf's depth plus c(size).
-    Tree lengths are added in tree order, so equal rows get equal scores.
+    All rows walk all trees together, one level per step, with flat indexing
+    into the node arrays.  Tree lengths are added in tree order, so equal rows
+    get equal scores.
     """
-    n = Z.shape[0]
-    n_trees = feature.shape[0]
+    n, d = Z.shape
+    n_trees, n_nodes = feature.shape
     if n == 0:
         return np.zeros(0)
-    trees = np.broadcast_to(np.arange(n_trees), (n, n_trees))
-    rows = np.arange(n)[:, None]
-    idx = np.zeros((n, n_trees), dtype=np.int64)
+    feat = np.ascontiguousarray(feature, dtype=np.int32).ravel()
+    cuts = np.ascontiguousarray(cut, dtype=np.float64).ravel()
+    leaf = np.ascontiguousarray(leaf_path, dtype=np.float64).ravel()
+    zflat = np.ascontiguousarray(Z, dtype=np.float64).ravel()
+    tree_base = np.arange(n_trees, dtype=np.int32) * np.int32(n_nodes)
+    row_base = (np.arange(n, dtype=np.int64) * d)[:, None]
+    idx = np.zeros((n, n_trees), dtype=np.int32)
     for _ in range(depth):
-        f = feature[trees, idx]
+        pos = idx + tree_base
+        f = feat.take(pos)
         internal = f >= 0
         if not internal.any():
             break
-        z = Z[rows, np.where(internal, f, 0)]
-        step = np.where(z <= cut[trees, idx], 2 * idx + 1, 2 * idx + 2)
-        idx = np.where(internal, step, idx)
-    h = leaf_path[trees, idx]
+        z = zflat.take(row_base + np.maximum(f, 0))
+        right = ~(z <= cuts.take(pos))
+        idx = np.where(internal, 2 * idx + 1 + right.astype(np.int32), idx)
+    h = leaf.take(idx + tree_base).T.copy()
     total = np.zeros(n)
     for t in range(n_trees):
-        total += h[:, t]
+        total += h[t]
     return total / n_trees
 
 
