@@ -124,15 +124,13 @@ def readings_from_lines(lines: DataFrame) -> DataFrame:
     """Typed readings of current lines: key, ids, ts, seven sensors and calendar fields.
 
     Lines without a valid timestamp are dropped; lines whose sensors are all
-    missing stay (the detector scores them on the stored medians).
+    missing stay (the detector scores them on the stored medians).  The parsed
+    values are emitted through `inline`, so the filter on the timestamp stays
+    above the parse: the optimiser cannot push it into the projection, where
+    it would parse every date and time twice.
     """
-    typed = lines.select(
-        *LINE_KEY,
-        "station_id",
-        "unit_id",
-        landed_timestamp("date_text", "time_text").alias("ts"),
-        *sensor_values(),
-    )
+    parsed = F.struct(landed_timestamp("date_text", "time_text").alias("ts"), *sensor_values())
+    typed = lines.select(*LINE_KEY, "station_id", "unit_id", F.inline(F.array(parsed)))
     return add_calendar(typed.where(F.col("ts").isNotNull()))
 
 
@@ -140,28 +138,13 @@ def readings_from_lines(lines: DataFrame) -> DataFrame:
 READING_INPUTS = ("station_id", "unit_id", "date_text", "time_text", *SENSOR_CELLS.values())
 
 
-def typed_deliveries(landed: DataFrame) -> DataFrame:
-    """Every delivery parsed: key, received_at, ids, ts (null when invalid) and the seven sensors."""
-    return landed.select(
-        *LINE_KEY,
-        "received_at",
-        "station_id",
-        "unit_id",
-        landed_timestamp("date_text", "time_text").alias("ts"),
-        *sensor_values(),
-    )
-
-
 def clean_readings(landed: DataFrame) -> DataFrame:
     """Landed lines to clean readings: current delivery, parse, sentinel to null, calendar.
 
-    Deliveries are parsed before the current one is chosen, so the text is
-    parsed once per delivery, the shuffle carries numbers instead of text, and
-    the filter on the timestamp stays above the aggregate instead of being
-    pushed into the parse, where it would evaluate it twice.
+    The only shuffle groups the deliveries of each line; parsing runs after
+    it, once per current line, on as many tasks as the shuffle has partitions.
     """
-    cur = current_lines(typed_deliveries(landed), columns=("station_id", "unit_id", "ts", *SENSORS))
-    return add_calendar(cur.where(F.col("ts").isNotNull()).drop("received_at")).select(*CLEAN_COLUMNS)
+    return readings_from_lines(current_lines(landed, columns=READING_INPUTS)).select(*CLEAN_COLUMNS)
 
 
 def rejection_reason() -> Column:
@@ -182,8 +165,7 @@ def rejection_reason() -> Column:
 
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Current lines that cannot yield a reading, with the reason they were rejected."""
-    return (
-        lines.withColumn("reason", rejection_reason())
-        .where(F.col("reason").isNotNull())
-        .select(*LINE_KEY, "station_id", "unit_id", "received_at", "date_text", "time_text", "reason")
-    )
+    keep = (*LINE_KEY, "station_id", "unit_id", "received_at", "date_text", "time_text")
+    # Emitted through inline so the filter on the reason does not evaluate the parse twice.
+    tagged = lines.select(*keep, F.inline(F.array(F.struct(rejection_reason().alias("reason")))))
+    return tagged.where(F.col("reason").isNotNull())
