@@ -9,7 +9,8 @@ ranks by narrowing a bracket around each rank:
 2. while a bracket holds more than `max_final` values, one pass counts the
    values of every open bracket in `buckets` equal-width buckets and keeps the
    bucket that holds the rank (its exact min and max become the new bracket);
-3. the remaining small brackets are ranked with a window partitioned by bracket.
+3. the remaining small brackets are collapsed to value counts and ranked with
+   a running sum in a window partitioned by bracket.
 
 Only counts per bucket and the few selected values reach the driver; no task
 holds more than `max_final` values.  Quantised sensors usually finish after
@@ -145,13 +146,15 @@ def order_statistics(
 
     if open_brackets:
         joined = in_brackets(open_brackets, with_ranks=True)
-        rank = F.col("_below") + F.row_number().over(Window.partitionBy("_bid").orderBy("_v")) - 1
-        picked = (
-            joined.select("_bid", "_v", "_ranks", rank.alias("_rank"))
-            .where(F.array_contains("_ranks", F.col("_rank")))
-            .select("_bid", "_rank", "_v")
-            .collect()
+        # Equal values collapse into counts before ranking; a running sum gives each
+        # distinct value its range of ranks [upto - c, upto).
+        counts = joined.groupBy("_bid", "_v").agg(
+            F.count(F.lit(1)).alias("_c"), F.first("_below").alias("_below"), F.first("_ranks").alias("_ranks")
         )
+        running = Window.partitionBy("_bid").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranged = counts.withColumn("_upto", F.col("_below") + F.sum("_c").over(running))
+        hits = F.filter("_ranks", lambda r: (r >= F.col("_upto") - F.col("_c")) & (r < F.col("_upto")))
+        picked = ranged.select("_bid", "_v", F.explode(hits).alias("_rank")).collect()
         for r in picked:
             result[open_brackets[r["_bid"]].group][int(r["_rank"])] = float(r["_v"])
     return result
