@@ -13,14 +13,14 @@ from sensorlens.schema import LINE_KEY
 def delivery_quality(landed: DataFrame) -> DataFrame:
     """Per landed file: rows, lines, exact copies, re-delivered lines and corrected lines.
 
-    The lines of a file are few, so the table is partitioned by file once and
-    the three aggregation levels (distinct rows, lines, files) reuse that
-    partitioning without another shuffle.
+    Three aggregation levels (distinct rows, lines, files), each with a partial
+    aggregate before its shuffle, so a line delivered many times or a file
+    holding a large share of rows is collapsed map-side instead of landing
+    whole in one task.
     """
     cols = landed.columns
-    content = [c for c in cols if c not in ("received_at",)]
-    by_file = landed.repartition("source_file")
-    distinct_rows = by_file.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    content = [c for c in cols if c != "received_at"]
+    distinct_rows = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_line = distinct_rows.groupBy(*LINE_KEY).agg(
         F.sum("_copies").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),

@@ -26,8 +26,12 @@ from pyspark.sql import types as T
 
 from sensorlens.functions.numeric import average_path_length, round_half_even
 from sensorlens.functions.sampling import uniform_hash
+from sensorlens.session import work_root
 from sensorlens.sources.model_store import NODES_SCHEMA, Forest
 
+# Most groups (stations or units) whose forests one job grows; their sampling rates are broadcast.
+MAX_GROUPS = 100_000
+
 
 def mean_path_lengths(Z: np.ndarray, feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, depth: int) -> np.ndarray:
     """Mean over trees of the path length of each row of Z (rows x features).
@@ -139,7 +143,11 @@ def draw_tree_samples(
     up short (very unlikely), the draw is repeated with a larger pool.
     """
     by = list(by)
-    counts = {tuple(r[c] for c in by): int(r["n"]) for r in z.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).collect()}
+    work_root(z.sparkSession)
+    rows = z.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).limit(MAX_GROUPS + 1).collect()
+    if len(rows) > MAX_GROUPS:
+        raise ValueError(f"at most {MAX_GROUPS} groups can grow their own forests")
+    counts = {tuple(r[c] for c in by): int(r["n"]) for r in rows}
     if not counts or all(n == 0 for n in counts.values()):
         raise ValueError("cannot grow trees on an empty table")
     psi = {g: min(max_samples, n) for g, n in counts.items()}
