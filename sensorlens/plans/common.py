@@ -79,7 +79,7 @@ def materialized(
 
 
 def stable_dir(spark: SparkSession, job: str, data_dir: str) -> str:
-    """A folder for `job` that is the same on every run over `data_dir` (reruns overwrite it)."""
+    """A folder for `job` that is the same on every run over `data_dir` (reruns add a new version)."""
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{work_root(spark)}/sensorlens/{job}/{tag}"
 

@@ -9,6 +9,7 @@ from sensorlens.functions.parsing import landed_timestamp
 from sensorlens.operators import cleaning, delivery, reports, stations
 from sensorlens.plans.common import clean, landed, stable_dir
 from sensorlens.schema import CLEAN_COLUMNS, LINE_KEY, SENSOR_CELLS, SENSORS, WHITELIST
+from sensorlens.sources.folders import new_attempt_name, newest_committed
 from sensorlens.sources.tables import read_stations
 
 
@@ -66,24 +67,30 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.quarantine_lines(cleaning.current_lines(landed(spark, data_dir)))
 
 
-def write_clean_table(lines: DataFrame, out_dir: str) -> None:
+def write_clean_table(lines: DataFrame, out_dir: str) -> str:
     """Write clean readings of current `lines` partitioned by year and month, and their rejects.
 
-    Overwrites both outputs, so rerunning on the same input leaves the same tables.
+    Each run writes a new version folder under `out_dir`; readers take the
+    newest committed version, so rerunning on the same input gives the same
+    table without doubled rows and without deleting the earlier version.
     """
+    version = f"{out_dir.rstrip('/')}/{new_attempt_name('version')}"
     readings = cleaning.readings_from_lines(lines).withColumn("year", F.year("ts"))
+    cleaning.quarantine_lines(lines).write.parquet(f"{version}/quarantine")
     (
         readings.repartition("year", "month")
         .sortWithinPartitions("ts")
-        .write.mode("overwrite")
-        .partitionBy("year", "month")
-        .parquet(f"{out_dir}/clean_readings")
+        .write.partitionBy("year", "month")
+        .parquet(f"{version}/clean_readings")
     )
-    cleaning.quarantine_lines(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    return version
 
 
 def read_clean_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    t = spark.read.parquet(f"{out_dir}/clean_readings")
+    version = newest_committed(spark, out_dir, prefix="version", marker="clean_readings")
+    if version is None:
+        raise FileNotFoundError(f"no committed clean table under {out_dir}")
+    t = spark.read.parquet(f"{version}/clean_readings")
     return t.select(*[F.col(c).cast("int").alias(c) if c == "month" else F.col(c) for c in CLEAN_COLUMNS])
 
 

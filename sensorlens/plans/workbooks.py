@@ -13,11 +13,11 @@ from sensorlens.sources.tables import read_workbook_files
 
 
 def decode_to_tables(spark: SparkSession, files: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Decode workbooks once, write readings and quarantine, and return both tables."""
+    """Decode workbooks once into a new folder, write readings and quarantine, and return both tables."""
     decoded = workbooks.decode_workbooks(files)
-    decoded.write.mode("overwrite").parquet(f"{out_dir}/decoded")
+    decoded.write.parquet(f"{out_dir}/decoded")
     written = spark.read.parquet(f"{out_dir}/decoded")
-    workbooks.workbook_quarantine(written).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    workbooks.workbook_quarantine(written).write.parquet(f"{out_dir}/quarantine")
     readings = workbooks.workbook_readings(written).select(*WORKBOOK_SCHEMA.fieldNames())
     return readings, spark.read.parquet(f"{out_dir}/quarantine")
 

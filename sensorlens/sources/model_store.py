@@ -258,11 +258,11 @@ def load_model(spark: SparkSession, model_dir: str) -> DetectorModel:
 
 
 def save_model(spark: SparkSession, model: DetectorModel, model_dir: str) -> str:
-    """Write the three model tables to `model_dir` (replacing an earlier model there)."""
+    """Write the three model tables to `model_dir`, which must not hold a model yet."""
     base = model_dir.rstrip("/")
-    features_frame(spark, model).coalesce(1).write.mode("overwrite").parquet(f"{base}/model_features.parquet")
-    nodes_frame(spark, model).coalesce(1).write.mode("overwrite").parquet(f"{base}/model_nodes.parquet")
-    params_frame(spark, model).coalesce(1).write.mode("overwrite").parquet(f"{base}/model_params.parquet")
+    features_frame(spark, model).coalesce(1).write.parquet(f"{base}/model_features.parquet")
+    nodes_frame(spark, model).coalesce(1).write.parquet(f"{base}/model_nodes.parquet")
+    params_frame(spark, model).coalesce(1).write.parquet(f"{base}/model_params.parquet")
     return base
 
 

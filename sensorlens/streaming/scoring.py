@@ -102,6 +102,6 @@ def scored_view(spark: SparkSession, sink_dir: str) -> DataFrame:
 
 
 def compact(spark: SparkSession, sink_dir: str, out_dir: str) -> DataFrame:
-    """Write the current scored table as a plain table (for readers that need no merge)."""
-    scored_view(spark, sink_dir).write.mode("overwrite").parquet(out_dir)
+    """Write the current scored table as a plain table in a new folder (for readers that need no merge)."""
+    scored_view(spark, sink_dir).write.parquet(out_dir)
     return spark.read.parquet(out_dir)

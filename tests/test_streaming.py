@@ -41,7 +41,7 @@ def test_daily_ingest_resumes_and_redoes_partial_batch(spark, scratch):
     assert job.run(max_batches=1, concurrency=1) == 1
     assert job.committed_days() == [D1.date()]
     # A stop part-way through writing day 2: its folder exists but was never committed.
-    partial = scratch / "state" / "batches" / "day=2004-04-02"
+    partial = scratch / "state" / "batches" / "day=2004-04-02" / "attempt=00000000000000000001"
     partial.mkdir(parents=True)
     (partial / "part-00000-unfinished.parquet").write_bytes(b"partial")
     assert job.run() == 2
