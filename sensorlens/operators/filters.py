@@ -13,6 +13,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sensorlens.functions.timing import local_literal
+
 
 def _as_date(d: dt.date | str) -> dt.date:
     return dt.date.fromisoformat(d) if isinstance(d, str) else d
@@ -27,7 +29,7 @@ def in_period(start: dt.date | str | None, end: dt.date | str | None, ts: str =
         return F.lit(True)
     lo = dt.datetime.combine(_as_date(start), dt.time())
     hi = dt.datetime.combine(_as_date(end) + dt.timedelta(days=1), dt.time())
-    return (F.col(ts) >= F.lit(lo).cast("timestamp_ntz")) & (F.col(ts) < F.lit(hi).cast("timestamp_ntz"))
+    return (F.col(ts) >= local_literal(lo)) & (F.col(ts) < local_literal(hi))
 
 
 def in_labels(labels: Iterable[str], col: str = "label") -> Column:

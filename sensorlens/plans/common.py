@@ -12,7 +12,6 @@ import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sensorlens.operators.cleaning import clean_readings
 from sensorlens.operators.detector import detect_anomalies, with_z
@@ -128,6 +127,3 @@ def scored_with_z(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[s
     model = stored_model(spark, data_dir)
     return with_z(scored(spark, data_dir), model), [f"z_{f}" for f in model.features]
 
-
-def lit_ts(value: str):
-    return F.lit(value).cast("timestamp_ntz")
