@@ -33,9 +33,24 @@ from sensorlens.sources.model_store import NODES_SCHEMA, Forest
 MAX_GROUPS = 100_000
 
 
-def mean_path_lengths(Z: np.ndarray, feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, depth: int) -> np.ndarray:
+def mean_path_lengths(
+    Z: np.ndarray, feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, depth: int, chunk: int = 1024
+) -> np.ndarray:
     """Mean over trees of the path length of each row of Z (rows x features).
 
+    Rows are walked in chunks of `chunk`, so the rows x trees work arrays
+    stay in cache.
+    """
+    if Z.shape[0] > chunk:
+        return np.concatenate(
+            [_mean_path_chunk(Z[i : i + chunk], feature, cut, leaf_path, depth) for i in range(0, Z.shape[0], chunk)]
+        )
+    return _mean_path_chunk(Z, feature, cut, leaf_path, depth)
+
+
+def _mean_path_chunk(Z: np.ndarray, feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, depth: int) -> np.ndarray:
+    """Mean path length of the rows of one chunk.
+
     At node i with feature f a row goes to 2i + 1 when z_f <= cut, else 2i + 2,
     and stops at a leaf; its path length there is the leaf's depth plus c(size).
     All rows walk all trees together, one level per step, with flat indexing
