@@ -1,4 +1,7 @@
-"""Parsing and cleaning of landed lines, on small hand-made lines including dirty ones."""
+"""Parsing and cleaning of landed lines, on small hand-made lines including dirty ones.
+
+All lines, file names and readings here are made up for the tests.
+"""
 
 import datetime as dt
 

@@ -1,4 +1,4 @@
-"""Separation metrics and principal axes on the hand-sized two-class case."""
+"""Separation metrics and principal axes on a hand-sized, made-up two-class case."""
 
 import numpy as np
 import pytest

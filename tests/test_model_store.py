@@ -1,4 +1,7 @@
-"""The model as tables: a round trip is exact, damaged nodes included; the model page lists it."""
+"""The model as tables: a round trip is exact, damaged nodes included; the model page lists it.
+
+The small model is made up for the tests.
+"""
 
 from pyspark.sql import functions as F
 

@@ -1,4 +1,4 @@
-"""Dashboard reports and filters on small scored tables built in the test."""
+"""Dashboard reports and filters on small scored tables built in the test (made-up readings)."""
 
 import datetime as dt
 

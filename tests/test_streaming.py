@@ -1,4 +1,7 @@
-"""Incremental and streaming jobs: restarts resume, partial batches are redone, results equal batch jobs."""
+"""Incremental and streaming jobs: restarts resume, partial batches are redone, results equal batch jobs.
+
+The hand-made lines and the unfinished batch file are made up for the tests.
+"""
 
 import datetime as dt
 import os
