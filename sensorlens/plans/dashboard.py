@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorlens.operators import episodes, filters, reports, stations
-from sensorlens.plans.common import clean, scored
+from sensorlens.operators.cleaning import clean_readings
+from sensorlens.operators.detector import detect_anomalies
+from sensorlens.plans.common import clean, landed, scored, stored_model
 from sensorlens.schema import LINE_KEY
 from sensorlens.session import new_run_dir
 from sensorlens.sources.export import export_csv
@@ -184,10 +186,6 @@ def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     Cleans and scores every line once, writes the scored table, then writes the
     summary, class, hour and month tables from it.  Returns the month table.
     """
-    from sensorlens.operators.cleaning import clean_readings
-    from sensorlens.operators.detector import detect_anomalies
-    from sensorlens.plans.common import landed, stored_model
-
     out = new_run_dir(spark, "refresh_report_tables")
     fresh = detect_anomalies(clean_readings(landed(spark, data_dir)), stored_model(spark, data_dir))
     fresh.sortWithinPartitions("ts").write.parquet(f"{out}/scored_readings")
