@@ -102,3 +102,9 @@ def daily_counts(log_rows: DataFrame) -> DataFrame:
 
 def daily_count_view(spark: SparkSession, sink_dir: str) -> DataFrame:
     return daily_counts(BatchLog(f"{sink_dir}/log", COUNT_LOG_SCHEMA).read(spark))
+
+
+def compact(spark: SparkSession, sink_dir: str, out_dir: str) -> DataFrame:
+    """Write the current daily counts as a plain table in a new folder (for readers that need no merge)."""
+    daily_count_view(spark, sink_dir).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
