@@ -15,8 +15,10 @@ from sensorlens.operators.detector import detect_anomalies
 from sensorlens.plans.common import stored_model
 from sensorlens.schema import CLEAN_COLUMNS, LANDED_SCHEMA, SCORED_COLUMNS
 from sensorlens.sources.tables import read_landed
+from sensorlens.streaming.daily_counts import compact as counts_compact
 from sensorlens.streaming.daily_counts import daily_count_view, start_daily_count_stream
 from sensorlens.streaming.incremental import DailyIngest
+from sensorlens.streaming.scoring import compact as scoring_compact
 from sensorlens.streaming.scoring import scored_view, start_scoring_stream
 from sensorlens.streaming.workbooks import start_workbook_stream, workbook_view
 from tests.test_cleaning import landed_row
@@ -81,6 +83,8 @@ def test_scoring_stream_restart_equals_batch(spark, scratch, data_root):
     want = detect_anomalies(clean_readings(raw), model).select(*SCORED_COLUMNS)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+    table = scoring_compact(spark, sink, str(scratch / "scored_table")).select(*SCORED_COLUMNS)
+    assert table.count() == want.count() and table.exceptAll(want).count() == 0
 
 
 def test_daily_counts_stream_matches_direct_count(spark, scratch, data_root):
@@ -108,6 +112,8 @@ def test_daily_counts_stream_matches_direct_count(spark, scratch, data_root):
         if n:
             want[(s, d)] = (n, int(((~g["late"]) & (g["is_anomaly"] == 1)).sum()), int(g["late"].sum()))
     assert got == want
+    table = {(r["station_id"], r["day"]): tuple(r)[2:] for r in counts_compact(spark, sink, str(scratch / "counts")).collect()}
+    assert table == want
 
 
 def test_workbook_stream_decodes_each_file_once(spark, scratch):
