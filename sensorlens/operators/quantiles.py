@@ -30,6 +30,8 @@ from pyspark.sql import types as T
 
 # Most groups an exact quantile query may have; the group keys pass through the driver.
 MAX_GROUPS = 1_000_000
+# Most brackets sent to every task as a broadcast; more are joined with a shuffle.
+MAX_BROADCAST_BRACKETS = 100_000
 
 
 @dataclass
@@ -105,7 +107,8 @@ def order_statistics(
         return spark.createDataFrame(rows, T.StructType(fields))
 
     def in_brackets(brackets: list[_Bracket], with_ranks: bool) -> DataFrame:
-        bf = F.broadcast(bracket_frame(brackets, with_ranks))
+        frame = bracket_frame(brackets, with_ranks)
+        bf = F.broadcast(frame) if len(brackets) <= MAX_BROADCAST_BRACKETS else frame
         cond = _key_condition(base, bf, by) & (base["_v"] >= bf["_lo"]) & (base["_v"] <= bf["_hi"])
         return base.join(bf, cond, "inner")
 
