@@ -156,10 +156,11 @@ def _link_cell(max_bits: int):
     """Links among the members of one cell and its visitors, as a star for each connected set."""
 
     def link(cell: pa.Table) -> pa.Table:
-        codes = cell.column("fingerprint").to_numpy().view(np.uint64)
-        order = np.lexsort((gray_rank(codes), cell.column("visits").to_numpy(zero_copy_only=False)))
-        codes = codes[order]
-        members = len(codes) - int(np.count_nonzero(cell.column("visits").to_numpy(zero_copy_only=False)))
+        lists = cell.column("fingerprints").combine_chunks()
+        codes = lists.flatten().to_numpy().view(np.uint64)
+        visits = np.repeat(cell.column("visits").to_numpy(), lists.value_lengths().to_numpy())
+        codes = codes[np.lexsort((gray_rank(codes), visits))]
+        members = len(codes) - int(np.count_nonzero(visits))
         roots = np.arange(len(codes))
         if members:
             index = GrayIndex(codes[:members], ~codes[:members])
@@ -193,16 +194,23 @@ def link_fingerprints(codes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = GrayIndex(ones.view(np.uint64), zeros.view(np.uint64))
-        for batch in batches:
+        for batch in (b for b in batches if b.num_rows):
             own, values = (batch.column(c).to_numpy() for c in ("cell", "fingerprint"))
-            for who, node in index.search(values.view(np.uint64), max_bits):
-                later = cells[node] >= own[who]
-                who, target = who[later], cells[node[later]]
-                yield pa.RecordBatch.from_pydict(
-                    {"cell": target, "fingerprint": values[who], "visits": pa.array(target != own[who])}
-                )
-
-    visits = members.mapInArrow(visit, "cell int, fingerprint long, visits boolean")
+            found = zip(*index.search(values.view(np.uint64), max_bits), strict=True)
+            who, node = (np.concatenate(x) for x in found)
+            later = cells[node] >= own[who]
+            who, target = who[later], cells[node[later]]
+            away = target != own[who]
+            order = np.lexsort((away, target))
+            who, target, away = who[order], target[order], away[order]
+            new = np.append(True, (target[1:] != target[:-1]) | (away[1:] != away[:-1]))
+            starts = np.flatnonzero(new)
+            lists = pa.ListArray.from_arrays(np.append(starts, len(who)).astype(np.int32), values[who])
+            yield pa.RecordBatch.from_pydict(
+                {"cell": target[starts], "visits": away[starts].astype(np.int8), "fingerprints": lists}
+            )
+
+    visits = members.mapInArrow(visit, "cell int, visits byte, fingerprints array<long>")
     return connected_components(visits.groupBy("cell").applyInArrow(_link_cell(max_bits), "a long, b long"))
 
 
