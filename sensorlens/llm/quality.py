@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.llm.words import SPACES, Words, mix, ordered_hashes, slices, span_hashes, split_words, window_hashes
+from sensorlens.llm.words import LOWER, SPACES, Words, mix, ordered_hashes, slices, span_hashes, split_words, window_hashes
 from sensorlens.session import new_run_dir
 from sensorlens.sources.tables import read_table
 
@@ -70,7 +70,7 @@ def measure_texts(texts: pa.Array) -> dict[str, pa.Array]:
     exact = np.unique((span_hashes(data, starts, ends) ^ salt)[filled], return_index=True)[1]
     distinct = np.bincount(text_of_line[filled][exact], minlength=n)
 
-    lowered = split_words(texts, lower=True).hashes()
+    lowered = split_words(texts, LOWER).hashes()
     normal = ordered_hashes(lowered, first_word)
     _, where, place = np.unique((normal ^ salt)[filled], return_index=True, return_inverse=True)
     kept = np.flatnonzero(filled)[where]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.llm.components import connected_components
-from sensorlens.llm.words import SPACES, slices, split_words
+from sensorlens.llm.words import LOWER, SPACES, slices, split_words
 from sensorlens.session import new_run_dir
 from sensorlens.sources.tables import read_table
 
@@ -44,7 +44,7 @@ SEARCHES = 1 << 11
 
 def fingerprints(texts: pa.Array, shingle_words: int = SHINGLE_WORDS) -> np.ndarray:
     """A 64-bit fingerprint for each text; zero for one without words."""
-    words = split_words(texts, lower=True)
+    words = split_words(texts, LOWER)
     counts, n = words.counts, len(words.counts)
     sizes = words.ends - words.starts
     starts = np.cumsum(sizes + 1) - sizes - 1

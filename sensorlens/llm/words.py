@@ -77,8 +77,8 @@ class Words:
         return left >= size
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find the words of all texts; `lower` turns A-Z into a-z first."""
+def split_words(texts: pa.Array, table: np.ndarray | None = None) -> Words:
+    """Find the words of all texts, after each byte is replaced by its entry in `table`."""
     empty, line_feed = (pa.scalar(x, pa.large_binary()) for x in (b"", b"\n"))
     ended = pc.binary_join_element_wise(pc.fill_null(texts.cast(pa.large_binary()), empty), empty, line_feed)
     if isinstance(ended, pa.ChunkedArray):
@@ -89,8 +89,8 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
         return Words(np.zeros(0, np.uint8), np.zeros(1, np.int64), none, none, np.zeros(1, np.int64))
     data = np.frombuffer(ended.buffers()[2], np.uint8)[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
-    if lower:
-        data = LOWER[data]
+    if table is not None:
+        data = table[data]
     edges = np.flatnonzero(np.diff(SPACES[data], prepend=True))
     starts, ends = edges[0::2], edges[1::2]
     return Words(data, offsets, starts, ends, np.searchsorted(starts, offsets))
