@@ -150,7 +150,7 @@ def find_leaks(
                     places, items, owner = places[order], items[order], owner[order]
                     new = np.flatnonzero(np.append(True, (np.diff(items) != 0) | (np.diff(owner) != 0))[: len(items)])
                     found = []
-                    for a, b in zip(new, np.append(new[1:], len(items)), strict=True):
+                    for a, b in zip(new, np.append(new, len(items))[1:], strict=True):
                         text, item = owner[a], index.items[items[a]]
                         near = _near_seeds(words.first[text], words.first[text + 1], places[a:b], len(item))
                         tiles = greedy_tiles(hashes[near], item, min(seed_words, len(item)))
