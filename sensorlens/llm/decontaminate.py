@@ -176,8 +176,8 @@ def drop_leaked_documents(
 ) -> DataFrame:
     """The documents that hold no leaked item, with all their columns."""
     leaks = find_leaks(documents, benchmark, id_column, text_column, **limits)
-    leaked = leaks.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = documents[id_column].eqNullSafe(leaked["_id"]) & (F.xxhash64(documents[text_column]) == leaked["_hash"])
+    leaked = leaks.select(F.col("id").alias("_dropped_id"), F.col("text_hash").alias("_dropped_hash")).distinct()
+    same = documents[id_column].eqNullSafe(leaked["_dropped_id"]) & (F.xxhash64(documents[text_column]) == leaked["_dropped_hash"])
     return documents.join(leaked, same, "left_anti")
 
 

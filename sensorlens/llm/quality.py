@@ -34,7 +34,7 @@ MAX_REMOVED = 0.5
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
-LINES = "signature long, lines array<long>, line_words array<int>"
+LINES = "lines array<long>, line_words array<int>"
 
 
 def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:
@@ -79,17 +79,12 @@ def measure_texts(texts: pa.Array) -> dict[str, pa.Array]:
     kept, totals = kept[order], totals[order]
     bounds = np.searchsorted(text_of_line[kept], np.arange(n + 1)).astype(np.int32)
     values = normal[kept].view(np.int64)
-    signature = np.zeros(n, np.int64)
-    some = np.diff(bounds) > 0
-    if some.any():
-        signature[some] = np.minimum.reduceat(values, bounds[:-1][some])
     return {
         "n_words": pa.array(words.counts),
         "word_chars": pa.array(np.add.reduceat(in_words, begins, dtype=np.int64)),
         "n_symbols": pa.array(np.add.reduceat(SYMBOLS[data], begins, dtype=np.int64)),
         "n_dup_lines": pa.array(np.bincount(text_of_line[filled], minlength=n) - distinct),
         "n_repeat_words": pa.array(_repeated_words(words, words.hashes())),
-        "signature": pa.array(signature),
         "lines": pa.ListArray.from_arrays(bounds, values),
         "line_words": pa.ListArray.from_arrays(bounds, totals),
     }
@@ -132,11 +127,13 @@ def judge_documents(
     lines = measured.select(
         "row",
         F.coalesce("host", F.lit("")).alias("host"),
-        "signature",
+        F.slice(F.sort_array("lines"), 1, 2).alias("smallest"),
         F.explode(F.arrays_zip("lines", "line_words")).alias("line"),
-    ).select("row", "host", "signature", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
+    ).select("row", "host", "smallest", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
+    # documents that share their smallest other line are taken for copies of each other
+    others = F.array_min(F.array_remove("smallest", F.col("line")))
     boilerplate = (
-        lines.groupBy("host", "line", "signature")
+        lines.groupBy("host", "line", others.alias("other"))
         .agg(F.count("*").alias("documents"))
         .groupBy("host", "line")
         .agg(F.sum("documents").alias("documents"), F.count("*").alias("unlike"))
@@ -149,7 +146,7 @@ def judge_documents(
     )
     depleted = F.col("removed_words") > max_removed * F.col("n_words")
     return (
-        measured.drop("signature", "lines", "line_words", "host")
+        measured.drop("lines", "line_words", "host")
         .join(removed, "row", "left")
         .drop("row")
         .fillna(0, ["removed_words"])
@@ -161,8 +158,8 @@ def judge_documents(
 def keep_good_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **rules) -> DataFrame:
     """The documents that pass `judge_documents`, with all their columns."""
     verdict = judge_documents(documents, id_column, text_column, **rules).where(~F.col("kept"))
-    rejected = verdict.select(F.col("id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
-    same = documents[id_column].eqNullSafe(rejected["_id"]) & (F.xxhash64(documents[text_column]) == rejected["_hash"])
+    rejected = verdict.select(F.col("id").alias("_dropped_id"), F.col("text_hash").alias("_dropped_hash")).distinct()
+    same = documents[id_column].eqNullSafe(rejected["_dropped_id"]) & (F.xxhash64(documents[text_column]) == rejected["_dropped_hash"])
     return documents.join(rejected, same, "left_anti")
 
 

@@ -93,8 +93,10 @@ def remove_repeats(
     `min_words` consecutive words around it, as they stand in the input, also stand in a
     document with a smaller id. It goes with the white space behind it; a text that loses
     nothing keeps every byte, and a null text stays null. Ids are whole numbers. A row
-    without one counts as last; rows with equal ids do not remove from each other.
+    without one counts as last; rows with equal ids do not remove from each other. Columns that
+    were named n_words or n_removed before give way.
     """
+    documents = documents.drop("n_words", "n_removed")
     first_id = F.coalesce(F.col(id_column).cast("long"), F.lit(2**63 - 1))
     total, shares = count_prefixes(documents.select(F.col(text_column).cast("string").alias("text")))
     n_subtrees = total // SUBTREE_SUFFIXES + 1

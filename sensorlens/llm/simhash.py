@@ -258,10 +258,10 @@ def near_duplicates(
 def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **limits) -> DataFrame:
     """One document of each component, the one with the smallest id, with all its columns."""
     members = near_duplicates(documents, id_column, text_column, **limits)
-    kept = members.groupBy("component_id").agg(F.min(F.struct("id", "text_hash")).alias("kept"))
-    kept = kept.select(F.col("kept.id").alias("_id"), F.col("kept.text_hash").alias("_hash"))
-    same = documents[id_column].eqNullSafe(kept["_id"]) & (F.xxhash64(documents[text_column]) == kept["_hash"])
-    return documents.join(kept, same).dropDuplicates(["_id", "_hash"]).drop("_id", "_hash")
+    kept = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("id"), "id", "text_hash")).alias("kept"))
+    kept = kept.select(F.col("kept.id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash"))
+    same = documents[id_column].eqNullSafe(kept["_kept_id"]) & (F.xxhash64(documents[text_column]) == kept["_kept_hash"])
+    return documents.join(kept, same).dropDuplicates(["_kept_id", "_kept_hash"]).drop("_kept_id", "_kept_hash")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
