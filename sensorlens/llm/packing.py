@@ -103,22 +103,27 @@ def pack_documents(
 
     def pack(parts: list[tuple[object, int, np.ndarray]], id_type: pa.DataType) -> pa.RecordBatch:
         rows = pack_best_fit(np.array([len(ids) for _, _, ids in parts]), row_tokens)
-        columns: dict[str, list] = {c: [] for c in ("ids", "ends", "positions", "docs", "starts", "n")}
-        for row in rows:
-            pieces = [parts[i] for i in row]
-            sizes = [len(ids) for _, _, ids in pieces]
-            used, rest = sum(sizes), np.zeros(row_tokens - sum(sizes), np.int32)
-            columns["ids"].append(np.concatenate([*(ids for _, _, ids in pieces), rest + separator]))
-            columns["positions"].append(np.concatenate([*(np.arange(n, dtype=np.int32) for n in sizes), rest]))
-            columns["ends"].append(np.cumsum([0, *sizes]).astype(np.int32))
-            columns["docs"].append([doc for doc, _, _ in pieces])
-            columns["starts"].append([start for _, start, _ in pieces])
-            columns["n"].append(used)
+        matrix = np.full((len(rows), row_tokens), separator, np.int32)
+        positions = np.zeros((len(rows), row_tokens), np.int32)
+        count_up = np.arange(row_tokens, dtype=np.int32)
+        columns: dict[str, list] = {c: [] for c in ("ends", "docs", "starts", "n")}
+        for at, row in enumerate(rows):
+            ends = [0]
+            for i in row:
+                ids = parts[i][2]
+                begin, end = ends[-1], ends[-1] + len(ids)
+                matrix[at, begin:end], positions[at, begin:end] = ids, count_up[: len(ids)]
+                ends.append(end)
+            columns["ends"].append(ends)
+            columns["docs"].append([parts[i][0] for i in row])
+            columns["starts"].append([parts[i][1] for i in row])
+            columns["n"].append(ends[-1])
+        bounds = np.arange(len(rows) + 1, dtype=np.int32) * row_tokens
         return pa.RecordBatch.from_pydict(
             {
-                "input_ids": pa.array(columns["ids"], pa.list_(pa.int32())),
+                "input_ids": pa.ListArray.from_arrays(bounds, matrix.ravel()),
                 "cu_seqlens": pa.array(columns["ends"], pa.list_(pa.int32())),
-                "position_ids": pa.array(columns["positions"], pa.list_(pa.int32())),
+                "position_ids": pa.ListArray.from_arrays(bounds, positions.ravel()),
                 "doc_ids": pa.array(columns["docs"], pa.list_(id_type)),
                 "doc_starts": pa.array(columns["starts"], pa.list_(pa.int64())),
                 "n_tokens": pa.array(columns["n"], pa.int64()),
@@ -132,7 +137,7 @@ def pack_documents(
             id_type = batch.schema.field("id").type
             for part in slices(batch, "text"):
                 for doc, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    ids = np.array([*encoding.encode_ordinary(text or ""), separator], np.int32)
+                    ids = np.append(encoding.encode_to_numpy(text or "", disallowed_special=()), separator).astype(np.int32)
                     parts += [(doc, at, ids[at : at + row_tokens]) for at in range(0, len(ids), row_tokens)]
                     held += len(ids)
                 if held >= LOT_TOKENS:
