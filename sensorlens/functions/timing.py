@@ -17,11 +17,6 @@ def micros_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MICROSECOND", _c(start), _c(end))
 
 
-def hour_number(ts: Column | str) -> Column:
-    """Whole hours since 1970-01-01 00:00 on the wall clock; consecutive hours differ by one."""
-    return F.timestamp_diff("HOUR", F.lit(_EPOCH).cast("timestamp_ntz"), _c(ts))
-
-
 def local_literal(value) -> Column:
     """A timestamp_ntz literal for a naive datetime (or date), built from its text so no zone applies."""
     text = value.isoformat(sep=" ") if hasattr(value, "hour") else f"{value.isoformat()} 00:00:00"

@@ -55,6 +55,8 @@ JOBS: dict[str, Job] = {
     "save_and_reload_model": model.save_and_reload_model,
     "fit_detector": model.fit_detector,
     "fit_station_detectors": model.fit_station_detectors,
+    "station_detector_scores": model.station_detector_scores,
+    "train_store_score": model.train_store_score,
     "score_readings": model.score_readings,
     "upsert_scored_readings": incremental.upsert_scored_readings,
     # Separation metrics.
@@ -98,6 +100,7 @@ JOBS: dict[str, Job] = {
     "top_anomalies": dashboard.top_anomalies,
     "export_anomaly_csv": dashboard.export_anomaly_csv,
     "refresh_report_tables": dashboard.refresh_report_tables,
+    "filtered_reports": dashboard.filtered_reports,
     # Uploaded workbooks.
     "ingest_workbooks": workbooks.ingest_workbooks,
     "score_workbook_readings": workbooks.score_workbook_readings,

@@ -32,7 +32,7 @@ def current_lines(
     the whole line through the shuffle.  With `with_history` the result also has
     `n_deliveries` (distinct `received_at` values) and `first_received_at`.
     """
-    carried = [c for c in (columns or landed.columns) if c not in LINE_KEY]
+    carried = [c for c in (columns or landed.columns) if c not in LINE_KEY and c in landed.columns]
     if "received_at" not in carried:
         carried.append("received_at")
     aggs = [F.max_by(F.struct(*carried), "received_at").alias("_latest")]
@@ -129,7 +129,8 @@ def readings_from_lines(lines: DataFrame) -> DataFrame:
     above the parse: the optimiser cannot push it into the projection, where
     it would parse every date and time twice.
     """
-    parsed = F.struct(landed_timestamp("date_text", "time_text").alias("ts"), *sensor_values())
+    present = {name: cell for name, cell in SENSOR_CELLS.items() if cell in lines.columns}
+    parsed = F.struct(landed_timestamp("date_text", "time_text").alias("ts"), *sensor_values(present))
     typed = lines.select(*LINE_KEY, "station_id", "unit_id", F.inline(F.array(parsed)))
     return add_calendar(typed.where(F.col("ts").isNotNull()))
 
@@ -143,8 +144,10 @@ def clean_readings(landed: DataFrame) -> DataFrame:
 
     The only shuffle groups the deliveries of each line; parsing runs after
     it, once per current line, on as many tasks as the shuffle has partitions.
+    A sensor whose landed column is absent is absent from the readings too.
     """
-    return readings_from_lines(current_lines(landed, columns=READING_INPUTS)).select(*CLEAN_COLUMNS)
+    readings = readings_from_lines(current_lines(landed, columns=READING_INPUTS))
+    return readings.select(*[c for c in CLEAN_COLUMNS if c in readings.columns])
 
 
 def rejection_reason() -> Column:

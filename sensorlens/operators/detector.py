@@ -26,6 +26,7 @@ from sensorlens.operators.features import (
 from sensorlens.operators.forest import grow_forest, mean_path_column, raw_score_column
 from sensorlens.operators.quantiles import exact_quantiles
 from sensorlens.schema import ANOMALOUS, NORMAL, SENSORS
+from sensorlens.session import new_run_dir
 from sensorlens.sources.model_store import DetectorModel, Forest
 
 
@@ -129,6 +130,9 @@ def fit_detector(
         explained_variance=tuple(float(r) for r in ratios),
         trained_at=dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0),
     )
-    raw = isolation_scores(clean.select(*key_cols, *features), draft)
+    # Written once, as the quantile reads the scores several times and each reading costs a walk of the forest.
+    path = new_run_dir(clean.sparkSession, "raw_scores")
+    isolation_scores(clean.select(*key_cols, *features), draft).select("raw_score").write.parquet(path)
+    raw = clean.sparkSession.read.parquet(path)
     q = exact_quantiles(raw, "raw_score", [1.0 - contamination]).collect()[0]["q0"]
     return dataclasses.replace(draft, threshold=float(q))

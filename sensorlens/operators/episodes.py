@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sensorlens.functions.timing import hour_number
-
 
 def anomaly_episodes(scored: DataFrame) -> DataFrame:
     """One row per maximal run of flagged hours, each exactly one hour after the previous.
@@ -24,9 +22,10 @@ def anomaly_episodes(scored: DataFrame) -> DataFrame:
         )
         .where(F.col("flag") == 1)
     )
-    hour_no = hour_number("ts")
-    seq = F.row_number().over(Window.partitionBy("unit_id").orderBy("ts"))
-    runs = hours.withColumn("_run", hour_no - seq)
+    in_order = Window.partitionBy("unit_id").orderBy("ts")
+    follows = F.col("ts") == F.lag("ts").over(in_order) + F.expr("INTERVAL 1 HOUR")
+    starts = hours.withColumn("_starts", F.when(follows, 0).otherwise(1))
+    runs = starts.withColumn("_run", F.sum("_starts").over(in_order))
     return runs.groupBy("unit_id", "_run").agg(
         F.min("ts").alias("start_ts"),
         F.min("station_id").alias("station_id"),

@@ -89,17 +89,14 @@ def landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings of the folder's landed lines, written once per input snapshot."""
-    return materialized(
+    readings = materialized(
         spark,
         "clean_readings",
         [table_path(data_dir, "raw_readings")],
         lambda: clean_readings(landed(spark, data_dir)),
         sort_within=("ts",),
-    ).select(*CLEAN_COLUMNS)
-
-
-def clean_unmaterialized(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_readings(landed(spark, data_dir))
+    )
+    return readings.select(*[c for c in CLEAN_COLUMNS if c in readings.columns])
 
 
 def stored_model(spark: SparkSession, data_dir: str) -> DetectorModel:

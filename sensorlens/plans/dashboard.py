@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorlens.operators import episodes, filters, reports, stations
 from sensorlens.operators.cleaning import clean_readings
@@ -176,8 +180,46 @@ def anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes.anomaly_episodes(scored(spark, data_dir))
 
 
-def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.dataset_profile(clean(spark, data_dir))
+def _numbers(report: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
+    """Every number of a report as a row of report, item (the key's values), metric and value."""
+    numbers = [c for c, kind in report.dtypes if c not in keys and kind != "string"]
+    values = [F.struct(F.lit(c).alias("metric"), F.col(c).cast("double").alias("value")) for c in numbers]
+    item = F.concat_ws("/", *[F.col(k).cast("string") for k in keys])
+    return report.select(F.lit(name).alias("report"), item.alias("item"), F.inline(F.array(*values)))
+
+
+def filtered_reports(
+    spark: SparkSession,
+    data_dir: str,
+    period: tuple[str, str] | None = ("2004-06-01", "2005-01-31"),
+    labels: Sequence[str] | None = ("normal", "anomalous"),
+    months: Collection[int] | None = (1, 6, 7, 8),
+    hours: tuple[int, int] | None = (6, 20),
+    min_score: float | None = -0.1,
+) -> DataFrame:
+    """The dashboard's reports over the readings that pass all filters; None turns a filter off.
+
+    Writes one table per report and returns all their numbers, one per row.
+    """
+    view = filters.filter_readings(
+        scored(spark, data_dir), period=period, labels=labels, months=months, hours=hours, min_score=min_score
+    )
+    made = {
+        "anomaly_summary": (reports.anomaly_summary(view), []),
+        "class_distribution": (reports.class_distribution(view), ["label"]),
+        "sensor_histograms": (reports.sensor_histograms(view), ["variable", "bin"]),
+        "box_stats": (reports.box_stats(view), ["label"]),
+        "describe_sensors": (reports.describe_sensors(view), ["variable"]),
+        "score_histogram": (reports.score_histogram(view), ["label", "bin"]),
+        "anomalies_by_month": (reports.anomalies_by_month(view), ["month"]),
+        "anomalies_by_hour": (reports.anomalies_by_hour(view), ["hour"]),
+    }
+    out = new_run_dir(spark, "filtered_reports")
+    for name, (report, _) in made.items():
+        report.write.parquet(f"{out}/{name}")
+    return reduce(
+        DataFrame.union, (_numbers(spark.read.parquet(f"{out}/{name}"), name, keys) for name, (_, keys) in made.items())
+    )
 
 
 def refresh_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:

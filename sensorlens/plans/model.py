@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.operators import detector, features, forest, quantiles
-from sensorlens.operators.station_models import fit_per_group, score_per_group
+from sensorlens.operators.station_models import fit_per_group, label_fitted
 from sensorlens.plans.common import clean, scored, scored_table, stored_model
-from sensorlens.schema import LINE_KEY, SENSORS
+from sensorlens.schema import LINE_KEY, SCORED_COLUMNS, SENSORS
 from sensorlens.session import new_run_dir
 from sensorlens.sources import model_store
 from sensorlens.sources.tables import read_table
@@ -222,4 +222,23 @@ def fit_station_detectors(
     """
     data = clean(spark, data_dir)
     fitted = fit_per_group(data, "station_id", LINE_KEY, SENSORS, n_estimators, max_samples, contamination, seed)
-    return score_per_group(data, fitted, "station_id", LINE_KEY, SENSORS)
+    return label_fitted(fitted, "station_id", LINE_KEY)
+
+
+def station_detector_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean reading under the detector of its own station, so that each site has its own normal range."""
+    return fit_station_detectors(spark, data_dir).select(
+        *LINE_KEY, "station_id", "raw_score", "threshold", "anomaly_score", "is_anomaly"
+    )
+
+
+def train_store_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the detector on the clean readings, store it, and score every reading with the stored copy.
+
+    Writes the model tables and the scored table; returns the latter.
+    """
+    data = clean(spark, data_dir)
+    folder = model_store.save_model(spark, detector.fit_detector(data, LINE_KEY, SENSORS), new_run_dir(spark, "model"))
+    scores = new_run_dir(spark, "newly_scored_readings")
+    detector.detect_anomalies(data, model_store.load_model(spark, folder)).write.parquet(scores)
+    return spark.read.parquet(scores).select(*SCORED_COLUMNS)

@@ -217,7 +217,7 @@ def model_from_frames(features: DataFrame, nodes: DataFrame, params: DataFrame)
     bound = int(p["n_estimators"]) * (2 * max(int(p["psi"]), 2) - 1)
     if bound > MAX_FOREST_NODES:
         raise ValueError(f"model declares up to {bound} tree nodes, above the limit of {MAX_FOREST_NODES}")
-    frows = features.orderBy("position").limit(1000).collect()
+    frows = features.orderBy("position").collect()
     n_nodes = nodes.count()
     if n_nodes > bound:
         raise ValueError(f"model has {n_nodes} tree nodes, more than its parameters allow ({bound})")

@@ -7,6 +7,7 @@ inferred one, so a column that a logger fills with junk never changes type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from sensorlens.schema import LANDED_SCHEMA
 
@@ -20,8 +21,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed logger lines with every cell as text."""
-    return spark.read.schema(LANDED_SCHEMA).parquet(table_path(data_dir, "raw_readings"))
+    """Landed logger lines with every cell as text; declared columns that the files lack stay absent."""
+    path = table_path(data_dir, "raw_readings")
+    present = set(spark.read.parquet(path).columns)
+    return spark.read.schema(StructType([f for f in LANDED_SCHEMA.fields if f.name in present])).parquet(path)
 
 
 def read_stations(spark: SparkSession, data_dir: str) -> DataFrame:

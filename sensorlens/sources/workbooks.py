@@ -27,10 +27,6 @@ _NS = {
     "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
     "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
-# Largest uncompressed workbook part a task will expand.
-MAX_PART_BYTES = 256 * 1024 * 1024
-# Most tasks a workbook job spreads its files over.
-MAX_WORKBOOK_TASKS = 100_000
 
 _CELL_REF = re.compile(r"^([A-Z]+)([0-9]+)$")
 _TIME_TEXT = re.compile(r"^([0-9]{1,2})([.:])([0-9]{2})\2([0-9]{2})$")
@@ -42,11 +38,14 @@ class WorkbookError(ValueError):
     """The file is not a readable workbook."""
 
 
-def _read_part(z: zipfile.ZipFile, name: str) -> bytes:
-    info = z.getinfo(name)
-    if info.file_size > MAX_PART_BYTES:
-        raise WorkbookError(f"{name} expands to {info.file_size} bytes")
-    return z.read(name)
+def _column_name(place: int) -> str:
+    """Letters of a column, from its place counted from 0."""
+    name = ""
+    place += 1
+    while place:
+        place, letter = divmod(place - 1, 26)
+        name = chr(ord("A") + letter) + name
+    return name
 
 
 def open_workbook(path: str, content: bytes) -> zipfile.ZipFile:
@@ -62,18 +61,18 @@ def open_workbook(path: str, content: bytes) -> zipfile.ZipFile:
     if not inner:
         raise WorkbookError("archive holds no .xlsx member")
     try:
-        return zipfile.ZipFile(io.BytesIO(_read_part(z, inner[0])))
+        return zipfile.ZipFile(io.BytesIO(z.read(inner[0])))
     except (zipfile.BadZipFile, OSError, ValueError) as e:
         raise WorkbookError(f"member {inner[0]} is not a workbook: {e}") from e
 
 
 def _first_sheet_path(z: zipfile.ZipFile) -> str:
-    wb = ET.fromstring(_read_part(z, "xl/workbook.xml"))
+    wb = ET.fromstring(z.read("xl/workbook.xml"))
     sheet = wb.find("m:sheets/m:sheet", _NS)
     if sheet is None:
         raise WorkbookError("workbook has no sheet")
     rid = sheet.get(f"{{{_NS['r']}}}id")
-    rels = ET.fromstring(_read_part(z, "xl/_rels/workbook.xml.rels"))
+    rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
     for rel in rels.findall("rel:Relationship", _NS):
         if rel.get("Id") == rid:
             target = rel.get("Target", "")
@@ -84,7 +83,7 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
 def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
-    sst = ET.fromstring(_read_part(z, "xl/sharedStrings.xml"))
+    sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
     return ["".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")) for si in sst.findall("m:si", _NS)]
 
 
@@ -151,7 +150,7 @@ def decode_workbook(path: str, content: bytes) -> list[tuple]:
     z = open_workbook(path, content)
     try:
         strings = _shared_strings(z)
-        sheet = ET.fromstring(_read_part(z, _first_sheet_path(z)))
+        sheet = ET.fromstring(z.read(_first_sheet_path(z)))
     except (KeyError, ET.ParseError, zipfile.BadZipFile, OSError, IndexError, ValueError) as e:
         raise WorkbookError(f"unreadable workbook part: {e}") from e
     rows = sheet.findall("m:sheetData/m:row", _NS)
@@ -160,13 +159,12 @@ def decode_workbook(path: str, content: bytes) -> list[tuple]:
     for i, row in enumerate(rows):
         number = int(row.get("r") or i + 1)
         cells: dict[str, object] = {}
-        for c in row.findall("m:c", _NS):
+        for place, c in enumerate(row.findall("m:c", _NS)):
             m = _CELL_REF.match(c.get("r", ""))
-            if not m:
-                continue
+            column = m.group(1) if m else _column_name(place)
             value = _cell_value(c, strings)
             if value is not None and not (isinstance(value, str) and value.strip() == ""):
-                cells[m.group(1)] = value
+                cells[column] = value
         if number == 1:
             columns = {col: WORKBOOK_HEADERS[str(v).strip()] for col, v in cells.items() if str(v).strip() in WORKBOOK_HEADERS}
             continue
@@ -191,8 +189,8 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(batch["path"], batch["content"]):
             try:
                 out.extend(r + (None,) for r in decode_workbook(path, bytes(content)))
-            except WorkbookError as e:
-                out.append((path,) + (None,) * (len(cols) - 2) + (str(e) or "unreadable",))
+            except Exception as e:  # damaged files fail in many ways; each one is quarantined and the others load
+                out.append((path,) + (None,) * (len(cols) - 2) + (str(e) or type(e).__name__,))
         frame = pd.DataFrame(out, columns=cols)
         for c in ("row_number", "hour", "dayofweek", "month"):
             frame[c] = frame[c].astype("Int32")
@@ -202,11 +200,11 @@ def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decode a binary-file listing (path, content, ...) into readings plus one error row per bad file.
 
-    Files are spread one per task (up to MAX_WORKBOOK_TASKS tasks) and never split.
+    Files are spread one per task and never split.
     Rows with a null `error` are readings; the others name a quarantined file.
     """
     n = files.select("path").count()
-    spread = files.select("path", "content").repartitionByRange(max(1, min(n, MAX_WORKBOOK_TASKS)), "path")
+    spread = files.select("path", "content").repartitionByRange(max(1, n), "path")
     return spread.mapInPandas(_decode_batches, DECODED_SCHEMA)
 
 

@@ -43,14 +43,14 @@ def hand_lines(spark):
 def test_daily_ingest_resumes_and_redoes_partial_batch(spark, scratch):
     landed = hand_lines(spark)
     job = DailyIngest(spark, landed, str(scratch / "state"))
-    assert job.run(max_batches=1, concurrency=1) == 1
-    assert job.committed_days() == [D1.date()]
+    assert job.run(max_days=1) == 1
+    assert job.pending_days() == [D2.date(), D3.date()]
     # A stop part-way through writing day 2: its folder exists but was never committed.
     partial = scratch / "state" / "batches" / "day=2004-04-02" / "attempt=00000000000000000001"
     partial.mkdir(parents=True)
     (partial / "part-00000-unfinished.parquet").write_bytes(b"partial")
     assert job.run() == 2
-    assert job.committed_days() == [D1.date(), D2.date(), D3.date()]
+    assert job.pending_days() == []
     assert job.run() == 0
     got = sorted(tuple(r) for r in job.table().collect())
     want = sorted(tuple(r) for r in clean_readings(landed).select(*CLEAN_COLUMNS).collect())
