@@ -93,7 +93,8 @@ def pack_documents(
 ) -> DataFrame:
     """Packed rows: input_ids, cu_seqlens, position_ids, doc_ids, doc_starts and n_tokens.
 
-    input_ids and position_ids have `row_tokens` entries; unused ones at the end hold the
+    input_ids and position_ids are binary: `row_tokens` little-endian 32-bit integers each, so that
+    the rows of a file form a matrix (`np.frombuffer(value, "<i4")` reads one). Unused ones at the end hold the
     separator, len(ranks), and position zero, and lie behind the last entry of cu_seqlens.
     Segment i is input_ids[cu_seqlens[i]:cu_seqlens[i + 1]]: tokens of doc_ids[i] from
     doc_starts[i] on. Positions begin at zero in each segment. Null and empty texts give
@@ -103,8 +104,8 @@ def pack_documents(
 
     def pack(parts: list[tuple[object, int, np.ndarray]], id_type: pa.DataType) -> pa.RecordBatch:
         rows = pack_best_fit(np.array([len(ids) for _, _, ids in parts]), row_tokens)
-        matrix = np.full((len(rows), row_tokens), separator, np.int32)
-        positions = np.zeros((len(rows), row_tokens), np.int32)
+        matrix = np.full((len(rows), row_tokens), separator, "<i4")
+        positions = np.zeros((len(rows), row_tokens), "<i4")
         count_up = np.arange(row_tokens, dtype=np.int32)
         columns: dict[str, list] = {c: [] for c in ("ends", "docs", "starts", "n")}
         for at, row in enumerate(rows):
@@ -118,12 +119,11 @@ def pack_documents(
             columns["docs"].append([parts[i][0] for i in row])
             columns["starts"].append([parts[i][1] for i in row])
             columns["n"].append(ends[-1])
-        bounds = np.arange(len(rows) + 1, dtype=np.int32) * row_tokens
         return pa.RecordBatch.from_pydict(
             {
-                "input_ids": pa.ListArray.from_arrays(bounds, matrix.ravel()),
+                "input_ids": pa.array([r.tobytes() for r in matrix], pa.binary()),
                 "cu_seqlens": pa.array(columns["ends"], pa.list_(pa.int32())),
-                "position_ids": pa.ListArray.from_arrays(bounds, positions.ravel()),
+                "position_ids": pa.array([r.tobytes() for r in positions], pa.binary()),
                 "doc_ids": pa.array(columns["docs"], pa.list_(id_type)),
                 "doc_starts": pa.array(columns["starts"], pa.list_(pa.int64())),
                 "n_tokens": pa.array(columns["n"], pa.int64()),
@@ -150,7 +150,7 @@ def pack_documents(
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(
         encode,
-        "input_ids array<int>, cu_seqlens array<int>, position_ids array<int>, "
+        "input_ids binary, cu_seqlens array<int>, position_ids binary, "
         f"doc_ids array<{id_type}>, doc_starts array<long>, n_tokens long",
     )
 

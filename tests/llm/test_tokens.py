@@ -54,11 +54,12 @@ def test_packing_loses_no_token(spark):
     documents = made_up_documents(spark).where("doc_id is not null").dropDuplicates(["doc_id"])
     found = defaultdict(dict)
     for row in packing.pack_documents(documents, ranks, row_tokens=500).collect():
-        assert len(row.input_ids) == len(row.position_ids) == 500 and row.cu_seqlens[-1] == row.n_tokens
+        ids, positions = (np.frombuffer(x, "<i4").tolist() for x in (row.input_ids, row.position_ids))
+        assert len(ids) == len(positions) == 500 and row.cu_seqlens[-1] == row.n_tokens
         for i, (doc, start) in enumerate(zip(row.doc_ids, row.doc_starts)):
             a, b = row.cu_seqlens[i : i + 2]
-            found[doc][start] = row.input_ids[a:b]
-            assert row.position_ids[a:b] == list(range(b - a))
+            found[doc][start] = ids[a:b]
+            assert positions[a:b] == list(range(b - a))
     for doc_id, text in {r[0]: r[1] for r in made_up_rows() if r[0] is not None}.items():
         parts = [t for start in sorted(found[doc_id]) for t in found[doc_id][start]]
         assert parts == [*library.encode_ordinary(text or ""), len(ranks)]
