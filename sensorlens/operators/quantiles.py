@@ -6,176 +6,59 @@ over a large table.  `exact_quantiles` instead finds the values at the wanted
 ranks by narrowing a bracket around each rank:
 
 1. one aggregate gives count, min and max per group;
-2. while a bracket holds more than `max_final` values, one pass counts the
-   values of every open bracket in `buckets` equal-width buckets and keeps the
-   bucket that holds the rank (its exact min and max become the new bracket);
-3. the remaining small brackets are collapsed to value counts and ranked with
-   a running sum in a window partitioned by bracket.
-
-Only counts per bucket and the few selected values reach the driver; no task
-holds more than `max_final` values.  Quantised sensors usually finish after
-step 1 and one window; a continuous column needs a pass per factor of
-`buckets` in size.
+2. a pass counts the values of every bracket in equal-width buckets and keeps the
+   buckets that hold a wanted rank (their exact min and max become the new brackets);
+3. the values inside the last brackets are collapsed to counts and ranked with a
+   running sum in a window partitioned by bracket.
+
+Brackets are small tables in the work folder, so their number may grow with the
+number of groups, and Spark sees their size when it plans the next join.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Most groups an exact quantile query may have; the group keys pass through the driver.
-MAX_GROUPS = 1_000_000
-# Most brackets sent to every task as a broadcast; more are joined with a shuffle.
-MAX_BROADCAST_BRACKETS = 100_000
-
 
-@dataclass
-class _Bracket:
-    group: tuple
-    lo: float
-    hi: float
-    below: int
-    count: int
-    ranks: set[int] = field(default_factory=set)
+from sensorlens.session import new_run_dir
 
 
-def _positions(n: int, p: float, method: str) -> tuple[int, int, float]:
-    """0-based lower and upper ranks and the interpolation weight for quantile p of n values."""
+def _position(p: float, method: str) -> Column:
+    """0-based position, possibly between two ranks, of quantile p among `_n` values."""
     if method == "linear":
-        pos = p * (n - 1)
-    elif method == "hazen":
-        pos = min(max(n * p + 0.5, 1.0), float(n)) - 1.0
-    else:
-        raise ValueError(f"unknown quantile method {method!r}")
-    lo = int(math.floor(pos))
-    frac = pos - lo
-    hi = min(lo + 1, n - 1) if frac > 0 else lo
-    return lo, hi, frac
-
-
-def _key_condition(left: DataFrame, right: DataFrame, by: Sequence[str]):
-    cond = F.lit(True)
-    for c in by:
-        cond = cond & left[c].eqNullSafe(right[f"_b_{c}"])
-    return cond
-
-
-def order_statistics(
-    df: DataFrame,
-    value: str,
-    wanted: dict[tuple, set[int]],
-    stats: dict[tuple, tuple[int, float, float]],
-    by: Sequence[str] = (),
-    buckets: int = 4096,
-    max_final: int = 2_000_000,
-) -> dict[tuple, dict[int, float]]:
-    """Values at the given 0-based ranks of each group's ascending order."""
-    spark = df.sparkSession
-    by = list(by)
-    base = df.select(*by, F.col(value).cast("double").alias("_v"))
-    key_types = [df.schema[c].dataType for c in by]
-    result: dict[tuple, dict[int, float]] = {g: {} for g in wanted}
-    open_brackets: list[_Bracket] = []
-    for g, ranks in wanted.items():
-        n, lo, hi = stats[g]
-        b = _Bracket(g, lo, hi, 0, n, set(ranks))
-        if lo == hi:
-            result[g].update({r: lo for r in ranks})
-        else:
-            open_brackets.append(b)
-
-    def bracket_frame(brackets: list[_Bracket], with_ranks: bool) -> DataFrame:
-        fields = [T.StructField(f"_b_{c}", t) for c, t in zip(by, key_types)] + [
-            T.StructField("_bid", T.IntegerType()),
-            T.StructField("_lo", T.DoubleType()),
-            T.StructField("_hi", T.DoubleType()),
-            T.StructField("_below", T.LongType()),
-        ]
-        if with_ranks:
-            fields.append(T.StructField("_ranks", T.ArrayType(T.LongType())))
-        rows = []
-        for i, b in enumerate(brackets):
-            row = [*b.group, i, b.lo, b.hi, b.below]
-            if with_ranks:
-                row.append(sorted(b.ranks))
-            rows.append(tuple(row))
-        return spark.createDataFrame(rows, T.StructType(fields))
-
-    def in_brackets(brackets: list[_Bracket], with_ranks: bool) -> DataFrame:
-        frame = bracket_frame(brackets, with_ranks)
-        bf = F.broadcast(frame) if len(brackets) <= MAX_BROADCAST_BRACKETS else frame
-        cond = _key_condition(base, bf, by) & (base["_v"] >= bf["_lo"]) & (base["_v"] <= bf["_hi"])
-        return base.join(bf, cond, "inner")
-
-    while True:
-        big = [b for b in open_brackets if b.count > max_final]
-        small = [b for b in open_brackets if b.count <= max_final]
-        if not big:
-            break
-        joined = in_brackets(big, with_ranks=False)
-        width = (F.col("_hi") - F.col("_lo"))
-        bucket = F.least(F.floor(F.lit(float(buckets)) * (F.col("_v") - F.col("_lo")) / width), F.lit(buckets - 1))
-        hist = (
-            joined.groupBy("_bid", bucket.cast("int").alias("_k"))
-            .agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("mn"), F.max("_v").alias("mx"))
-            .collect()
-        )
-        per_bracket: dict[int, list] = {}
-        for r in hist:
-            per_bracket.setdefault(r["_bid"], []).append((r["_k"], r["n"], r["mn"], r["mx"]))
-        next_open = list(small)
-        for i, b in enumerate(big):
-            cells = sorted(per_bracket.get(i, []))
-            new: dict[int, _Bracket] = {}
-            for rank in b.ranks:
-                seen = b.below
-                for k, n, mn, mx in cells:
-                    if rank < seen + n:
-                        nb = new.setdefault(k, _Bracket(b.group, mn, mx, seen, n))
-                        nb.ranks.add(rank)
-                        break
-                    seen += n
-            for nb in new.values():
-                if nb.lo == nb.hi:
-                    result[nb.group].update({r: nb.lo for r in nb.ranks})
-                else:
-                    next_open.append(nb)
-        open_brackets = next_open
-
-    if open_brackets:
-        joined = in_brackets(open_brackets, with_ranks=True)
-        # Equal values collapse into counts before ranking; a running sum gives each
-        # distinct value its range of ranks [upto - c, upto).
-        counts = joined.groupBy("_bid", "_v").agg(
-            F.count(F.lit(1)).alias("_c"), F.first("_below").alias("_below"), F.first("_ranks").alias("_ranks")
-        )
-        running = Window.partitionBy("_bid").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranged = counts.withColumn("_upto", F.col("_below") + F.sum("_c").over(running))
-        hits = F.filter("_ranks", lambda r: (r >= F.col("_upto") - F.col("_c")) & (r < F.col("_upto")))
-        picked = ranged.select("_bid", "_v", F.explode(hits).alias("_rank")).collect()
-        for r in picked:
-            result[open_brackets[r["_bid"]].group][int(r["_rank"])] = float(r["_v"])
-    return result
-
-
-def group_stats(df: DataFrame, value: str, by: Sequence[str] = ()) -> dict[tuple, tuple[int, float, float]]:
-    """Count, min and max of the non-null values of each group (groups without values are absent)."""
-    v = F.col(value).cast("double")
-    rows = (
-        df.where(v.isNotNull() & ~F.isnan(v))
-        .groupBy(*by)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(v).alias("_mn"), F.max(v).alias("_mx"))
-        .limit(MAX_GROUPS + 1)
-        .collect()
+        return F.lit(float(p)) * (F.col("_n") - 1)
+    if method == "hazen":
+        return F.least(F.greatest(F.col("_n") * F.lit(float(p)) + 0.5, F.lit(1.0)), F.col("_n").cast("double")) - 1.0
+    raise ValueError(f"unknown quantile method {method!r}")
+
+
+def _written(df: DataFrame) -> DataFrame:
+    path = new_run_dir(df.sparkSession, "quantiles")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def _split_brackets(values: DataFrame, brackets: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
+    """Cut each bracket into parts and keep the parts that hold a wanted rank, as new brackets."""
+    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    for i, c in enumerate(keys):
+        inside = inside & F.col(c).eqNullSafe(F.col(f"_k{i}"))
+    # Without groups there are at most two brackets for each wanted quantile.
+    joined = values.join(brackets if keys else F.broadcast(brackets), inside)
+    group = [f"_k{i}" for i in range(len(keys))]
+    parts = joined.groupBy(*group, "_lo", part.alias("_part")).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_from"), F.max("_v").alias("_to"),
+        *[F.first(c).alias(c) for c in ("_n", "_below", "_ranks")],
     )
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"exact quantiles support at most {MAX_GROUPS} groups")
-    return {tuple(r[c] for c in by): (int(r["_n"]), float(r["_mn"]), float(r["_mx"])) for r in rows if r["_n"]}
+    running = Window.partitionBy(*group, "_lo").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
+    upto = parts.withColumn("_upto", F.col("_below") + F.sum("_c").over(running))
+    held = F.filter("_ranks", lambda r: (r >= F.col("_upto") - F.col("_c")) & (r < F.col("_upto")))
+    return upto.select(
+        *group, "_n", F.col("_from").alias("_lo"), F.col("_to").alias("_hi"),
+        (F.col("_upto") - F.col("_c")).alias("_below"), held.alias("_ranks"),
+    ).where(F.size("_ranks") > 0)
 
 
 def exact_quantiles(
@@ -185,39 +68,48 @@ def exact_quantiles(
     by: Sequence[str] = (),
     method: str = "linear",
     names: Sequence[str] | None = None,
-    buckets: int = 4096,
-    max_final: int = 2_000_000,
+    buckets: int = 65_536,
+    passes: int = 1,
 ) -> DataFrame:
     """Exact quantiles of `value` per group, skipping nulls and NaN.
 
     `method` is "linear" (0-based position p (n - 1), as SQL `percentile`) or
     "hazen" (1-based position n p + 0.5 clamped to [1, n], as box plots use).
     Returns the group columns, `n` and one column per probability; groups with
-    no values are absent.
+    no values are absent.  Each of the `passes` over the values narrows the
+    brackets by up to the number of `buckets`; the result does not depend on either.
     """
     by = list(by)
     names = list(names or [f"q{i}" for i in range(len(probs))])
-    clean = df.where(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
-    stats = group_stats(clean, value, by)
-    plan: dict[tuple, list[tuple[int, int, float]]] = {}
-    wanted: dict[tuple, set[int]] = {}
-    for g, (n, _, _) in stats.items():
-        plan[g] = [_positions(n, p, method) for p in probs]
-        wanted[g] = {r for lo, hi, _ in plan[g] for r in (lo, hi)}
-    values = order_statistics(clean, value, wanted, stats, by, buckets, max_final)
-    rows = []
-    for g, positions in plan.items():
-        qs = []
-        for lo, hi, frac in positions:
-            a, b = values[g][lo], values[g][hi]
-            qs.append(a + frac * (b - a) if frac > 0 else a)
-        rows.append((*g, stats[g][0], *qs))
-    schema = T.StructType(
-        [T.StructField(c, df.schema[c].dataType) for c in by]
-        + [T.StructField("n", T.LongType())]
-        + [T.StructField(nm, T.DoubleType()) for nm in names]
+    v = F.col(value).cast("double")
+    values = df.where(v.isNotNull() & ~F.isnan(v)).select(*by, v.alias("_v"))
+    group = [f"_k{i}" for i in range(len(by))]
+
+    positions = [_position(p, method) for p in probs]
+    ranks = F.array_distinct(F.array(*[r(x).cast("bigint") for x in positions for r in (F.floor, F.ceil)]))
+    stats = values.groupBy(*[F.col(c).alias(k) for c, k in zip(by, group)]).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
+    )
+    brackets = _written(stats.where(F.col("_n") > 0).select("*", F.lit(0).cast("bigint").alias("_below"), ranks.alias("_ranks")))
+    share = (F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
+    bucket = F.when(F.col("_hi") > F.col("_lo"), F.least(F.floor(share * buckets), F.lit(buckets - 1))).otherwise(F.lit(0))
+    for _ in range(passes):
+        brackets = _written(_split_brackets(values, brackets, by, bucket))
+    # Parts of a single value each: the value at every wanted rank.
+    found = _split_brackets(values, brackets, by, F.col("_v"))
+    at = F.map_from_entries(F.flatten(F.collect_list(F.transform("_ranks", lambda r: F.struct(r, F.col("_lo"))))))
+    per_group = found.groupBy(*group).agg(F.first("_n").alias("_n"), at.alias("_at")).where(F.col("_n").isNotNull())
+
+    def quantile(x: Column) -> Column:
+        low, high = (F.col("_at")[r(x).cast("bigint")] for r in (F.floor, F.ceil))
+        return F.when(x > F.floor(x), low + (x - F.floor(x)) * (high - low)).otherwise(low)
+
+    return _written(
+        per_group.select(
+            *[F.col(k).alias(c) for c, k in zip(by, group)], F.col("_n").alias("n"),
+            *[quantile(x).alias(name) for x, name in zip(positions, names)],
+        )
     )
-    return df.sparkSession.createDataFrame(rows, schema)
 
 
 def approx_quantiles(

@@ -23,21 +23,21 @@ def test_hand_cases(spark):
     assert hz[1] == (1.5, 6.5) and hz[2] == (2.5, 6.5)
 
 
-@pytest.mark.parametrize("buckets,max_final", [(4096, 2_000_000), (8, 50), (2, 3)])
-def test_matches_numpy_when_narrowing(spark, buckets, max_final):
+@pytest.mark.parametrize("buckets,passes", [(65_536, 1), (8, 2), (2, 3), (4, 0)])
+def test_matches_numpy_when_narrowing(spark, buckets, passes):
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.normal(size=700), rng.integers(0, 5, size=300).astype(float), [1e9, -1e9]])
     groups = rng.integers(0, 3, size=len(values))
     rows = [(int(g), float(v)) for g, v in zip(groups, values)] + [(9, None), (9, 4.0)]
     df = spark.createDataFrame(rows, "g int, v double").repartition(5)
     probs = [0.0, 0.03, 0.25, 0.5, 0.97, 1.0]
-    got = exact_quantiles(df, "v", probs, by=["g"], buckets=buckets, max_final=max_final).collect()
+    got = exact_quantiles(df, "v", probs, by=["g"], buckets=buckets, passes=passes).collect()
     for r in got:
         vals = [v for g, v in rows if g == r["g"] and v is not None]
         assert r["n"] == len(vals)
         for i, p in enumerate(probs):
             assert r[f"q{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
-    hz = exact_quantiles(df, "v", [0.25, 0.75], by=["g"], method="hazen", buckets=buckets, max_final=max_final).collect()
+    hz = exact_quantiles(df, "v", [0.25, 0.75], by=["g"], method="hazen", buckets=buckets, passes=passes).collect()
     for r in hz:
         vals = [v for g, v in rows if g == r["g"] and v is not None]
         assert r["q0"] == pytest.approx(hazen(vals, 0.25)) and r["q1"] == pytest.approx(hazen(vals, 0.75))
