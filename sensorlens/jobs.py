@@ -36,6 +36,9 @@ JOBS: dict[str, Job] = {
     "late_arrival_report": readings.late_arrival_report,
     "daily_station_means": readings.daily_station_means,
     "correlation_matrix": readings.correlation_matrix,
+    "logger_csv_ingest": readings.ingest_logger_files,
+    "approx_station_ranges": readings.approx_station_ranges,
+    "colocated_unit_drift": readings.colocated_unit_drift,
     # The model.
     "fit_medians": model.fit_medians,
     "impute_medians": model.impute_medians,
@@ -68,6 +71,7 @@ JOBS: dict[str, Job] = {
     "current_reviews": reviews.current_reviews,
     "review_agreement": reviews.review_agreement,
     "unreviewed_anomalies": reviews.unreviewed_anomalies,
+    "calibrate_threshold": reviews.calibrate_threshold,
     # Dashboard filters and reports.
     "filter_period": dashboard.filter_period,
     "filter_labels": dashboard.filter_labels,
@@ -92,6 +96,7 @@ JOBS: dict[str, Job] = {
     "hourly_sensor_profile": dashboard.hourly_sensor_profile,
     "anomalies_by_station": dashboard.anomalies_by_station,
     "anomalies_by_city": dashboard.anomalies_by_city,
+    "corroborated_anomalies": dashboard.corroborated_anomalies,
     "anomalies_by_station_month": dashboard.anomalies_by_station_month,
     "anomaly_episodes": dashboard.anomaly_episodes,
     "sensor_time_series": dashboard.sensor_time_series,

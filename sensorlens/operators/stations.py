@@ -8,11 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorlens.functions.numeric import round_half_even
 from sensorlens.functions.text import normalized_key, trimmed_lower
+from sensorlens.operators.features import long_values
+from sensorlens.operators.quantiles import approx_quantiles
+from sensorlens.schema import SENSORS
 
 # Last day of the monitoring period; a station removed after it is still in service.
 PERIOD_END = dt.date(2005, 3, 31)
@@ -66,3 +69,81 @@ def orphan_station_readings(clean: DataFrame, stations: DataFrame) -> DataFrame:
         F.max("ts").alias("last_ts"),
     )
     return per.join(stations.select("station_id"), "station_id", "left_anti")
+
+
+def corroborated_anomalies(scored: DataFrame, stations: DataFrame) -> DataFrame:
+    """For each flagged reading, how many other stations of its city had readings and flags at the same time.
+
+    Readings collapse to one row per station and time, then to one per city and time; a flagged
+    reading's own station is always among those counted, so it is taken off again.
+    """
+    cities = station_catalog(stations).groupBy("station_id").agg(F.min("city_key").alias("city_key"))
+    per_station = scored.groupBy("station_id", "ts").agg(F.max("is_anomaly").alias("flagged")).join(cities, "station_id")
+    per_city = per_station.groupBy("city_key", "ts").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("flagged") == 1).alias("n_flagged")
+    )
+    flagged = scored.where(F.col("is_anomaly") == 1).select("source_file", "line_no", "station_id", "ts")
+    counted = flagged.join(cities, "station_id", "left").join(per_city, ["city_key", "ts"], "left")
+    return counted.select(
+        "source_file", "line_no", "station_id", "ts", "city_key",
+        F.coalesce(F.col("n") - 1, F.lit(0)).alias("n_others"),
+        F.coalesce(F.col("n_flagged") - 1, F.lit(0)).alias("n_others_flagged"),
+        F.when(F.col("n") > 1, (F.col("n_flagged") - 1) / (F.col("n") - 1)).alias("share_flagged"),
+    )
+
+
+def colocated_unit_drift(clean: DataFrame) -> DataFrame:
+    """Monthly mean difference between a unit and the median of the other units at its station and time.
+
+    Units are ranked by value within a station, sensor and time.  Leaving one unit out moves the
+    median by at most one place, so three middle values give every unit the median of the others.
+    """
+    place = ["station_id", "variable", "ts"]
+    values = (
+        long_values(clean, SENSORS, keep=("station_id", "unit_id", "ts"))
+        .where(F.col("value").isNotNull())
+        .groupBy(*place, "unit_id")
+        .agg(F.avg("value").alias("value"))
+    )
+    together = Window.partitionBy(*place)
+    ranked = values.withColumns(
+        {"i": F.row_number().over(together.orderBy("value")) - 1, "n": F.count(F.lit(1)).over(together)}
+    ).where(F.col("n") > 1)
+    low = F.floor((F.col("n") - 2) / 2)
+    middle = ranked.withColumns(
+        {f"m{k}": F.max(F.when(F.col("i") == low + k, F.col("value"))).over(together) for k in range(3)}
+    )
+    lower = F.when(F.col("i") > low, F.col("m0")).otherwise(F.col("m1"))
+    upper = F.when(F.col("n") % 2 == 0, lower).when(F.col("i") > low + 1, F.col("m1")).otherwise(F.col("m2"))
+    diffs = middle.select(
+        "station_id", "unit_id", "variable",
+        F.trunc("ts", "month").alias("month_start"), (F.col("value") - (lower + upper) / 2).alias("diff"),
+    )
+    return diffs.groupBy("station_id", "unit_id", "variable", "month_start").agg(
+        F.count(F.lit(1)).alias("n_hours"),
+        F.round(F.avg("diff"), 12).alias("mean_diff"),
+        F.round(F.avg(F.abs("diff")), 12).alias("mean_abs_diff"),
+    )
+
+
+def approx_station_ranges(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
+    """Sketch quartiles, fences and exact outlier counts of each sensor, per station and over all (null station).
+
+    Quartiles are values of the group with a rank error of at most n / accuracy.
+    """
+    values = long_values(clean, SENSORS, keep=("station_id",)).where(F.col("value").isNotNull())
+    parts = []
+    for by in (["station_id", "variable"], ["variable"]):
+        rows = values.where(F.col("station_id").isNotNull()) if "station_id" in by else values
+        quartiles = approx_quantiles(rows, "value", [0.25, 0.5, 0.75], by, accuracy, ["q1", "median", "q3"])
+        reach = 1.5 * (F.col("q3") - F.col("q1"))
+        ranges = quartiles.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
+        outside = (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
+        # Equal values collapse into counts first, so a station with most of the readings moves few rows.
+        counts = rows.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("c"))
+        n_outliers = F.coalesce(F.sum(F.when(outside, F.col("c"))), F.lit(0)).alias("n_outliers")
+        columns = [c for c in ranges.columns if c not in by]
+        part = counts.join(ranges, by).groupBy(*by, *columns).agg(n_outliers)
+        station = F.col("station_id") if "station_id" in by else F.lit(None).cast("bigint").alias("station_id")
+        parts.append(part.select(station, "variable", *columns, "n_outliers"))
+    return parts[0].unionByName(parts[1])

@@ -143,6 +143,11 @@ def anomalies_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.anomalies_by_city(scored(spark, data_dir), read_stations(spark, data_dir))
 
 
+def corroborated_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flagged readings with the number of other stations of the city flagged at the same time."""
+    return stations.corroborated_anomalies(scored(spark, data_dir), read_stations(spark, data_dir))
+
+
 def anomalies_by_station_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and anomalies per station and calendar month."""
     return reports.anomalies_by_station_month(scored(spark, data_dir))

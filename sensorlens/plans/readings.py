@@ -9,8 +9,10 @@ from sensorlens.functions.parsing import landed_timestamp
 from sensorlens.operators import cleaning, delivery, reports, stations
 from sensorlens.plans.common import clean, landed, stable_dir
 from sensorlens.schema import CLEAN_COLUMNS, LINE_KEY, SENSOR_CELLS, SENSORS, WHITELIST
+from sensorlens.session import new_run_dir
 from sensorlens.sources.folders import new_attempt_name, newest_committed
-from sensorlens.sources.tables import read_stations
+from sensorlens.sources.logger_csv import logger_lines, logger_quarantine
+from sensorlens.sources.tables import read_stations, read_table
 
 
 def dedupe_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def write_clean_table(lines: DataFrame, out_dir: str) -> str:
     readings = cleaning.readings_from_lines(lines).withColumn("year", F.year("ts"))
     cleaning.quarantine_lines(lines).write.parquet(f"{version}/quarantine")
     (
-        readings.repartition("year", "month")
+        readings.hint("rebalance", "year", "month")
         .sortWithinPartitions("ts")
         .write.partitionBy("year", "month")
         .parquet(f"{version}/clean_readings")
@@ -136,6 +138,25 @@ def orphan_station_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.orphan_station_readings(clean(spark, data_dir), read_stations(spark, data_dir))
 
 
+def colocated_unit_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly difference between each unit and the other units at its station, to find equipment that drifts."""
+    return stations.colocated_unit_drift(clean(spark, data_dir))
+
+
+def approx_station_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and fences of each sensor, per station and for the whole network."""
+    return stations.approx_station_ranges(clean(spark, data_dir))
+
+
+def ingest_logger_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed lines of the delivered logger files; files without a usable header go to a quarantine table."""
+    files = read_table(spark, data_dir, "logger_csv_files")
+    out_dir = new_run_dir(spark, "ingest_logger_files")
+    logger_quarantine(files).write.parquet(f"{out_dir}/quarantine")
+    logger_lines(files).write.parquet(f"{out_dir}/lines")
+    return spark.read.parquet(f"{out_dir}/lines")
+
+
 def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed file: rows, lines, exact copies, re-deliveries and corrections."""
     return delivery.delivery_quality(landed(spark, data_dir))

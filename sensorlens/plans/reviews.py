@@ -22,3 +22,8 @@ def review_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def unreviewed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged readings nobody has reviewed yet."""
     return reviews.unreviewed_anomalies(scored(spark, data_dir), read_reviews(spark, data_dir))
+
+
+def calibrate_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut-off with the best F1 against manual verdicts, its ROC area and the share of readings it flags."""
+    return reviews.calibrate_threshold(scored(spark, data_dir), read_reviews(spark, data_dir))

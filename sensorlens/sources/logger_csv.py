@@ -1,24 +1,20 @@
 """Delimited logger files (semicolon-separated, decimal commas) as landed lines.
 
-Spark's CSV reader does not report line numbers, and a line's number is half
-of its key, so each file is read whole by one task from a binary-file listing
-and split into lines there.  Cells stay text exactly as written; the header
-names the columns, absent ones are null and unnamed trailing ones become
-`_c15` and `_c16`.  The file's modification time is its `received_at`, and
-station and unit ids are taken from `st<id>` and `unit-<id>` in the path.
+Spark's CSV reader does not report line numbers, and a line's number is half of its key.
+So files come as a binary-file listing, and built-in expressions split their text into
+numbered lines and the lines into cells.  Cells stay text exactly as written; the header
+names the columns in any order, and the first two unnamed ones become `_c15` and `_c16`.
+A file whose first line does not name both date and time is quarantined.
 """
 
 from __future__ import annotations
 
-import csv
-import datetime as dt
 import re
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlens.schema import LANDED_COLUMNS, LANDED_SCHEMA
+from sensorlens.schema import LANDED_COLUMNS
 
 # Logger header names and the landed column each one fills.
 LOGGER_HEADERS = {
@@ -39,67 +35,79 @@ LOGGER_HEADERS = {
     "AH": "ah",
 }
 UNNAMED = ("_c15", "_c16")
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-_STATION = re.compile(r"st(\d+)")
-_UNIT = re.compile(r"unit-(\d+)")
-
-
-def _ids(path: str) -> tuple[int | None, int | None]:
-    s, u = _STATION.search(path), _UNIT.search(path)
-    return (int(s.group(1)) if s else None, int(u.group(1)) if u else None)
-
-
-def parse_logger_file(path: str, content: bytes, received_at: dt.datetime, sep: str = ";", base: str = "") -> list[tuple]:
-    """Landed-line tuples of one logger file (header is line 1)."""
-    try:
-        text = content.decode("utf-8-sig")
-    except UnicodeDecodeError:
-        text = content.decode("latin-1")
-    lines = text.splitlines()
-    if not lines:
-        return []
-    header = next(csv.reader([lines[0]], delimiter=sep))
-    targets, unnamed = [], iter(UNNAMED)
-    for name in header:
-        name = name.strip()
-        targets.append(LOGGER_HEADERS.get(name) if name else next(unnamed, None))
-    source = path[len(base):].lstrip("/") if base and path.startswith(base) else path
-    station, unit = _ids(source)
-    out = []
-    for number, line in enumerate(lines[1:], start=2):
-        cells = next(csv.reader([line], delimiter=sep)) if line else []
-        row = dict.fromkeys(LANDED_COLUMNS)
-        row.update(source_file=source, line_no=number, station_id=station, unit_id=unit, received_at=received_at)
-        for target, value in zip(targets, cells):
-            if target is not None:
-                row[target] = value
-        out.append(tuple(row[c] for c in LANDED_COLUMNS))
-    return out
 
+# A separator and the cell after it; separators inside a quoted cell belong to the cell.
+_CELL = r'{0}(?:"[^"]*(?:""[^"]*)*"(?={0}|\z)|[^{0}]*)'
 
-def read_logger_csv(spark: SparkSession, folder: str, sep: str = ";", pattern: str = "*.csv") -> DataFrame:
-    """Landed lines of every logger file under `folder`, one task per file batch, files never split."""
-    base = folder.rstrip("/")
+
+def _cells(line: Column, sep: str) -> Column:
+    """The cells of a line as an array; a quoted cell is the text between its quotes."""
+    found = F.regexp_extract_all(F.concat(F.lit(sep), line), F.lit(_CELL.format(re.escape(sep))), F.lit(0))
+
+    def unquoted(token: Column) -> Column:
+        cell = F.substring(token, 2, 2**31 - 1)
+        quoted = (F.length(cell) > 1) & cell.startswith('"') & cell.endswith('"')
+        return F.when(quoted, F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))).otherwise(cell)
+
+    return F.transform(found, unquoted)
+
+
+def _with_header(files: DataFrame, sep: str) -> DataFrame:
+    """Each file's lines, and the 0-based cell index of every landed column its header names."""
+    raw = F.col("content").cast("string")
+    text = F.coalesce(F.try_validate_utf8(raw), F.decode("content", "ISO-8859-1"))
+    lines = files.select("path", "modification_time", F.split(F.ltrim(text, F.lit("\ufeff")), "\r?\n").alias("lines"))
+    named = lines.withColumn("header", F.transform(_cells(F.col("lines")[0], sep), lambda name: F.trim(name)))
+    unnamed = F.filter(F.transform("header", lambda name, i: F.when(name == "", i)), lambda i: i.isNotNull())
+    places = [(F.array_position("header", name) - 1).cast("int").alias(c) for name, c in LOGGER_HEADERS.items()]
+    places += [F.coalesce(F.get(unnamed, F.lit(k)), F.lit(-1)).alias(c) for k, c in enumerate(UNNAMED)]
+    return named.select("path", "modification_time", "lines", F.struct(*places).alias("at"))
+
+
+def _usable() -> Column:
+    return F.coalesce((F.col("at.date_text") >= 0) & (F.col("at.time_text") >= 0), F.lit(False))
+
+
+def logger_lines(files: DataFrame, sep: str = ";") -> DataFrame:
+    """Landed lines of logger files given as path, modification_time and content.
+
+    `line_no` counts from the header, which is 1.  Lines without any character are counted
+    but give no row.  Empty and absent cells are null.  Station and unit ids are the numbers
+    after `st` and `unit-` at the start of a part of the path.
+    """
+    usable = _with_header(files, sep).where(_usable())
+    lines = usable.select("path", "modification_time", "at", F.posexplode("lines").alias("n", "line"))
+    cells = lines.where((F.col("n") > 0) & (F.col("line") != "")).withColumn("cells", _cells(F.col("line"), sep))
+    ids = {"station_id": r"(?:^|/)st([0-9]+)", "unit_id": r"(?:^|/)unit-([0-9]+)"}
+    columns = {
+        "source_file": F.col("path"),
+        "line_no": (F.col("n") + 1).cast("int"),
+        "received_at": F.col("modification_time").cast("timestamp_ntz"),
+        **{c: F.regexp_extract("path", pattern, 1).try_cast("bigint") for c, pattern in ids.items()},
+        **{c: F.nullif(F.get("cells", F.col(f"at.{c}")), F.lit("")) for c in (*LOGGER_HEADERS.values(), *UNNAMED)},
+    }
+    return cells.select(*[columns[c].alias(c) for c in LANDED_COLUMNS])
+
+
+def logger_quarantine(files: DataFrame, sep: str = ";") -> DataFrame:
+    """Path and reason of each file whose first line does not name date and time."""
+    return _with_header(files, sep).where(~_usable()).select("path", F.lit("no usable header").alias("reason"))
+
+
+def list_logger_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> DataFrame:
+    """All logger files below a folder: path relative to it, modification time in UTC, content."""
     files = (
         spark.read.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
         .option("pathGlobFilter", pattern)
         .option("recursiveFileLookup", "true")
         .load(folder)
     )
+    base = folder.rstrip("/")
+    modified = F.expr("timestampadd(MICROSECOND, unix_micros(modificationTime), timestamp_ntz'1970-01-01 00:00:00')")
+    inside = F.ltrim(F.substring_index("path", base, -1), F.lit("/"))
+    return files.select(inside.alias("path"), modified.alias("modification_time"), "content")
 
-    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for b in batches:
-            rows = []
-            for path, mtime, content in zip(b["path"], b["modificationTime"], b["content"]):
-                local = path.split(base, 1)[1].lstrip("/") if base in path else path
-                stamp = pd.Timestamp(mtime).tz_localize(None).to_pydatetime() if mtime is not None else None
-                rows.extend(parse_logger_file(local, bytes(content), stamp, sep))
-            frame = pd.DataFrame(rows, columns=list(LANDED_COLUMNS))
-            frame["line_no"] = frame["line_no"].astype("Int32")
-            for c in ("station_id", "unit_id"):
-                frame[c] = frame[c].astype("Int64")
-            yield frame
-
-    return files.select("path", "modificationTime", "content").mapInPandas(parse, LANDED_SCHEMA)
+
+def read_logger_csv(spark: SparkSession, folder: str, sep: str = ";", pattern: str = "*.csv") -> DataFrame:
+    """Landed lines of every logger file below a folder."""
+    return logger_lines(list_logger_files(spark, folder, pattern), sep)

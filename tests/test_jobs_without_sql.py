@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.jobs import JOBS
 from sensorlens.plans.common import scored_with_z, stored_model
+from sensorlens.schema import SENSORS
 
 
 @pytest.fixture(scope="module")
@@ -91,3 +92,35 @@ def test_station_detectors_flag_about_their_share(spark, small):
         assert r["t"] == 1
         assert r["k"] <= 0.03 * r["n"] + 1
     assert out.count() == JOBS["clean_readings"](spark, small).count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_station_ranges_are_near_the_exact_ones(spark, data_root, folder):
+    data_dir = str(data_root / folder)
+    values = {}
+    for r in JOBS["clean_readings"](spark, data_dir).collect():
+        for sensor in SENSORS:
+            if r[sensor] is not None:
+                for station in {r["station_id"], None}:
+                    values.setdefault((station, sensor), []).append(r[sensor])
+    ranges = {(r["station_id"], r["variable"]): r for r in JOBS["approx_station_ranges"](spark, data_dir).collect()}
+    assert ranges.keys() == values.keys()
+    for key, r in ranges.items():
+        v = sorted(values[key])
+        assert r["n"] == len(v)
+        for p, q in ((0.25, r["q1"]), (0.5, r["median"]), (0.75, r["q3"])):
+            assert q in v and ranks_ok(v, q, p, 1 + 0.01 * len(v))
+        assert r["lower_fence"] == r["q1"] - 1.5 * (r["q3"] - r["q1"])
+        assert r["n_outliers"] == sum(x < r["lower_fence"] or x > r["upper_fence"] for x in v)
+
+
+def test_logger_files_give_every_line_with_characters(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    files = spark.read.parquet(f"{data_dir}/logger_csv_files.parquet").collect()
+    expected = set()
+    for f in files:
+        lines = bytes(f["content"]).decode("utf-8-sig").replace("\r\n", "\n").split("\n")
+        if {"Date", "Time"} <= set(lines[0].split(";")):
+            expected |= {(f["path"], n) for n, line in enumerate(lines, start=1) if n > 1 and line}
+    got = [(r["source_file"], r["line_no"]) for r in JOBS["logger_csv_ingest"](spark, data_dir).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
