@@ -104,13 +104,12 @@ def fit_detector(
     scales = [s for _, s in scaler]
     z = clean.select(*key_cols, *z_columns(features, medians, means, scales))
     zc = [f"z_{f}" for f in features]
-    nodes_df, psi_by_group = grow_forest(z, zc, key_cols, n_estimators, max_samples, seed)
-    nodes = nodes_df.collect()
+    nodes = grow_forest(z, zc, key_cols, n_estimators, max_samples, seed).collect()
     forest = Forest.from_rows(
         [r["tree_id"] for r in nodes], [r["node_id"] for r in nodes], [r["feature"] for r in nodes],
         [r["cut"] for r in nodes], [r["size"] for r in nodes],
     )
-    psi = psi_by_group[()]
+    psi = max(r["size"] for r in nodes)
     pca_means, axes, ratios = fit_pca(z, zc)
     draft = DetectorModel(
         model_id=model_id or f"iforest-{dt.datetime.now(dt.timezone.utc):%Y%m%d%H%M%S}",

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from sensorlens.functions.sampling import uniform_hash
 
-# Most rows the silhouette sample may hold; the sample is broadcast to every task.
-MAX_SILHOUETTE_SAMPLE = 20_000
+# Sample rows whose distances to the whole sample a task holds at once.
+BLOCK_ROWS = 64
 
 
 def seeded_sample(df: DataFrame, n: int = 2000, seed: int = 42, key_cols: Sequence[str] = ("source_file", "line_no")) -> DataFrame:
@@ -41,8 +41,6 @@ def silhouette(
     key_cols: Sequence[str] = ("source_file", "line_no"),
 ) -> tuple[int, float | None]:
     """(sample size, mean silhouette) with plain Euclidean distance; None with one class."""
-    if n > MAX_SILHOUETTE_SAMPLE:
-        raise ValueError(f"silhouette sample is limited to {MAX_SILHOUETTE_SAMPLE} rows")
     zcols = list(zcols)
     sample = seeded_sample(df.select(*key_cols, label, *zcols), n, seed, key_cols)
     rows = sample.select(label, *zcols).collect()
@@ -56,13 +54,13 @@ def silhouette(
         return m, None
     spark = df.sparkSession
     payload = spark.sparkContext.broadcast((X, y))
-    indexed = spark.createDataFrame([(i,) for i in range(m)], "i int").repartition(max(1, min(m // 250, 64)))
+    indexed = spark.createDataFrame([(i,) for i in range(m)], "i int").repartition(max(1, m // 250))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         Xa, ya = payload.value
         labels = np.unique(ya)
-        for b in batches:
-            i = b["i"].to_numpy()
+        blocks = (b["i"].to_numpy()[at : at + BLOCK_ROWS] for b in batches for at in range(0, len(b), BLOCK_ROWS))
+        for i in blocks:
             d = np.sqrt(((Xa[i][:, None, :] - Xa[None, :, :]) ** 2).sum(axis=2))
             own = ya[i]
             s = np.zeros(len(i))

@@ -26,12 +26,9 @@ from pyspark.sql import types as T
 
 from sensorlens.functions.numeric import average_path_length, round_half_even
 from sensorlens.functions.sampling import uniform_hash
-from sensorlens.session import work_root
+from sensorlens.session import new_run_dir
 from sensorlens.sources.model_store import NODES_SCHEMA, Forest
 
-# Most groups (stations or units) whose forests one job grows; their sampling rates are broadcast.
-MAX_GROUPS = 100_000
-
 
 def mean_path_lengths(
     Z: np.ndarray, feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, depth: int, chunk: int = 1024
@@ -148,48 +145,31 @@ def draw_tree_samples(
     seed: int,
     by: Sequence[str] = (),
     oversample: float = 4.0,
-) -> tuple[DataFrame, dict[tuple, int]]:
+) -> DataFrame:
     """For each group and tree, a uniform sample of psi = min(max_samples, n) rows.
 
-    Returns the rows tagged with `tree_id` (plus the group columns) and psi per
-    group.  A row enters the pool with a hash-keyed probability sized to give
-    about `oversample * n_estimators * psi` pool rows per group; each tree then
+    Returns the rows tagged with `tree_id` and `psi` (plus the group columns).
+    A row enters the pool with a hash-keyed probability sized to give about
+    `oversample * n_estimators * psi` pool rows per group; each tree then
     keeps the psi pool rows with the smallest per-tree hash.  If a tree comes
     up short (very unlikely), the draw is repeated with a larger pool.
     """
     by = list(by)
-    work_root(z.sparkSession)
-    rows = z.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).limit(MAX_GROUPS + 1).collect()
-    if len(rows) > MAX_GROUPS:
-        raise ValueError(f"at most {MAX_GROUPS} groups can grow their own forests")
-    counts = {tuple(r[c] for c in by): int(r["n"]) for r in rows}
-    if not counts or all(n == 0 for n in counts.values()):
-        raise ValueError("cannot grow trees on an empty table")
-    psi = {g: min(max_samples, n) for g, n in counts.items()}
     spark = z.sparkSession
-    key_types = [z.schema[c].dataType for c in by]
+    path = new_run_dir(spark, "group_sizes")
+    z.groupBy(*by).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 0).write.parquet(path)
+    sizes = spark.read.parquet(path).withColumn("psi", F.least(F.col("_n"), F.lit(max_samples)).cast("int"))
+    n_groups = sizes.count()
+    if not n_groups:
+        raise ValueError("cannot grow trees on an empty table")
     while True:
-        rows = []
-        for g, n in counts.items():
-            pool_p = min(1.0, oversample * n_estimators * psi[g] / n)
-            pick_p = min(1.0, oversample * psi[g] / (pool_p * n))
-            rows.append((*g, pool_p, pick_p, psi[g]))
+        pool_p = F.least(F.lit(1.0), F.lit(float(oversample * n_estimators)) * F.col("psi") / F.col("_n"))
+        pick_p = F.least(F.lit(1.0), F.lit(float(oversample)) * F.col("psi") / (F.col("_pool_p") * F.col("_n")))
+        rates = sizes.withColumn("_pool_p", pool_p).withColumn("_pick_p", pick_p).drop("_n")
         if by:
-            rates = spark.createDataFrame(
-                rows,
-                T.StructType(
-                    [T.StructField(c, t) for c, t in zip(by, key_types)]
-                    + [
-                        T.StructField("_pool_p", T.DoubleType()),
-                        T.StructField("_pick_p", T.DoubleType()),
-                        T.StructField("_psi", T.IntegerType()),
-                    ]
-                ),
-            )
-            tagged = z.join(F.broadcast(rates), by, "inner")
+            tagged = z.join(rates, by, "inner")
         else:
-            pool_p, pick_p, g_psi = rows[0]
-            tagged = z.withColumns({"_pool_p": F.lit(pool_p), "_pick_p": F.lit(pick_p), "_psi": F.lit(g_psi)})
+            tagged = z.withColumns({c: F.lit(v) for c, v in rates.collect()[0].asDict().items()})
         pool = tagged.where(uniform_hash(seed, *key_cols) < F.col("_pool_p"))
         pairs = pool.withColumn("tree_id", F.explode(F.sequence(F.lit(0), F.lit(n_estimators - 1))))
         pairs = pairs.withColumn("_u", uniform_hash(seed + 1, F.col("tree_id"), *key_cols))
@@ -197,17 +177,13 @@ def draw_tree_samples(
         order = Window.partitionBy(*by, "tree_id").orderBy("_u", *key_cols)
         sample = (
             pairs.withColumn("_rank", F.row_number().over(order))
-            .where(F.col("_rank") <= F.col("_psi"))
+            .where(F.col("_rank") <= F.col("psi"))
             .drop("_pool_p", "_pick_p", "_u", "_rank")
             .checkpoint()
         )
-        per_tree = sample.groupBy(*by, "tree_id").agg(F.count(F.lit(1)).alias("n"), F.first("_psi").alias("psi"))
-        per_group = per_tree.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("trees"), F.min(F.col("n") - F.col("psi")).alias("slack")
-        )
-        ok = {tuple(r[c] for c in by): (r["trees"] == n_estimators and r["slack"] >= 0) for r in per_group.collect()}
-        if len(ok) == len(counts) and all(ok.values()):
-            return sample.drop("_psi"), psi
+        per_tree = sample.groupBy(*by, "tree_id").agg(F.count(F.lit(1)).alias("n"), F.first("psi").alias("psi"))
+        if per_tree.where(F.col("n") == F.col("psi")).count() == n_groups * n_estimators:
+            return sample
         if oversample >= 1e6:
             raise RuntimeError("could not draw tree samples")
         oversample *= 8.0
@@ -221,16 +197,15 @@ def grow_forest(
     max_samples: int = 256,
     seed: int = 42,
     by: Sequence[str] = (),
-) -> tuple[DataFrame, dict[tuple, int]]:
+) -> DataFrame:
     """Grow `n_estimators` isolation trees per group of `by` on the standardised columns `zcols`.
 
-    Returns the nodes (group columns, tree_id, node_id, feature, cut, size) and
-    psi per group.  Each tree is one pandas group of psi rows; trees of all
-    groups grow in parallel.
+    Returns the nodes (group columns, tree_id, node_id, feature, cut, size).
+    Each tree is one pandas group of psi rows, psi being the size of its root;
+    trees of all groups grow in parallel.
     """
     by = list(by)
-    sample, psi = draw_tree_samples(z, key_cols, n_estimators, max_samples, seed, by)
-    limits = {g: depth_limit(p) for g, p in psi.items()}
+    sample = draw_tree_samples(z, key_cols, n_estimators, max_samples, seed, by)
     zcols = list(zcols)
     out_schema = T.StructType([z.schema[c] for c in by] + list(NODES_SCHEMA.fields))
 
@@ -241,7 +216,7 @@ def grow_forest(
         X = pdf.loc[key_order, zcols].to_numpy(dtype=np.float64)
         entropy = [int(seed) & 0xFFFFFFFF, tree] + [zlib.crc32(repr(v).encode()) for v in group]
         rng = np.random.default_rng(entropy)
-        nodes = grow_tree(X, rng, limits[group])
+        nodes = grow_tree(X, rng, depth_limit(len(X)))
         frame = pd.DataFrame(nodes, columns=["node_id", "feature", "cut", "size"])
         for c, v in zip(by, group):
             frame[c] = v
@@ -250,5 +225,4 @@ def grow_forest(
         frame["cut"] = frame["cut"].astype("float64")
         return frame[[*by, "tree_id", "node_id", "feature", "cut", "size"]]
 
-    nodes = sample.select(*by, "tree_id", *key_cols, *zcols).groupBy(*by, "tree_id").applyInPandas(grow, out_schema)
-    return nodes, psi
+    return sample.select(*by, "tree_id", *key_cols, *zcols).groupBy(*by, "tree_id").applyInPandas(grow, out_schema)

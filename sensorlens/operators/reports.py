@@ -154,7 +154,7 @@ def box_stats(df: DataFrame, col: str = "co", by: str = "label") -> DataFrame:
     fences = _with_fences(box_quartiles(df, col, by))
     v = F.col(col)
     inside = (v >= F.col("low_fence")) & (v <= F.col("high_fence"))
-    joined = df.select(by, col).where(v.isNotNull()).join(F.broadcast(fences), by, "inner")
+    joined = df.select(by, col).where(v.isNotNull()).join(fences, by, "inner")
     ends = joined.groupBy(by).agg(
         F.min(F.when(inside, v)).alias("lower_whisker"),
         F.max(F.when(inside, v)).alias("upper_whisker"),
@@ -169,7 +169,7 @@ def box_outliers(df: DataFrame, col: str = "co", by: str = "label", keep: Sequen
     """Rows whose value lies strictly outside the box-plot fences of their own class."""
     fences = _with_fences(box_quartiles(df, col, by)).select(by, "low_fence", "high_fence")
     v = F.col(col)
-    joined = df.select(*keep, by, col).where(v.isNotNull()).join(F.broadcast(fences), by, "inner")
+    joined = df.select(*keep, by, col).where(v.isNotNull()).join(fences, by, "inner")
     side = F.when(v < F.col("low_fence"), F.lit("low")).when(v > F.col("high_fence"), F.lit("high"))
     return joined.select(*keep, by, col, side.alias("side")).where(F.col("side").isNotNull())
 

@@ -54,7 +54,7 @@ def fit_isolation_forest(
     medians = [r["median"] for r in features.fit_medians(data, SENSORS).orderBy("position").collect()]
     stats = features.fit_scaler(data, SENSORS, medians)
     z = data.select(*LINE_KEY, *features.z_columns(SENSORS, medians, [m for m, _ in stats], [s for _, s in stats]))
-    nodes, _ = forest.grow_forest(z, [f"z_{s}" for s in SENSORS], LINE_KEY, n_estimators, max_samples, seed)
+    nodes = forest.grow_forest(z, [f"z_{s}" for s in SENSORS], LINE_KEY, n_estimators, max_samples, seed)
     path = new_run_dir(spark, "fit_isolation_forest")
     nodes.write.parquet(path)
     return spark.read.parquet(path)

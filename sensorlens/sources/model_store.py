@@ -56,9 +56,6 @@ PARAMS_SCHEMA = T.StructType(
     ]
 )
 
-# Largest forest the loader accepts, in nodes: 1,000 trees of depth 12.
-MAX_FOREST_NODES = 1000 * (2**13 - 1)
-
 
 @dataclass(frozen=True)
 class Forest:
@@ -215,8 +212,6 @@ def model_from_frames(features: DataFrame, nodes: DataFrame, params: DataFrame)
         raise ValueError(f"model parameters must be one row, found {len(prow)}")
     p = prow[0].asDict()
     bound = int(p["n_estimators"]) * (2 * max(int(p["psi"]), 2) - 1)
-    if bound > MAX_FOREST_NODES:
-        raise ValueError(f"model declares up to {bound} tree nodes, above the limit of {MAX_FOREST_NODES}")
     frows = features.orderBy("position").collect()
     n_nodes = nodes.count()
     if n_nodes > bound:
