@@ -19,7 +19,8 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,9 @@ from sensorlens.llm.words import slices
 from sensorlens.sources.tables import read_table
 
 NEVER = 1 << 62
-#: Distinct words whose tokens a task remembers; the memory is emptied when full.
-REMEMBERED_WORDS = 1 << 18
+#: Distinct words, pieces of words and arcs that a task remembers; each memory is emptied when full.
+REMEMBERED_WORDS = 1 << 19
+REMEMBERED_ARCS = 1 << 18
 
 
 def byte_symbols() -> list[str]:
@@ -46,19 +48,18 @@ class TokenAutomaton:
     """States and arcs of a BPE model: vocabulary, merges in order of rank, and the suffix of a word's last symbol."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list[tuple[str, str]], word_end: str):
-        self.tokens = vocabulary
         self.word_end = word_end
         size = max(vocabulary.values(), default=-1) + 1
         self.left, self.right, self.born = [-1] * size, [-1] * size, [-1] * size
         self.ranks: dict[tuple[int, int], int] = {}
-        self.usable = {i for i in vocabulary.values()}
+        self.tokens = dict(vocabulary)  # those that BPE can produce
         for rank, (u, v) in enumerate(merges):
             a, b = vocabulary[u], vocabulary[v]
             joined = vocabulary[u + v]
             self.ranks[a, b] = rank
             self.left[joined], self.right[joined], self.born[joined] = a, b, rank
-            if a not in self.usable or b not in self.usable or not self._stays_apart(a, b, rank):
-                self.usable.discard(joined)
+            if u not in self.tokens or v not in self.tokens or not self._stays_apart(a, b, rank):
+                self.tokens.pop(u + v, None)
         self.longest = max((len(t) for t in vocabulary), default=0)
         self.arcs: dict[tuple[int, int], bool] = {}
 
@@ -79,41 +80,58 @@ class TokenAutomaton:
         return True
 
     def arc(self, state: int, token: int) -> bool:
-        """Whether `token` may follow the token `state`; -1 is the state before the first token."""
-        if state < 0:
-            return True
-        known = self.arcs.get((state, token))
-        if known is None:
-            if len(self.arcs) >= REMEMBERED_WORDS:
-                self.arcs.clear()
-            known = self.arcs[state, token] = self._stays_apart(state, token, NEVER)
+        """Work out whether `token` may follow the token `state`, and remember it."""
+        if len(self.arcs) >= REMEMBERED_ARCS:
+            self.arcs.clear()
+        known = self.arcs[state, token] = self._stays_apart(state, token, NEVER)
         return known
 
     def encode(self, symbols: str) -> list[int]:
         """The tokens of one word, given as one symbol for each byte."""
         end, path, dead = len(symbols), [], set()
-        at, state, size = 0, -1, min(len(symbols), self.longest)
+        token_of, known_arc, word = self.tokens.get, self.arcs.get, symbols + self.word_end
+        at, state, size = 0, None, min(end, self.longest)
         while at < end:
             while size:
                 stop = at + size
-                token = self.tokens.get(symbols[at:stop] + self.word_end if stop == end else symbols[at:stop])
-                if token in self.usable and (stop, token) not in dead and self.arc(state, token):
-                    break
+                token = token_of(word[at:stop] if stop < end else word[at:])
+                if token is not None and (not dead or (stop, token) not in dead):
+                    if state is None:  # any token may come first
+                        break
+                    follows = known_arc((state, token))
+                    if self.arc(state, token) if follows is None else follows:
+                        break
                 size -= 1
             if size:
                 path.append((token, size))
-                at, state = at + size, token
+                at, state = stop, token
                 size = min(end - at, self.longest)
             elif path:  # no way on from here
                 dead.add((at, state))
                 _, size = path.pop()
-                at, state = at - size, path[-1][0] if path else -1
+                at, state = at - size, path[-1][0] if path else None
                 size -= 1
             else:
                 raise ValueError(f"no token for a symbol of {symbols!r}")
         return [token for token, _ in path]
 
 
+class Remembered(dict):
+    """Results of a function, worked out when first asked for; emptied at REMEMBERED_WORDS entries."""
+
+    def __init__(self, function: Callable):
+        self.function = function
+
+    def __missing__(self, key):
+        if len(self) >= REMEMBERED_WORDS:
+            self.clear()
+        self[key] = out = self.function(key)
+        return out
+
+    def __reduce__(self):
+        return Remembered, (self.function,)
+
+
 class WordTokenizer:
     """Encodes and decodes texts as a tokenizer file of this kind defines."""
 
@@ -128,21 +146,25 @@ class WordTokenizer:
         self.labels = {i: t for t, i in (model["vocab"] | self.special).items()}
         self.symbols = byte_symbols()
         longest_first = sorted(self.special, key=len, reverse=True)
+        self.known_pieces = Remembered(self.encode_piece)
         self.at_special = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if self.special else None
 
-    def encode_word(self, word: str) -> list[int]:
-        """Tokens of a text without ASCII white space; special tokens count wherever they stand."""
+    def encode_word(self, word: str) -> bytes:
+        """Tokens, as 32-bit integers, of a text without ASCII white space; special tokens count wherever they stand."""
         out = []
         for part in self.at_special.split(word) if self.at_special else [word]:
             if part in self.special:
-                out.append(self.special[part])
+                out.append(np.int32(self.special[part]).tobytes())
                 continue
-            composed = unicodedata.normalize("NFC", part)
+            composed = part if part.isascii() else unicodedata.normalize("NFC", part)
             # one by one, as the last sigma of a word would else get its own form
             lowered = "".join(c.lower() for c in composed) if "Σ" in composed else composed.lower()
-            for piece in self.pieces.findall(lowered):
-                out += self.automaton.encode("".join([self.symbols[b] for b in piece.encode()]))
-        return out
+            out += [self.known_pieces[piece] for piece in self.pieces.findall(lowered)]
+        return b"".join(out)
+
+    def encode_piece(self, piece: str) -> bytes:
+        """Tokens of a lower-case piece that the pattern does not split."""
+        return array("i", self.automaton.encode("".join([self.symbols[b] for b in piece.encode()]))).tobytes()
 
     def decode(self, ids: list[int]) -> str:
         """The labels of the tokens' arcs, joined by spaces as the library does without a decoder."""
@@ -158,15 +180,8 @@ def encode_documents(
     """
     tokenizer = WordTokenizer(definition)
 
-    class Remembered(dict):
-        def __missing__(self, word: bytes) -> bytes:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
-            self[word] = out = np.array(tokenizer.encode_word(word.decode()), np.int32).tobytes()
-            return out
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Remembered()
+        known = Remembered(lambda word: tokenizer.encode_word(word.decode()))
         for batch in batches:
             for part in slices(batch, "text"):
                 texts = [(t or "").encode().split() for t in part.column("text").to_pylist()]
