@@ -27,6 +27,7 @@ JOBS: dict[str, Job] = {
     "ingest_raw_readings": readings.ingest_raw_readings,
     "quarantine_bad_lines": readings.quarantine_bad_lines,
     "incremental_ingest_restart": incremental.incremental_ingest_restart,
+    "preprocessor_updates": incremental.preprocessor_updates,
     # Data quality and the station catalogue.
     "station_catalog_clean": readings.station_catalog_clean,
     "dataset_profile": readings.dataset_profile,

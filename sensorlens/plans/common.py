@@ -2,8 +2,10 @@
 
 Clean and scored readings are written once per snapshot of their input files
 (paths, sizes and modification times) below the session's work folder and
-read back by every later job.  Reports therefore never rescore, and a changed
-input gets fresh tables instead of stale ones.
+read back by every later job, also in later sessions that share the folder.
+Reports therefore never rescore; a changed input or library version gets fresh
+tables instead of stale ones.  The tables are laid out by time, so a period filter
+skips the files of other periods.
 """
 
 from __future__ import annotations
@@ -13,17 +15,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorlens import __version__
 from sensorlens.operators.cleaning import clean_readings
 from sensorlens.operators.detector import detect_anomalies, with_z
-from sensorlens.schema import CLEAN_COLUMNS, SCORED_COLUMNS
+from sensorlens.schema import CLEAN_COLUMNS, LINE_KEY, SCORED_COLUMNS
 from sensorlens.session import new_run_dir, work_root
+from sensorlens.sources.folders import new_attempt_name, newest_committed
 from sensorlens.sources.model_store import DetectorModel, model_from_frames
 from sensorlens.sources.tables import read_landed, read_table, table_path
 
 MODEL_TABLES = ("model_features", "model_nodes", "model_params")
 
-_snapshots: dict[tuple, str] = {}
-
 
 def _hadoop(spark: SparkSession):
     try:
@@ -51,29 +53,24 @@ def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> tuple | None
     return tuple(sorted(out))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm, conf = _hadoop(spark)
-    if jvm is None:
-        return False
-    hp = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(hp.getFileSystem(conf).exists(hp))
-
-
 def materialized(
     spark: SparkSession, job: str, inputs: Sequence[str], build: Callable[[], DataFrame], sort_within: Sequence[str] = ()
 ) -> DataFrame:
     """Write `build()` once per snapshot of the `inputs` files and return the written table."""
     fp = input_fingerprint(spark, inputs)
-    key = (spark.sparkContext.applicationId, work_root(spark), job, fp)
-    path = _snapshots.get(key) if fp is not None else None
-    if path is None or not _exists(spark, path):
+    if fp is None:
         path = new_run_dir(spark, job)
-        df = build()
-        if sort_within:
-            df = df.sortWithinPartitions(*sort_within)
-        df.write.mode("error").parquet(path)
-        if fp is not None:
-            _snapshots[key] = path
+    else:
+        tag = hashlib.sha1(repr((__version__, fp)).encode()).hexdigest()
+        folder = f"{work_root(spark)}/sensorlens/{job}/snapshot-{tag}"
+        written = newest_committed(spark, folder)
+        if written is not None:
+            return spark.read.parquet(written)
+        path = f"{folder}/{new_attempt_name()}"
+    df = build()
+    if sort_within:
+        df = df.sortWithinPartitions(*sort_within)
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -93,7 +90,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         "clean_readings",
         [table_path(data_dir, "raw_readings")],
-        lambda: clean_readings(landed(spark, data_dir)),
+        lambda: clean_readings(landed(spark, data_dir)).repartitionByRange("ts", *LINE_KEY),
         sort_within=("ts",),
     )
     return readings.select(*[c for c in CLEAN_COLUMNS if c in readings.columns])

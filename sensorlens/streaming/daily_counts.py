@@ -23,7 +23,7 @@ from sensorlens.operators.cleaning import READING_INPUTS, add_calendar, sensor_v
 from sensorlens.operators.detector import detect_anomalies
 from sensorlens.schema import CLEAN_COLUMNS, LINE_KEY
 from sensorlens.sources.model_store import DetectorModel
-from sensorlens.streaming.batch_log import BatchLog
+from sensorlens.streaming.batch_log import COMPACT_EVERY, BatchLog
 from sensorlens.streaming.scoring import landed_stream
 
 COUNT_LOG_SCHEMA = T.StructType(
@@ -73,12 +73,15 @@ def start_daily_count_stream(
     lateness: dt.timedelta = dt.timedelta(hours=48),
     files_per_batch: int = 50,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ):
-    """Start the daily-count stream; returns the StreamingQuery."""
+    """Start the daily-count stream; returns the StreamingQuery. The log is compacted after every `compact_every` batches."""
     log = BatchLog(f"{sink_dir}/log", COUNT_LOG_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         log.write(count_rows(first_deliveries(batch), model, lateness), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            log.compact(spark, earliest_per_line)
 
     writer = landed_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(process).option(
         "checkpointLocation", checkpoint_dir
@@ -87,11 +90,16 @@ def start_daily_count_stream(
     return writer.start()
 
 
-def daily_counts(log_rows: DataFrame) -> DataFrame:
-    """Counts per station and day from logged first deliveries (earliest over all batches)."""
+def earliest_per_line(log_rows: DataFrame) -> DataFrame:
+    """Per line the logged row of its earliest delivery."""
     others = [c for c in log_rows.columns if c not in LINE_KEY]
     first = log_rows.groupBy(*LINE_KEY).agg(F.min_by(F.struct(*others), "received_at").alias("_r"))
-    rows = first.select(*[F.col(f"_r.{c}").alias(c) for c in others]).where(F.col("valid"))
+    return first.select(*LINE_KEY, *[F.col(f"_r.{c}").alias(c) for c in others])
+
+
+def daily_counts(log_rows: DataFrame) -> DataFrame:
+    """Counts per station and day from logged first deliveries (earliest over all batches)."""
+    rows = earliest_per_line(log_rows).where(F.col("valid"))
     counts = rows.groupBy("station_id", "day").agg(
         F.count_if(~F.col("late")).alias("n_rows"),
         F.count_if(~F.col("late") & (F.col("is_anomaly") == 1)).alias("n_anomalies"),

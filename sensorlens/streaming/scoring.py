@@ -19,7 +19,7 @@ from sensorlens.operators.cleaning import READING_INPUTS, add_calendar, current_
 from sensorlens.operators.detector import detect_anomalies
 from sensorlens.schema import CLEAN_COLUMNS, LANDED_SCHEMA, LINE_KEY, SCORED_COLUMNS
 from sensorlens.sources.model_store import DetectorModel
-from sensorlens.streaming.batch_log import BatchLog
+from sensorlens.streaming.batch_log import COMPACT_EVERY, BatchLog
 
 
 def _scored_log_schema() -> T.StructType:
@@ -49,12 +49,16 @@ def score_deliveries(lines: DataFrame, model: DetectorModel) -> DataFrame:
     return scored.unionByName(deleted, allowMissingColumns=True).select(*SCORED_LOG_SCHEMA.fieldNames())
 
 
-def latest_valid(log_rows: DataFrame, columns=SCORED_COLUMNS) -> DataFrame:
-    """Per line the row of the latest delivery; lines whose latest delivery is a deletion are dropped."""
+def latest_per_line(log_rows: DataFrame) -> DataFrame:
+    """Per line the row of the latest delivery, deletions included."""
     others = [c for c in log_rows.columns if c not in LINE_KEY]
     latest = log_rows.groupBy(*LINE_KEY).agg(F.max_by(F.struct(*others), "received_at").alias("_r"))
-    flat = latest.select(*LINE_KEY, *[F.col(f"_r.{c}").alias(c) for c in others])
-    return flat.where(F.col("valid")).select(*columns)
+    return latest.select(*LINE_KEY, *[F.col(f"_r.{c}").alias(c) for c in others])
+
+
+def latest_valid(log_rows: DataFrame, columns=SCORED_COLUMNS) -> DataFrame:
+    """Per line the row of the latest delivery; lines whose latest delivery is a deletion are dropped."""
+    return latest_per_line(log_rows).where(F.col("valid")).select(*columns)
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 50) -> DataFrame:
@@ -76,8 +80,9 @@ def start_scoring_stream(
     checkpoint_dir: str,
     files_per_batch: int = 50,
     available_now: bool = True,
+    compact_every: int = COMPACT_EVERY,
 ):
-    """Start the scoring stream; returns the StreamingQuery.
+    """Start the scoring stream; returns the StreamingQuery. The log is compacted after every `compact_every` batches.
 
     The checkpoint records which files each batch consumed, so a restarted
     query resumes after the last committed batch; a batch that ran but did not
@@ -88,6 +93,8 @@ def start_scoring_stream(
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = current_lines(batch.select(*LINE_KEY, *READING_INPUTS, "received_at"), columns=(*READING_INPUTS, "received_at"))
         log.write(score_deliveries(lines, model), batch_id)
+        if (batch_id + 1) % compact_every == 0:
+            log.compact(spark, latest_per_line)
 
     writer = landed_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(process).option(
         "checkpointLocation", checkpoint_dir

@@ -25,7 +25,6 @@ def start_workbook_stream(
     spark: SparkSession, upload_dir: str, sink_dir: str, checkpoint_dir: str, files_per_batch: int = 16, available_now: bool = True
 ):
     """Start the upload stream over `upload_dir` (.xlsx and .zip files); returns the StreamingQuery."""
-    log = BatchLog(f"{sink_dir}/log", DECODED_SCHEMA)
     files = (
         spark.readStream.format("binaryFile")
         .schema(BINARY_FILE_SCHEMA)
@@ -34,6 +33,12 @@ def start_workbook_stream(
         .option("recursiveFileLookup", "true")
         .load(upload_dir)
     )
+    return start_decoding_stream(files, sink_dir, checkpoint_dir, available_now)
+
+
+def start_decoding_stream(files: DataFrame, sink_dir: str, checkpoint_dir: str, available_now: bool = True):
+    """Decode a stream of workbooks, rows of `path` and `content`; returns the StreamingQuery."""
+    log = BatchLog(f"{sink_dir}/log", DECODED_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
         log.write(decode_workbooks(batch.select("path", "content")), batch_id)

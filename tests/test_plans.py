@@ -5,6 +5,7 @@ import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from sensorlens.jobs import JOBS
 from sensorlens.operators import cleaning, detector
@@ -55,3 +56,12 @@ def test_top_n_avoids_a_full_sort(spark, small):
 def test_reports_aggregate_before_the_shuffle(spark, small):
     p = plan(JOBS["anomalies_by_station"](spark, small))
     assert "partial_count" in p
+
+
+def test_clean_table_is_written_once_and_laid_out_by_time(spark, small):
+    table = JOBS["clean_readings"](spark, small)
+    again = JOBS["clean_readings"](spark.newSession(), small)
+    assert sorted(again.inputFiles()) == sorted(table.inputFiles())
+    files = table.groupBy(F.input_file_name().alias("file")).agg(F.min("ts").alias("a"), F.max("ts").alias("b"))
+    spans = sorted((r.a, r.b) for r in files.collect())
+    assert all(before[1] <= after[0] for before, after in zip(spans, spans[1:]))

@@ -9,12 +9,14 @@ import os
 import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sensorlens.operators.cleaning import clean_readings, current_lines
 from sensorlens.operators.detector import detect_anomalies
 from sensorlens.plans.common import stored_model
 from sensorlens.schema import CLEAN_COLUMNS, LANDED_SCHEMA, SCORED_COLUMNS
 from sensorlens.sources.tables import read_landed
+from sensorlens.streaming.batch_log import BatchLog
 from sensorlens.streaming.daily_counts import compact as counts_compact
 from sensorlens.streaming.daily_counts import daily_count_view, start_daily_count_stream
 from sensorlens.streaming.incremental import DailyIngest
@@ -78,7 +80,8 @@ def test_scoring_stream_restart_equals_batch(spark, scratch, data_root):
     stage(spark, raw, landing, days[:half])
     start_scoring_stream(spark, landing, model, sink, ckpt, files_per_batch=100).awaitTermination()
     stage(spark, raw, landing, days[half:])
-    start_scoring_stream(spark, landing, model, sink, ckpt, files_per_batch=100).awaitTermination()
+    start_scoring_stream(spark, landing, model, sink, ckpt, files_per_batch=100, compact_every=2).awaitTermination()
+    assert list((scratch / "sink" / "log").glob("compacted=*"))
     got = scored_view(spark, sink).select(*SCORED_COLUMNS)
     want = detect_anomalies(clean_readings(raw), model).select(*SCORED_COLUMNS)
     assert got.count() == want.count()
@@ -96,7 +99,8 @@ def test_daily_counts_stream_matches_direct_count(spark, scratch, data_root):
     stage(spark, raw, landing, days[: len(days) // 3])
     start_daily_count_stream(spark, landing, model, sink, ckpt, files_per_batch=80).awaitTermination()
     stage(spark, raw, landing, days[len(days) // 3:])
-    start_daily_count_stream(spark, landing, model, sink, ckpt, files_per_batch=80).awaitTermination()
+    start_daily_count_stream(spark, landing, model, sink, ckpt, files_per_batch=80, compact_every=2).awaitTermination()
+    assert list((scratch / "sink" / "log").glob("compacted=*"))
     got = {(r["station_id"], r["day"]): tuple(r)[2:] for r in daily_count_view(spark, sink).collect()}
     # Direct count: earliest delivery of every line, scored, 48-hour rule applied row by row.
     first = raw.withColumn("_r", F.row_number().over(Window.partitionBy("source_file", "line_no").orderBy("received_at")))
@@ -116,6 +120,15 @@ def test_daily_counts_stream_matches_direct_count(spark, scratch, data_root):
     assert table == want
 
 
+def test_readers_start_from_the_newest_compacted_table(spark, scratch):
+    log = BatchLog(str(scratch / "log"), T.StructType([T.StructField("n", T.LongType())]))
+    for batch in range(3):
+        log.write(spark.range(batch, batch + 1).toDF("n"), batch)
+    log.compact(spark, lambda rows: rows.agg(F.sum("n").alias("n")))
+    log.write(spark.range(9, 10).toDF("n"), 3)
+    assert sorted(r.n for r in log.read(spark).collect()) == [3, 9]
+
+
 def test_workbook_stream_decodes_each_file_once(spark, scratch):
     uploads = scratch / "uploads"
     (uploads / "st1").mkdir(parents=True)
