@@ -2,11 +2,12 @@
 
 Boilerplate is found across documents. Lines are normalised (A-Z lower-cased,
 white space collapsed) and hashed, and each host's documents are counted per
-line. A line is boilerplate where more than `max_documents` documents of one
-host hold it and most of those documents differ in their other lines. The
-second condition spares the lines of a page that was merely copied many times:
-its copies are left to deduplication, which keeps one of them. Documents that
-lose more than `max_removed` of their words with these lines are rejected.
+line. A line is frequent where more than `max_documents` documents of one host
+hold it. It is boilerplate if most of those documents also differ in what they
+hold besides frequent lines. The second condition spares the lines of a page that
+was merely copied many times: its copies are left to deduplication, which keeps
+one of them. Documents that lose more than `max_removed` of their words with
+boilerplate are rejected.
 
 Null texts count as empty, null hosts as one host. Repeated rows and repeated
 ids are judged row by row. An empty table gives an empty result.
@@ -109,7 +110,7 @@ def judge_documents(
 ) -> DataFrame:
     """One row per document: id, text_hash, its measures, removed_words, base_failed and kept.
 
-    The measures are written once to the session's work folder, without the texts.
+    The measures and the frequent lines are written once to the session's work folder, without the texts.
     """
     spark = documents.sparkSession
     rows = documents.select(
@@ -127,20 +128,26 @@ def judge_documents(
     lines = measured.select(
         "row",
         F.coalesce("host", F.lit("")).alias("host"),
-        F.slice(F.sort_array("lines"), 1, 2).alias("smallest"),
+        F.aggregate("lines", F.lit(0).cast("long"), lambda x, line: x.bitwiseXOR(line)).alias("all_lines"),
         F.explode(F.arrays_zip("lines", "line_words")).alias("line"),
-    ).select("row", "host", "smallest", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
-    # documents that share their smallest other line are taken for copies of each other
-    others = F.array_min(F.array_remove("smallest", F.col("line")))
+    ).select("row", "host", "all_lines", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
+    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
+    # a document's lines are distinct, so this leaves the combined hash of those that are not frequent
+    own_lines = F.col("all_lines").bitwiseXOR(F.bit_xor("line"))
+    path = new_run_dir(spark, "frequent_lines")
+    lines.join(frequent, ["host", "line"]).groupBy("row", "host", "all_lines").agg(
+        own_lines.alias("own_lines"), F.collect_list(F.struct("line", "words")).alias("frequent")
+    ).drop("all_lines").write.parquet(path)
+    held = spark.read.parquet(path).select("row", "host", "own_lines", F.inline("frequent"))
     boilerplate = (
-        lines.groupBy("host", "line", others.alias("other"))
+        held.groupBy("host", "line", "own_lines")
         .agg(F.count("*").alias("documents"))
         .groupBy("host", "line")
         .agg(F.sum("documents").alias("documents"), F.count("*").alias("unlike"))
-        .where((F.col("documents") > max_documents) & (2 * F.col("unlike") > F.col("documents")))
+        .where(2 * F.col("unlike") > F.col("documents"))
         .select("host", "line")
     )
-    removed = lines.join(boilerplate, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("removed_words"))
+    removed = held.join(boilerplate, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("removed_words"))
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
     )

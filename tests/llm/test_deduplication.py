@@ -108,6 +108,16 @@ def test_boilerplate_lines_but_not_copies(spark):
     assert {r.removed_words for r in verdicts if r.id < 30} == {40}
 
 
+def test_boilerplate_of_pages_that_share_many_lines(spark):
+    shared = [" ".join(f"menu{j}x{k}" for k in range(10)) for j in range(8)]
+    rows = [(i, "\n".join([*shared, *(f"own{i}x{k} line" for k in range(4))]), "a") for i in range(60)]
+    rows += [(100 + i, "\n".join(f"page{j} " + "copied " * j for j in range(8)), "b") for i in range(60)]
+    verdicts = quality.judge_documents(
+        spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=20, max_repeated_percent=100
+    ).collect()
+    assert {(r.id < 100, r.removed_words, r.kept) for r in verdicts} == {(True, 80, False), (False, 0, True)}
+
+
 def test_empty_tables(spark):
     empty = no_documents(spark)
     benchmark = spark.createDataFrame([], "item_id long, text string")
