@@ -2,12 +2,14 @@
 
 Boilerplate is found across documents. Lines are normalised (A-Z lower-cased,
 white space collapsed) and hashed, and each host's documents are counted per
-line. A line is frequent where more than `max_documents` documents of one host
-hold it. It is boilerplate if most of those documents also differ in what they
-hold besides frequent lines. The second condition spares the lines of a page that
-was merely copied many times: its copies are left to deduplication, which keeps
-one of them. Documents that lose more than `max_removed` of their words with
-boilerplate are rejected.
+line. A line is frequent where more than `max_share` of one host's documents, and
+more than `max_documents` of them, hold it. The share gives a page the same verdict
+on hosts of any size; the number keeps small hosts from being judged by a few
+documents, and decides below `max_documents / max_share` of them. A frequent line is
+boilerplate if most of its documents also differ in what they hold besides frequent
+lines. The second condition spares the lines of a page that was merely copied many
+times: its copies are left to deduplication, which keeps one of them. Documents that
+lose more than `max_removed` of their words with boilerplate are rejected.
 
 Null texts count as empty, null hosts as one host. Repeated rows and repeated
 ids are judged row by row. An empty table gives an empty result.
@@ -29,7 +31,8 @@ from sensorlens.sources.tables import read_table
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
-MAX_DOCUMENTS = 100
+MAX_DOCUMENTS = 20
+MAX_SHARE = 0.01
 MAX_REMOVED = 0.5
 
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
@@ -106,6 +109,7 @@ def judge_documents(
     min_words: int = MIN_WORDS,
     max_repeated_percent: int = MAX_REPEATED_PERCENT,
     max_documents: int = MAX_DOCUMENTS,
+    max_share: float = MAX_SHARE,
     max_removed: float = MAX_REMOVED,
 ) -> DataFrame:
     """One row per document: id, text_hash, its measures, removed_words, base_failed and kept.
@@ -131,7 +135,15 @@ def judge_documents(
         F.aggregate("lines", F.lit(0).cast("long"), lambda x, line: x.bitwiseXOR(line)).alias("all_lines"),
         F.explode(F.arrays_zip("lines", "line_words")).alias("line"),
     ).select("row", "host", "all_lines", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
-    frequent = lines.groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") > max_documents)
+    hosts = measured.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count("*").alias("host_documents"))
+    frequent = (
+        lines.groupBy("host", "line")
+        .agg(F.count("*").alias("documents"))
+        .where(F.col("documents") > max_documents)
+        .join(hosts, "host")
+        .where(F.col("documents") > max_share * F.col("host_documents"))
+        .select("host", "line")
+    )
     # a document's lines are distinct, so this leaves the combined hash of those that are not frequent
     own_lines = F.col("all_lines").bitwiseXOR(F.bit_xor("line"))
     path = new_run_dir(spark, "frequent_lines")

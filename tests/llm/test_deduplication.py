@@ -118,6 +118,19 @@ def test_boilerplate_of_pages_that_share_many_lines(spark):
     assert {(r.id < 100, r.removed_words, r.kept) for r in verdicts} == {(True, 80, False), (False, 0, True)}
 
 
+def test_boilerplate_limit_follows_the_size_of_a_host(spark):
+    banner = " ".join(f"banner{k}" for k in range(40))
+
+    def pages(host, size):
+        own = [" ".join(f"{host}{i}x{k}" for k in range(25)) for i in range(size)]
+        return [(f"{host}{i}", f"{text}\n{banner}" if i % 10 == 0 else text, host) for i, text in enumerate(own)]
+
+    documents = spark.createDataFrame(pages("a", 40) + pages("b", 400), "doc_id string, text string, source string")
+    for share, rejected in ((0.05, 44), (0.2, 0)):
+        verdicts = quality.judge_documents(documents, max_documents=3, max_share=share)
+        assert verdicts.where("not kept").count() == rejected
+
+
 def test_empty_tables(spark):
     empty = no_documents(spark)
     benchmark = spark.createDataFrame([], "item_id long, text string")
