@@ -221,10 +221,12 @@ def near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """(id, text_hash, fingerprint, component_id) per row; component_id is the smallest id of its component.
+    """(id, text_hash, fingerprint, component, component_id) per row.
+
+    component is a fingerprint that tells components apart; component_id is the smallest id in it.
 
     Texts without words, null ones included, have fingerprint zero and are linked like others.
-    Repeated rows stay. Rows without an id belong to a component but never name it.
+    Repeated rows stay. Rows without an id belong to a component but never name it, so a component_id can be null or shared.
     """
     spark = documents.sparkSession
 
@@ -251,14 +253,16 @@ def near_duplicates(
         "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
     )
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = placed.join(smallest, "component").select("fingerprint", "component_id")
-    return signed.join(named, "fingerprint").select("id", "text_hash", "fingerprint", "component_id")
+    named = placed.join(smallest, "component").select("fingerprint", "component", "component_id")
+    return signed.join(named, "fingerprint").select(
+        "id", "text_hash", "fingerprint", "component", "component_id"
+    )
 
 
 def keep_one_of_each(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **limits) -> DataFrame:
     """One document of each component, the one with the smallest id, with all its columns."""
     members = near_duplicates(documents, id_column, text_column, **limits)
-    kept = members.groupBy("component_id").agg(F.min(F.struct(F.isnull("id"), "id", "text_hash")).alias("kept"))
+    kept = members.groupBy("component").agg(F.min(F.struct(F.isnull("id"), "id", "text_hash")).alias("kept"))
     kept = kept.select(F.col("kept.id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash"))
     same = documents[id_column].eqNullSafe(kept["_kept_id"]) & (F.xxhash64(documents[text_column]) == kept["_kept_hash"])
     return documents.join(kept, same).dropDuplicates(["_kept_id", "_kept_hash"]).drop("_kept_id", "_kept_hash")

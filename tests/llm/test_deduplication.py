@@ -51,6 +51,13 @@ def test_near_duplicate_components(spark):
     assert kept.columns == made_up_documents(spark).columns
 
 
+def test_unrelated_documents_without_own_ids_are_kept(spark):
+    texts = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(8)]
+    rows = [(None, t) for t in texts[:4]] + [(7, t) for t in texts[4:]] + [(None, texts[0]), (7, texts[4])]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter((r.doc_id, r.text) for r in kept) == Counter(rows[:8])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7), (None, 3)], "a long, b long")
     found = {r.node: r.component for r in connected_components(links).collect()}
