@@ -30,6 +30,10 @@ CANDIDATES = 1 << 12
 #: Other words whose lengths a task remembers; the memory is emptied when full.
 REMEMBERED_WORDS = 1 << 20
 
+#: Characters encoded in one call, where each text counts as so many more.
+ENCODED_CHARS = 1 << 17
+WORD_OVERHEAD = 32
+
 #: White space beyond ASCII also splits pre-tokens; texts that hold some are encoded whole.
 OTHER_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
@@ -43,7 +47,16 @@ def _units(words: Words) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _lengths(tokenizer: Tokenizer, texts: list[str]) -> np.ndarray:
-    return np.array([len(e.ids) for e in tokenizer.encode_batch(texts, add_special_tokens=False)], np.int64)
+    """Token counts of the texts, which are encoded in parts: the library keeps a large object for each until a call ends."""
+    out, part, size = [], [], 0
+    for text in texts:
+        part.append(text)
+        size += len(text) + WORD_OVERHEAD
+        if size >= ENCODED_CHARS:
+            out += [len(e.ids) for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            part, size = [], 0
+    out += [len(e.ids) for e in tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+    return np.array(out, np.int64)
 
 
 def load_tokenizer(definition: str) -> Tokenizer:

@@ -136,14 +136,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows with about SLICE_BYTES bytes of text at most (one row at least)."""
+def slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows with about `size` bytes of text at most (one row at least)."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total = np.cumsum(sizes + 1)
     at = 0
     while at < len(total):
         before = total[at - 1] if at else 0
-        stop = max(at + 1, int(np.searchsorted(total, before + SLICE_BYTES, "right")))
+        stop = max(at + 1, int(np.searchsorted(total, before + size, "right")))
         yield batch.slice(at, stop - at)
         at = stop
 
