@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlens.plans import dashboard, evaluation, incremental, model, readings, reviews, workbooks
+from sensorlens.plans import dashboard, evaluation, incremental, model, monitoring, readings, reviews, workbooks
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -107,6 +107,13 @@ JOBS: dict[str, Job] = {
     "export_anomaly_csv": dashboard.export_anomaly_csv,
     "refresh_report_tables": dashboard.refresh_report_tables,
     "filtered_reports": dashboard.filtered_reports,
+    # Watching the network over time.
+    "anomaly_causes": monitoring.anomaly_causes,
+    "trailing_thresholds": monitoring.trailing_thresholds,
+    "drift_onsets": monitoring.drift_onsets,
+    "calibrate_metal_oxide": monitoring.calibrate_metal_oxide,
+    "fill_sensor_gaps": monitoring.fill_sensor_gaps,
+    "unit_normal_ranges": monitoring.unit_normal_ranges,
     # Uploaded workbooks.
     "ingest_workbooks": workbooks.ingest_workbooks,
     "score_workbook_readings": workbooks.score_workbook_readings,

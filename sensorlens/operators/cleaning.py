@@ -120,8 +120,8 @@ def compact_types(df: DataFrame, sensors: Sequence[str] = SENSORS) -> DataFrame:
     return df.withColumns(casts)
 
 
-def readings_from_lines(lines: DataFrame) -> DataFrame:
-    """Typed readings of current lines: key, ids, ts, seven sensors and calendar fields.
+def readings_from_lines(lines: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
+    """Typed readings of current lines: key, ids, ts, seven sensors, `extra` ones and calendar fields.
 
     Lines without a valid timestamp are dropped; lines whose sensors are all
     missing stay (the detector scores them on the stored medians).  The parsed
@@ -129,7 +129,7 @@ def readings_from_lines(lines: DataFrame) -> DataFrame:
     above the parse: the optimiser cannot push it into the projection, where
     it would parse every date and time twice.
     """
-    present = {name: cell for name, cell in SENSOR_CELLS.items() if cell in lines.columns}
+    present = {name: cell for name, cell in (SENSOR_CELLS | dict(extra or {})).items() if cell in lines.columns}
     parsed = F.struct(landed_timestamp("date_text", "time_text").alias("ts"), *sensor_values(present))
     typed = lines.select(*LINE_KEY, "station_id", "unit_id", F.inline(F.array(parsed)))
     return add_calendar(typed.where(F.col("ts").isNotNull()))
@@ -139,15 +139,17 @@ def readings_from_lines(lines: DataFrame) -> DataFrame:
 READING_INPUTS = ("station_id", "unit_id", "date_text", "time_text", *SENSOR_CELLS.values())
 
 
-def clean_readings(landed: DataFrame) -> DataFrame:
+def clean_readings(landed: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
     """Landed lines to clean readings: current delivery, parse, sentinel to null, calendar.
 
     The only shuffle groups the deliveries of each line; parsing runs after
     it, once per current line, on as many tasks as the shuffle has partitions.
     A sensor whose landed column is absent is absent from the readings too.
+    `extra` names further sensors and their landed cells, which are parsed alike.
     """
-    readings = readings_from_lines(current_lines(landed, columns=READING_INPUTS))
-    return readings.select(*[c for c in CLEAN_COLUMNS if c in readings.columns])
+    extra = dict(extra or {})
+    readings = readings_from_lines(current_lines(landed, columns=(*READING_INPUTS, *extra.values())), extra)
+    return readings.select(*[c for c in (*CLEAN_COLUMNS, *extra) if c in readings.columns])
 
 
 def rejection_reason() -> Column:

@@ -41,6 +41,7 @@ ODD_JOBS = {
     "late_arrival_report", "station_catalog_clean", "current_reviews", "save_and_reload_model", "score_readings",
     "anomalies_by_city", "box_stats", "describe_sensors", "anomaly_episodes", "review_agreement", "monthly_threshold_review",
     "corroborated_anomalies", "colocated_unit_drift", "calibrate_threshold",
+    "fill_sensor_gaps", "unit_normal_ranges",
 }
 CASES = [("sf0.001", j) for j in sorted(n for n in SQL if n in JOBS)] + [("odd", j) for j in sorted(ODD_JOBS)]
 
