@@ -139,6 +139,18 @@ def readings_from_lines(lines: DataFrame, extra: Mapping[str, str] | None = None
 READING_INPUTS = ("station_id", "unit_id", "date_text", "time_text", *SENSOR_CELLS.values())
 
 
+def delivery_columns(landed: DataFrame) -> list[str]:
+    """The columns, without the key, that a delivery's reading is built from; absent sensor cells are left out."""
+    return [c for c in (*READING_INPUTS, "received_at") if c in landed.columns]
+
+
+def typed_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Key, ids, received_at, ts (null if invalid) and the sensors whose cells exist, one row per delivery."""
+    present = {name: cell for name, cell in SENSOR_CELLS.items() if cell in deliveries.columns}
+    timestamp = landed_timestamp("date_text", "time_text").alias("ts")
+    return deliveries.select(*LINE_KEY, "station_id", "unit_id", "received_at", timestamp, *sensor_values(present))
+
+
 def clean_readings(landed: DataFrame, extra: Mapping[str, str] | None = None) -> DataFrame:
     """Landed lines to clean readings: current delivery, parse, sentinel to null, calendar.
 
@@ -152,10 +164,10 @@ def clean_readings(landed: DataFrame, extra: Mapping[str, str] | None = None) ->
     return readings.select(*[c for c in (*CLEAN_COLUMNS, *extra) if c in readings.columns])
 
 
-def rejection_reason() -> Column:
+def rejection_reason(cells: Iterable[str] = ALL_SENSOR_CELLS) -> Column:
     """Why a current line yields no reading: 'empty line', 'bad date' or 'bad time' (null if valid)."""
     empty = is_blank("date_text") & is_blank("time_text")
-    for c in ALL_SENSOR_CELLS:
+    for c in cells:
         empty = empty & is_blank(c)
     d_ok = date_is_valid("date_text")
     t_ok = time_is_valid("time_text")
@@ -171,6 +183,7 @@ def rejection_reason() -> Column:
 def quarantine_lines(lines: DataFrame) -> DataFrame:
     """Current lines that cannot yield a reading, with the reason they were rejected."""
     keep = (*LINE_KEY, "station_id", "unit_id", "received_at", "date_text", "time_text")
+    reason = rejection_reason([c for c in ALL_SENSOR_CELLS if c in lines.columns])
     # Emitted through inline so the filter on the reason does not evaluate the parse twice.
-    tagged = lines.select(*keep, F.inline(F.array(F.struct(rejection_reason().alias("reason")))))
+    tagged = lines.select(*keep, F.inline(F.array(F.struct(reason.alias("reason")))))
     return tagged.where(F.col("reason").isNotNull())

@@ -285,7 +285,8 @@ def daily_station_means(df: DataFrame, cols: Sequence[str] = SENSORS) -> DataFra
 
 
 def missing_value_profile(df: DataFrame, cols: Sequence[str] = SENSORS) -> DataFrame:
-    """Share of missing values per station and sensor."""
+    """Share of missing values per station and sensor; all values of an absent column are missing."""
+    df = df.withColumns({c: F.lit(None).cast("double") for c in cols if c not in df.columns})
     aggs = [F.count(F.lit(1)).alias("n_rows")] + [F.count_if(F.col(c).isNull()).alias(f"miss_{c}") for c in cols]
     wide = df.groupBy("station_id").agg(*aggs)
     stacked = [F.struct(F.lit(c).alias("variable"), F.col(f"miss_{c}").alias("n_missing")) for c in cols]

@@ -30,6 +30,16 @@ def child_dirs(spark: SparkSession, path: str, prefix: str = "") -> dict[str, st
     }
 
 
+def has_files(spark: SparkSession, path: str) -> bool:
+    """Whether any data file lies under `path`."""
+    _, hp, fs = _fs(spark, path)
+    files = fs.listFiles(hp, True) if fs.exists(hp) else None
+    while files is not None and files.hasNext():
+        if not files.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     jvm, hp, fs = _fs(spark, path)
     return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(hp, "_SUCCESS")))

@@ -21,9 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from sensorlens.functions.parsing import landed_timestamp
 from sensorlens.functions.timing import local_literal, micros_between
-from sensorlens.operators.cleaning import sensor_values
+from sensorlens.operators.cleaning import typed_deliveries
 from sensorlens.operators.detector import detect_anomalies
 from sensorlens.schema import LINE_KEY
 from sensorlens.sources.model_store import DetectorModel
@@ -147,12 +146,10 @@ def start_alert_stream(
     epoch, limit = local_literal(EPOCH), lateness // dt.timedelta(microseconds=1)
 
     landed = landed_stream(session, landing_dir, files_per_batch)
-    typed = landed.select(
-        "unit_id", F.xxhash64(*LINE_KEY).alias("line"), "received_at",
-        landed_timestamp("date_text", "time_text").alias("ts"), *sensor_values(),
-    ).where(F.col("received_at").isNotNull())
+    typed = typed_deliveries(landed).where(F.col("received_at").isNotNull())
     lines = detect_anomalies(typed, model).select(
-        "unit_id", "line",
+        "unit_id",
+        F.xxhash64(*LINE_KEY).alias("line"),
         micros_between(epoch, "received_at").alias("received"),
         F.coalesce(micros_between(epoch, "ts"), F.lit(0)).alias("ts"),
         F.coalesce(micros_between("ts", "received_at") <= limit, F.lit(False)).alias("counted"),

@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlens.functions.parsing import landed_timestamp
 from sensorlens.functions.timing import micros_between
-from sensorlens.operators.cleaning import READING_INPUTS, add_calendar, sensor_values
+from sensorlens.operators.cleaning import add_calendar, delivery_columns, typed_deliveries
 from sensorlens.operators.detector import detect_anomalies
-from sensorlens.schema import CLEAN_COLUMNS, LINE_KEY
+from sensorlens.schema import LINE_KEY
 from sensorlens.sources.model_store import DetectorModel
 from sensorlens.streaming.batch_log import COMPACT_EVERY, BatchLog
-from sensorlens.streaming.scoring import landed_stream
+from sensorlens.streaming.scoring import landed_stream, require_features
 
 COUNT_LOG_SCHEMA = T.StructType(
     [
@@ -42,19 +41,16 @@ COUNT_LOG_SCHEMA = T.StructType(
 
 def first_deliveries(batch: DataFrame) -> DataFrame:
     """Earliest delivery of every line in `batch`, with the cells needed to score it."""
-    carried = [c for c in (*READING_INPUTS, "received_at") if c not in LINE_KEY]
+    carried = delivery_columns(batch)
     first = batch.groupBy(*LINE_KEY).agg(F.min_by(F.struct(*carried), "received_at").alias("_r"))
     return first.select(*LINE_KEY, *[F.col(f"_r.{c}").alias(c) for c in carried])
 
 
 def count_rows(lines: DataFrame, model: DetectorModel, lateness: dt.timedelta) -> DataFrame:
     """Log rows of first deliveries: validity, lateness and the anomaly flag."""
-    typed = lines.select(
-        *LINE_KEY, "station_id", "unit_id", "received_at",
-        landed_timestamp("date_text", "time_text").alias("ts"), *sensor_values(),
-    )
+    typed = typed_deliveries(lines)
     valid = add_calendar(typed.where(F.col("ts").isNotNull()))
-    scored = detect_anomalies(valid.select(*CLEAN_COLUMNS, "received_at"), model)
+    scored = detect_anomalies(valid, model)
     limit_us = int(lateness.total_seconds() * 1_000_000)
     counted = scored.select(
         *LINE_KEY, "received_at", "station_id", F.to_date("ts").alias("day"), F.lit(True).alias("valid"),
@@ -83,7 +79,9 @@ def start_daily_count_stream(
         if (batch_id + 1) % compact_every == 0:
             log.compact(spark, earliest_per_line)
 
-    writer = landed_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(process).option(
+    landed = landed_stream(spark, landing_dir, files_per_batch)
+    require_features(landed, model)
+    writer = landed.writeStream.foreachBatch(process).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

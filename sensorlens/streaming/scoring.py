@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sensorlens.functions.parsing import landed_timestamp
-from sensorlens.operators.cleaning import READING_INPUTS, add_calendar, current_lines, sensor_values
+from sensorlens.operators.cleaning import add_calendar, current_lines, delivery_columns, typed_deliveries
 from sensorlens.operators.detector import detect_anomalies
-from sensorlens.schema import CLEAN_COLUMNS, LANDED_SCHEMA, LINE_KEY, SCORED_COLUMNS
+from sensorlens.operators.features import require_columns
+from sensorlens.schema import LANDED_SCHEMA, LINE_KEY, SCORED_COLUMNS, SENSOR_CELLS
+from sensorlens.sources.folders import has_files
 from sensorlens.sources.model_store import DetectorModel
 from sensorlens.streaming.batch_log import COMPACT_EVERY, BatchLog
 
@@ -39,12 +40,9 @@ SCORED_LOG_SCHEMA = _scored_log_schema()
 
 def score_deliveries(lines: DataFrame, model: DetectorModel) -> DataFrame:
     """Scored rows of current `lines` plus deletion rows for lines without a valid timestamp."""
-    typed = lines.select(
-        *LINE_KEY, "station_id", "unit_id", "received_at",
-        landed_timestamp("date_text", "time_text").alias("ts"), *sensor_values(),
-    )
+    typed = typed_deliveries(lines)
     valid = add_calendar(typed.where(F.col("ts").isNotNull()))
-    scored = detect_anomalies(valid.select(*CLEAN_COLUMNS, "received_at"), model).withColumn("valid", F.lit(True))
+    scored = detect_anomalies(valid, model).withColumn("valid", F.lit(True))
     deleted = typed.where(F.col("ts").isNull()).select(*LINE_KEY, "received_at", F.lit(False).alias("valid"))
     return scored.unionByName(deleted, allowMissingColumns=True).select(*SCORED_LOG_SCHEMA.fieldNames())
 
@@ -62,9 +60,16 @@ def latest_valid(log_rows: DataFrame, columns=SCORED_COLUMNS) -> DataFrame:
 
 
 def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 50) -> DataFrame:
-    """Landed-line files of a folder as a stream, oldest files first, with the all-text schema."""
+    """Landed-line files of a folder as a stream, oldest files first, with the all-text schema.
+
+    Columns that the files already there lack stay absent, as in a batch read.
+    """
+    schema = LANDED_SCHEMA
+    if has_files(spark, landing_dir):
+        present = spark.read.option("recursiveFileLookup", "true").parquet(landing_dir).columns
+        schema = T.StructType([f for f in LANDED_SCHEMA if f.name in present])
     return (
-        spark.readStream.schema(LANDED_SCHEMA)
+        spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .option("recursiveFileLookup", "true")
@@ -72,6 +77,11 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     )
 
 
+def require_features(landed: DataFrame, model: DetectorModel) -> None:
+    """Fail, naming them, when landed lines lack the cells of model features."""
+    require_columns(landed.selectExpr(*[f"`{cell}` AS {name}" for name, cell in SENSOR_CELLS.items() if cell in landed.columns]), model.features)
+
+
 def start_scoring_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -91,12 +101,14 @@ def start_scoring_stream(
     log = BatchLog(f"{sink_dir}/log", SCORED_LOG_SCHEMA)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        lines = current_lines(batch.select(*LINE_KEY, *READING_INPUTS, "received_at"), columns=(*READING_INPUTS, "received_at"))
+        lines = current_lines(batch, columns=delivery_columns(batch))
         log.write(score_deliveries(lines, model), batch_id)
         if (batch_id + 1) % compact_every == 0:
             log.compact(spark, latest_per_line)
 
-    writer = landed_stream(spark, landing_dir, files_per_batch).writeStream.foreachBatch(process).option(
+    landed = landed_stream(spark, landing_dir, files_per_batch)
+    require_features(landed, model)
+    writer = landed.writeStream.foreachBatch(process).option(
         "checkpointLocation", checkpoint_dir
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -2,11 +2,19 @@
 
 import datetime as dt
 
+import pytest
+
+from sensorlens.jobs import JOBS
 from sensorlens.operators.episodes import anomaly_episodes
 from sensorlens.operators.station_models import fit_per_group, label_fitted
+from sensorlens.plans.common import stored_model
 from sensorlens.schema import LANDED_SCHEMA, SENSORS
 from sensorlens.sources.workbooks import decode_workbooks, workbook_quarantine
+from sensorlens.streaming.alerts import start_alert_stream
+from sensorlens.streaming.daily_counts import start_daily_count_stream
 from sensorlens.streaming.incremental import DailyIngest
+from sensorlens.streaming.preprocessor import PreprocessorUpdates
+from sensorlens.streaming.scoring import start_scoring_stream
 
 
 def landed_line(number, hour):
@@ -49,3 +57,35 @@ def test_every_reading_gets_a_station_score(spark):
     scores = label_fitted(fit_per_group(data, "station_id", keys, SENSORS, n_estimators=5), "station_id", keys).collect()
     assert len(scores) == 26 and all(r.raw_score is not None for r in scores)
     assert [r.raw_score for r in scores if r.station_id == 3] == [0.5]
+
+
+def test_lines_received_later_in_a_finished_month(spark, scratch):
+    lines = [landed_line(i, i) for i in (8, 9, 20)]
+    june = list(landed_line(5, 7))
+    june[LANDED_SCHEMA.fieldNames().index("received_at")] = dt.datetime(2004, 6, 2)
+    first = spark.createDataFrame([lines[0], tuple(june)], LANDED_SCHEMA)
+    job = PreprocessorUpdates(spark, str(scratch))
+    job.update(first)
+    job.update(first.union(spark.createDataFrame(lines[1:], LANDED_SCHEMA)))
+    counts = job.values().where("feature = 'co'").select("as_of_month", "n_rows").collect()
+    assert {r.as_of_month.month: r.n_rows for r in counts} == {5: 3, 6: 4}
+
+
+def test_jobs_without_a_sensor_column(spark, scratch, data_root):
+    folder = data_root / "sf0.001"
+    raw = spark.read.parquet(f"{folder}/raw_readings.parquet").drop("co_gt")
+    raw.write.parquet(f"{scratch}/data/raw_readings.parquet")
+    for name in ("model_features", "model_nodes", "model_params"):
+        spark.read.parquet(f"{folder}/{name}.parquet").write.parquet(f"{scratch}/data/{name}.parquet")
+    n_clean = JOBS["clean_readings"](spark, f"{scratch}/data").count()
+    assert JOBS["incremental_ingest_restart"](spark, f"{scratch}/data").count() == n_clean
+    assert JOBS["quarantine_bad_lines"](spark, f"{scratch}/data").count() == JOBS["quarantine_bad_lines"](spark, str(folder)).count()
+    profile = JOBS["missing_value_profile"](spark, f"{scratch}/data").where("variable = 'co'").collect()
+    assert profile and all(r.n_missing == r.n_rows for r in profile)
+
+    model = stored_model(spark, f"{scratch}/data")
+    starts = [start_scoring_stream, start_daily_count_stream, start_alert_stream]
+    calls = [lambda s=s: s(spark, f"{scratch}/data/raw_readings.parquet", model, f"{scratch}/sink", f"{scratch}/ckpt") for s in starts]
+    for call in [*calls, lambda: JOBS["upsert_scored_readings"](spark, f"{scratch}/data")]:
+        with pytest.raises(ValueError, match="absent from the readings: co$"):
+            call()
