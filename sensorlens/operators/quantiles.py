@@ -2,21 +2,21 @@
 
 Spark's exact `percentile` keeps every distinct value of a group in one
 aggregation buffer, which breaks on continuous values such as anomaly scores
-over a large table.  `exact_quantiles` instead finds the values at the wanted
-ranks by narrowing a bracket around each rank:
+over a large table.  `exact_quantiles` reads the values twice instead:
 
-1. one aggregate gives count, min and max per group;
-2. a pass counts the values of every bracket in equal-width buckets and keeps the
-   buckets that hold a wanted rank (their exact min and max become the new brackets);
-3. the values inside the last brackets are collapsed to counts and ranked with a
-   running sum in a window partitioned by bracket.
+1. a sketch per group gives count, min, max and a narrow bracket around each
+   wanted quantile;
+2. the values below a bracket are counted and those inside it collapsed to counts,
+   which a running sum in a window partitioned by bracket ranks.
 
-Brackets are small tables in the work folder, so their number may grow with the
-number of groups, and Spark sees their size when it plans the next join.
+Brackets that would still be large are cut into buckets first, as often as it takes.
+A sketch is right with high probability only, so a rank that its bracket misses is
+looked for again in a wider one.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 from sensorlens.session import new_run_dir
 
+#: Parts that a large bracket is cut into.
+BUCKETS = 65_536
+
 
 def _position(p: float, method: str) -> Column:
     """0-based position, possibly between two ranks, of quantile p among `_n` values."""
@@ -34,30 +37,58 @@ def _position(p: float, method: str) -> Column:
     raise ValueError(f"unknown quantile method {method!r}")
 
 
-def _written(df: DataFrame) -> DataFrame:
-    path = new_run_dir(df.sparkSession, "quantiles")
+def _worked_out(df: DataFrame, few: bool) -> DataFrame:
+    """`df` as a table that is not worked out again: `few` rows pass the driver, others the work folder."""
+    spark = df.sparkSession
+    if few:
+        return spark.createDataFrame(df.collect(), df.schema)
+    path = new_run_dir(spark, "quantiles")
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _first_brackets(values: DataFrame, keys: Sequence[str], positions: Sequence[Column], probs: Sequence[float], size: int) -> DataFrame:
+    """A bracket around each wanted quantile of each group, from one sketch; all values if a group is small."""
+    margin = min(12.0 / size, 1.0)  # over four times the sketch's usual error
+    stats = values.groupBy(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)]).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_min"), F.max("_v").alias("_max"),
+        F.kll_sketch_agg_double("_v", max(size, 8)).alias("_sketch"),
+    )
+    ends = [[min(max(p + m, 0.0), 1.0) for p in probs] for m in (-margin, margin)]
+    near = [F.kll_sketch_get_quantile_double("_sketch", F.array(*map(F.lit, end))) for end in ends]
+    brackets = []
+    for i, (x, p) in enumerate(zip(positions, probs)):
+        low, high = (F.when((F.col("_n") > size) & (0 < p + m < 1), q[i]) for m, q in zip((-margin, margin), near))
+        ranks = F.array_distinct(F.array(*[r(x).cast("bigint") for r in (F.floor, F.ceil)]))
+        fields = {"_q": F.lit(i), "_lo": F.coalesce(low, "_min"), "_hi": F.coalesce(high, "_max"), "_ranks": ranks}
+        brackets.append(F.struct(*[value.alias(name) for name, value in fields.items()]))
+    group = [f"_k{i}" for i in range(len(keys))]
+    first = stats.where(F.col("_n") > 0).select(*group, "_n", F.inline(F.array(*brackets)))
+    inside = F.when(F.col("_n") > size, F.col("_n") * min(2 * margin, 1.0)).otherwise(F.col("_n"))
+    return first.select("*", F.lit(None).cast("bigint").alias("_below"), inside.cast("bigint").alias("_size"))
 
 
 def _split_brackets(values: DataFrame, brackets: DataFrame, keys: Sequence[str], part: Column) -> DataFrame:
-    """Cut each bracket into parts and keep the parts that hold a wanted rank, as new brackets."""
-    inside = (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))
+    """Cut each bracket into parts and keep the parts that hold a wanted rank, as new brackets.
+
+    Where it is not known yet how many values lie below a bracket, they are counted as one more part.
+    """
+    inside = (F.col("_v") <= F.col("_hi")) & (F.col("_below").isNull() | (F.col("_v") >= F.col("_lo")))
     for i, c in enumerate(keys):
         inside = inside & F.col(c).eqNullSafe(F.col(f"_k{i}"))
     # Without groups there are at most two brackets for each wanted quantile.
     joined = values.join(brackets if keys else F.broadcast(brackets), inside)
-    group = [f"_k{i}" for i in range(len(keys))]
-    parts = joined.groupBy(*group, "_lo", part.alias("_part")).agg(
+    bracket = [*[f"_k{i}" for i in range(len(keys))], "_q", "_lo"]
+    parts = joined.groupBy(*bracket, F.when(F.col("_v") >= F.col("_lo"), part).alias("_part")).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_from"), F.max("_v").alias("_to"),
         *[F.first(c).alias(c) for c in ("_n", "_below", "_ranks")],
     )
-    running = Window.partitionBy(*group, "_lo").orderBy("_part").rowsBetween(Window.unboundedPreceding, 0)
-    upto = parts.withColumn("_upto", F.col("_below") + F.sum("_c").over(running))
+    running = Window.partitionBy(*bracket).orderBy(F.asc_nulls_first("_part")).rowsBetween(Window.unboundedPreceding, 0)
+    upto = parts.withColumn("_upto", F.coalesce("_below", F.lit(0)) + F.sum("_c").over(running)).where("_part IS NOT NULL")
     held = F.filter("_ranks", lambda r: (r >= F.col("_upto") - F.col("_c")) & (r < F.col("_upto")))
     return upto.select(
-        *group, "_n", F.col("_from").alias("_lo"), F.col("_to").alias("_hi"),
-        (F.col("_upto") - F.col("_c")).alias("_below"), held.alias("_ranks"),
+        *bracket[:-1], "_n", F.col("_from").alias("_lo"), F.col("_to").alias("_hi"), held.alias("_ranks"),
+        (F.col("_upto") - F.col("_c")).alias("_below"), F.col("_c").alias("_size"),
     ).where(F.size("_ranks") > 0)
 
 
@@ -68,48 +99,54 @@ def exact_quantiles(
     by: Sequence[str] = (),
     method: str = "linear",
     names: Sequence[str] | None = None,
-    buckets: int = 65_536,
-    passes: int = 1,
+    sketch_size: int = 4096,
+    ranked_at_once: int = 1 << 22,
 ) -> DataFrame:
     """Exact quantiles of `value` per group, skipping nulls and NaN.
 
     `method` is "linear" (0-based position p (n - 1), as SQL `percentile`) or
     "hazen" (1-based position n p + 0.5 clamped to [1, n], as box plots use).
     Returns the group columns, `n` and one column per probability; groups with
-    no values are absent.  Each of the `passes` over the values narrows the
-    brackets by up to the number of `buckets`; the result does not depend on either.
+    no values are absent.  Brackets with more than `ranked_at_once` values are cut
+    before they are ranked; the result does not depend on that or on `sketch_size`.
     """
     by = list(by)
     names = list(names or [f"q{i}" for i in range(len(probs))])
     v = F.col(value).cast("double")
     values = df.where(v.isNotNull() & ~F.isnan(v)).select(*by, v.alias("_v"))
     group = [f"_k{i}" for i in range(len(by))]
-
     positions = [_position(p, method) for p in probs]
-    ranks = F.array_distinct(F.array(*[r(x).cast("bigint") for x in positions for r in (F.floor, F.ceil)]))
-    stats = values.groupBy(*[F.col(c).alias(k) for c, k in zip(by, group)]).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_v").alias("_lo"), F.max("_v").alias("_hi")
-    )
-    brackets = _written(stats.where(F.col("_n") > 0).select("*", F.lit(0).cast("bigint").alias("_below"), ranks.alias("_ranks")))
+
+    brackets = _worked_out(_first_brackets(values, by, positions, probs, sketch_size), few=not by)
+    n_groups = brackets.where("_q = 0").count()
     share = (F.col("_v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))
-    bucket = F.when(F.col("_hi") > F.col("_lo"), F.least(F.floor(share * buckets), F.lit(buckets - 1))).otherwise(F.lit(0))
-    for _ in range(passes):
-        brackets = _written(_split_brackets(values, brackets, by, bucket))
+    bucket = F.when(F.col("_hi") > F.col("_lo"), F.least(F.floor(share * BUCKETS), F.lit(BUCKETS - 1))).otherwise(F.lit(0))
+    largest = math.inf
+    while (size := brackets.agg(F.max(F.when(F.col("_hi") > F.col("_lo"), F.col("_size")))).first()[0] or 0) > ranked_at_once:
+        if size == largest:  # infinite values cannot be cut
+            break
+        largest = size
+        brackets = _worked_out(_split_brackets(values, brackets, by, bucket), few=not by)
     # Parts of a single value each: the value at every wanted rank.
     found = _split_brackets(values, brackets, by, F.col("_v"))
-    at = F.map_from_entries(F.flatten(F.collect_list(F.transform("_ranks", lambda r: F.struct(r, F.col("_lo"))))))
+    entries = F.transform("_ranks", lambda r: F.struct(F.struct(F.col("_q"), r), F.col("_lo")))
+    at = F.map_from_entries(F.flatten(F.collect_list(entries)))
     per_group = found.groupBy(*group).agg(F.first("_n").alias("_n"), at.alias("_at")).where(F.col("_n").isNotNull())
 
-    def quantile(x: Column) -> Column:
-        low, high = (F.col("_at")[r(x).cast("bigint")] for r in (F.floor, F.ceil))
+    def quantile(i: int, x: Column) -> Column:
+        low, high = (F.col("_at")[F.struct(F.lit(i), r(x).cast("bigint"))] for r in (F.floor, F.ceil))
         return F.when(x > F.floor(x), low + (x - F.floor(x)) * (high - low)).otherwise(low)
 
-    return _written(
+    out = _worked_out(
         per_group.select(
             *[F.col(k).alias(c) for c, k in zip(by, group)], F.col("_n").alias("n"),
-            *[quantile(x).alias(name) for x, name in zip(positions, names)],
-        )
+            *[quantile(i, x).alias(name) for i, (x, name) in enumerate(zip(positions, names))],
+        ),
+        few=not by,
     )
+    if out.dropna(subset=names).count() < n_groups:
+        return exact_quantiles(df, value, probs, by, method, names, sketch_size // 8, ranked_at_once)
+    return out
 
 
 def approx_quantiles(

@@ -2,7 +2,9 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from sensorlens.operators import quantiles
 from sensorlens.operators.quantiles import approx_quantiles, exact_quantiles
 
 
@@ -23,26 +25,48 @@ def test_hand_cases(spark):
     assert hz[1] == (1.5, 6.5) and hz[2] == (2.5, 6.5)
 
 
-@pytest.mark.parametrize("buckets,passes", [(65_536, 1), (8, 2), (2, 3), (4, 0)])
-def test_matches_numpy_when_narrowing(spark, buckets, passes):
+# sketches too small to be right, and brackets that are cut many times, into few parts
+@pytest.mark.parametrize("sketch_size,ranked_at_once,parts", [(4096, 1 << 22, 65_536), (64, 1 << 22, 8), (300, 5, 4), (8, 1, 2)])
+def test_matches_numpy_when_narrowing(spark, monkeypatch, sketch_size, ranked_at_once, parts):
+    monkeypatch.setattr(quantiles, "BUCKETS", parts)
+    settings = {"sketch_size": sketch_size, "ranked_at_once": ranked_at_once}
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.normal(size=700), rng.integers(0, 5, size=300).astype(float), [1e9, -1e9]])
     groups = rng.integers(0, 3, size=len(values))
     rows = [(int(g), float(v)) for g, v in zip(groups, values)] + [(9, None), (9, 4.0)]
     df = spark.createDataFrame(rows, "g int, v double").repartition(5)
     probs = [0.0, 0.03, 0.25, 0.5, 0.97, 1.0]
-    got = exact_quantiles(df, "v", probs, by=["g"], buckets=buckets, passes=passes).collect()
+    got = exact_quantiles(df, "v", probs, by=["g"], **settings).collect()
     for r in got:
         vals = [v for g, v in rows if g == r["g"] and v is not None]
         assert r["n"] == len(vals)
         for i, p in enumerate(probs):
             assert r[f"q{i}"] == pytest.approx(np.quantile(vals, p), rel=1e-12, abs=1e-12)
-    hz = exact_quantiles(df, "v", [0.25, 0.75], by=["g"], method="hazen", buckets=buckets, passes=passes).collect()
+    hz = exact_quantiles(df, "v", [0.25, 0.75], by=["g"], method="hazen", **settings).collect()
     for r in hz:
         vals = [v for g, v in rows if g == r["g"] and v is not None]
         assert r["q0"] == pytest.approx(hazen(vals, 0.25)) and r["q1"] == pytest.approx(hazen(vals, 0.75))
 
 
+def test_ranks_missed_by_a_bracket_are_looked_for_again(spark, monkeypatch):
+    first = quantiles._first_brackets
+
+    def misleading(values, keys, positions, probs, size):
+        found = first(values, keys, positions, probs, size)
+        return found.withColumn("_hi", F.col("_lo")) if size > 500 else found
+
+    monkeypatch.setattr(quantiles, "_first_brackets", misleading)
+    df = spark.range(20_001).selectExpr("CAST(id AS DOUBLE) AS v", "id % 2 AS g")
+    assert exact_quantiles(df, "v", [0.25, 0.5]).collect()[0][:] == (20_001, 5000.0, 10_000.0)
+    assert {r.g: r.q0 for r in exact_quantiles(df, "v", [0.5], by=["g"]).collect()} == {0: 10_000.0, 1: 10_000.0}
+
+
+def test_infinite_values(spark):
+    df = spark.createDataFrame([(float(v),) for v in ("-inf", 1, 2, 3, "inf")], "v double")
+    row = exact_quantiles(df, "v", [0.25, 0.5, 1.0], ranked_at_once=1).collect()[0]
+    assert tuple(row)[1:] == (1.0, 2.0, float("inf"))
+
+
 def test_empty_and_all_null_groups(spark):
     df = spark.createDataFrame([(1, None), (2, 3.0)], "g int, v double")
     got = exact_quantiles(df, "v", [0.5], by=["g"]).collect()
