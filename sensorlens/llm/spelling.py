@@ -160,7 +160,10 @@ def group_variants(
     entries = counts.select("n", F.inline(F.array(*lists))).where(F.col("size") >= min_chars)
     part = F.pmod(F.xxhash64("backward", "size", "half"), F.lit(n_parts))
     scanned = (
-        entries.groupBy(part.alias("part"))
+        # dealt out by number, as the lists are small but take long to scan
+        entries.withColumn("part", part)
+        .repartition(n_parts, "part")
+        .groupBy("part")
         .applyInArrow(_near_words, "word string, n_near long, form_n long, form string")
         .groupBy("word")
         .agg(F.sum("n_near").alias("n_near"), F.min(F.struct((-F.col("form_n")).alias("rank"), "form")).alias("best"))
