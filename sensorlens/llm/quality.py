@@ -7,9 +7,10 @@ more than `max_documents` of them, hold it. The share gives a page the same verd
 on hosts of any size; the number keeps small hosts from being judged by a few
 documents, and decides below `max_documents / max_share` of them. A frequent line is
 boilerplate if most of its documents also differ in what they hold besides frequent
-lines. The second condition spares the lines of a page that was merely copied many
+lines, or in all of their lines where they hold nothing else. The second condition spares the lines of a page that was merely copied many
 times: its copies are left to deduplication, which keeps one of them. Documents that
-lose more than `max_removed` of their words with boilerplate are rejected.
+lose more than `max_removed` of their words with boilerplate are rejected; the others lose
+these lines.
 
 Null texts count as empty, null hosts as one host. Repeated rows and repeated
 ids are judged row by row. An empty table gives an empty result.
@@ -20,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,7 +114,9 @@ def judge_documents(
     max_share: float = MAX_SHARE,
     max_removed: float = MAX_REMOVED,
 ) -> DataFrame:
-    """One row per document: id, text_hash, its measures, removed_words, base_failed and kept.
+    """One row per document: id, text_hash, its measures, removed_words and removed_lines, base_failed and kept.
+
+    removed_lines holds the hashes of the boilerplate lines that `without_lines` takes out.
 
     The measures and the frequent lines are written once to the session's work folder, without the texts.
     """
@@ -136,17 +140,21 @@ def judge_documents(
         F.explode(F.arrays_zip("lines", "line_words")).alias("line"),
     ).select("row", "host", "all_lines", F.col("line.lines").alias("line"), F.col("line.line_words").alias("words"))
     hosts = measured.groupBy(F.coalesce("host", F.lit("")).alias("host")).agg(F.count("*").alias("host_documents"))
-    frequent = (
+    # Written, so that Spark sees its size: a line that most documents hold is then joined where they are.
+    path = new_run_dir(spark, "frequent_lines")
+    (
         lines.groupBy("host", "line")
         .agg(F.count("*").alias("documents"))
         .where(F.col("documents") > max_documents)
         .join(hosts, "host")
         .where(F.col("documents") > max_share * F.col("host_documents"))
         .select("host", "line")
+        .write.parquet(path)
     )
+    frequent = spark.read.parquet(path)
     # a document's lines are distinct, so this leaves the combined hash of those that are not frequent
-    own_lines = F.col("all_lines").bitwiseXOR(F.bit_xor("line"))
-    path = new_run_dir(spark, "frequent_lines")
+    own_lines = F.coalesce(F.nullif(F.col("all_lines").bitwiseXOR(F.bit_xor("line")), F.lit(0)), "all_lines")
+    path = new_run_dir(spark, "documents_with_frequent_lines")
     lines.join(frequent, ["host", "line"]).groupBy("row", "host", "all_lines").agg(
         own_lines.alias("own_lines"), F.collect_list(F.struct("line", "words")).alias("frequent")
     ).drop("all_lines").write.parquet(path)
@@ -159,7 +167,11 @@ def judge_documents(
         .where(2 * F.col("unlike") > F.col("documents"))
         .select("host", "line")
     )
-    removed = held.join(boilerplate, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("removed_words"))
+    removed = (
+        held.join(boilerplate, ["host", "line"])
+        .groupBy("row")
+        .agg(F.sum("words").alias("removed_words"), F.collect_list("line").alias("removed_lines"))
+    )
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words")
     )
@@ -174,12 +186,37 @@ def judge_documents(
     )
 
 
+def without_lines(text: str, lines: set[int]) -> str:
+    """The text without the lines of these hashes, which are those of `measure_texts`."""
+    words = split_words(pa.array([text], pa.string()), LOWER)
+    ends = np.flatnonzero(words.data == 0x0A)
+    bounds = np.append(0, np.searchsorted(words.starts, ends))
+    hashes = ordered_hashes(words.hashes(), bounds).view(np.int64).tolist()
+    return "\n".join([line for line, code in zip(text.split("\n"), hashes, strict=True) if code not in lines])
+
+
 def keep_good_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", **rules) -> DataFrame:
-    """The documents that pass `judge_documents`, with all their columns."""
-    verdict = judge_documents(documents, id_column, text_column, **rules).where(~F.col("kept"))
-    rejected = verdict.select(F.col("id").alias("_dropped_id"), F.col("text_hash").alias("_dropped_hash")).distinct()
-    same = documents[id_column].eqNullSafe(rejected["_dropped_id"]) & (F.xxhash64(documents[text_column]) == rejected["_dropped_hash"])
-    return documents.join(rejected, same, "left_anti")
+    """The documents that pass `judge_documents`, with all their columns and without their boilerplate lines.
+
+    Rows with equal ids and texts pass or fail together. Null texts fail, as they have no words.
+    """
+    verdict = judge_documents(documents, id_column, text_column, **rules).where(~F.col("kept") | (F.col("removed_words") > 0))
+    path = new_run_dir(documents.sparkSession, "documents_to_change")  # written, so that Spark sees its size
+    verdict.groupBy("id", "text_hash").agg(
+        F.bool_and("kept").alias("kept"), F.array_distinct(F.flatten(F.collect_list("removed_lines"))).alias("lines")
+    ).write.parquet(path)
+    changed = documents.sparkSession.read.parquet(path)
+
+    @F.pandas_udf("string")
+    def shorten(texts: pd.Series, lines: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else without_lines(t, set(x)) for t, x in zip(texts, lines, strict=True)], dtype=object)
+
+    text = F.col("row")[text_column]
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_column).alias("own_id"), F.xxhash64(text_column).alias("own_hash"))
+    same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash"))
+    left = rows.join(changed, same, "left").where(F.coalesce("kept", F.lit(True)))
+    shortened = shorten(F.when(F.col("kept"), text), "lines")  # texts that stay whole do not pass through Python
+    return left.select(F.col("row").withField(f"`{text_column}`", F.coalesce(shortened, text)).alias("row")).select("row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     total = np.zeros(len(hashes), np.uint64)
     for k in range(size):
         total *= WORD_BASE
-        total[: len(hashes) - k] += hashes[k:]
+        total[: max(len(hashes) - k, 0)] += hashes[k:]
     return mix(total)
 
 

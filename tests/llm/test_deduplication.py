@@ -1,5 +1,6 @@
 """Near-duplicates, repeated passages, benchmark leaks and quality rules against brute force."""
 
+import random
 from collections import Counter
 
 import numpy as np
@@ -138,6 +139,47 @@ def test_boilerplate_limit_follows_the_size_of_a_host(spark):
         assert verdicts.where("not kept").count() == rejected
 
 
+def test_pages_made_only_of_shared_lines(spark):
+    rng = random.Random(4)
+    menu = [" ".join(f"menu{j}x{k}" for k in range(10)) for j in range(40)]
+    rows = [(i, "\n".join(rng.sample(menu, 8)), "a") for i in range(400)]
+    rows += [(1000 + i, "\n".join(menu[:8]), "b") for i in range(400)]  # copies of one page
+    verdicts = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.id < 1000, r.removed_words, r.kept) for r in verdicts} == {(True, 80, False), (False, 0, True)}
+
+
+def test_kept_documents_lose_their_boilerplate_lines(spark):
+    banner = "Subscribe  to our\tnewsletter"
+    own = [f"{' '.join(f'w{i}x{k}' for k in range(30))}\n\n" for i in range(60)]
+    rows = [(i, f"{banner if i % 2 else banner.lower()}\n{text}{banner}\nend{i}", "a", "b") for i, text in enumerate(own)]
+    rows += [(100, own[0] + "no banner", "a", "b"), (101, "short", "a", "b")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, id string")
+    kept = quality.keep_good_documents(documents)
+    assert kept.columns == documents.columns
+    expected = {i: f"{text}end{i}" for i, text in enumerate(own)} | {100: own[0] + "no banner"}
+    assert {r.doc_id: r.text for r in kept.collect()} == expected
+
+
+def plain_measures(text):
+    text = text or ""
+    found = words(text)
+    lines = [line for line in text.split("\n") if words(line)]
+    windows = [tuple(found[i : i + 8]) for i in range(len(found) - 7)]
+    seen = Counter(windows)
+    inside = {i + k for i, w in enumerate(windows) if seen[w] > 1 for k in range(8)}
+    symbols = sum(text.count(c) for c in "#*$%&|<>")
+    return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(inside)
+
+
+def test_measures_equal_plain_ones():
+    rng = random.Random(6)
+    texts = [r[1] for r in made_up_rows()]
+    texts += ["".join(rng.choices("ab#*<é🙂 \n\t\r", k=rng.randint(0, 400))) for _ in range(300)]
+    found = quality.measure_texts(pa.array(texts, pa.string()))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    assert list(zip(*(found[n].to_pylist() for n in names))) == [plain_measures(t) for t in texts]
+
+
 def test_empty_tables(spark):
     empty = no_documents(spark)
     benchmark = spark.createDataFrame([], "item_id long, text string")
