@@ -19,30 +19,37 @@ from sensorlens.session import new_run_dir
 from sensorlens.sources.tables import read_table
 
 
+def with_lengths(docs: DataFrame) -> DataFrame:
+    """n_chars brought up to date with the texts."""
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and boilerplate documents."""
-    return keep_good_documents(docs)
+    """Drop short, repetitive and boilerplate documents, null and empty texts included, and boilerplate lines."""
+    return with_lengths(keep_good_documents(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component."""
+    """Keep one document of each near-duplicate component, the one with the smallest id; repeated rows are duplicates."""
     return keep_one_of_each(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that a document with a smaller id holds; n_chars follows the text."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(
-        docs.columns
-    )
+    """Cut passages that a document with a smaller id holds, and drop documents of which nothing is left."""
+    names = [f"column{i}" for i in range(len(docs.columns))]  # so that the counts replace no column of the documents
+    doc_id, text = (names[docs.columns.index(c)] for c in ("doc_id", "text"))
+    shortened = remove_repeats(docs.toDF(*names), doc_id, text)
+    left = shortened.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words")))
+    return with_lengths(left.select(*names).toDF(*docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold items of the benchmark."""
+    """Drop documents that hold items of the benchmark; null texts hold none."""
     return drop_leaked_documents(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of each document and the text decoded from them."""
+    """Token ids of each document and the text decoded from them; null texts have no tokens."""
     return encode_documents(docs, read_definition("word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
 
 
