@@ -114,6 +114,7 @@ JOBS: dict[str, Job] = {
     "calibrate_metal_oxide": monitoring.calibrate_metal_oxide,
     "fill_sensor_gaps": monitoring.fill_sensor_gaps,
     "unit_normal_ranges": monitoring.unit_normal_ranges,
+    "detect_with_hydrocarbons": monitoring.detect_with_hydrocarbons,
     # Uploaded workbooks.
     "ingest_workbooks": workbooks.ingest_workbooks,
     "score_workbook_readings": workbooks.score_workbook_readings,

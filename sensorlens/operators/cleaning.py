@@ -37,7 +37,8 @@ def current_lines(
         carried.append("received_at")
     aggs = [F.max_by(F.struct(*carried), "received_at").alias("_latest")]
     if with_history:
-        aggs.append(F.count_distinct("received_at").cast("int").alias("n_deliveries"))
+        # a set of few times per line, as counting distinct values would take a second shuffle
+        aggs.append(F.size(F.collect_set("received_at")).alias("n_deliveries"))
         aggs.append(F.min("received_at").alias("first_received_at"))
     grouped = landed.groupBy(*LINE_KEY).agg(*aggs)
     out = [F.col(k) for k in LINE_KEY] + [F.col(f"_latest.{c}").alias(c) for c in carried]

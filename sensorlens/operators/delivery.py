@@ -13,21 +13,23 @@ from sensorlens.schema import LINE_KEY
 def delivery_quality(landed: DataFrame) -> DataFrame:
     """Per landed file: rows, lines, exact copies, re-delivered lines and corrected lines.
 
-    Three aggregation levels (distinct rows, lines, files), each with a partial
-    aggregate before its shuffle, so a line delivered many times or a file
-    holding a large share of rows is collapsed map-side instead of landing
-    whole in one task.
+    Two aggregation levels (lines, files), each with a partial aggregate before its
+    shuffle. A line keeps the set of its different deliveries, so exact copies collapse
+    map-side, and a file holding a large share of rows never lands whole in one task.
     """
-    cols = landed.columns
-    content = [c for c in cols if c != "received_at"]
-    distinct_rows = landed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_line = distinct_rows.groupBy(*LINE_KEY).agg(
-        F.sum("_copies").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct"),
-        F.count_distinct("received_at").alias("n_received"),
-        F.count_distinct(F.struct(*content)).alias("n_content"),
+    delivery = [c for c in landed.columns if c not in LINE_KEY]
+    content = [c for c in delivery if c != "received_at"]
+    lines = landed.groupBy(*LINE_KEY).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.collect_set(F.struct(*delivery)).alias("deliveries"),
         F.min("station_id").alias("station_id"),
     )
+    received = F.array_compact(F.array_distinct(F.col("deliveries.received_at")))
+    contents = F.array_distinct(F.transform("deliveries", lambda d: F.struct(*[d[c] for c in content])))
+    per_line = lines.select(
+        "source_file", "n_rows", "station_id",
+        F.size("deliveries").alias("n_distinct"), F.size(received).alias("n_received"), F.size(contents).alias("n_content"),
+    )
     return per_line.groupBy("source_file").agg(
         F.min("station_id").alias("station_id"),
         F.sum("n_rows").cast("long").alias("n_rows"),

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from sensorlens.operators import calibration, causes, drift, gaps, ranges, thresholds
+from sensorlens.operators import calibration, causes, detector, drift, estimation, gaps, ranges, thresholds
 from sensorlens.operators.cleaning import clean_readings
 from sensorlens.plans.common import MODEL_TABLES, clean, landed, materialized, scored, scored_table, stored_model
+from sensorlens.schema import LINE_KEY, SENSORS
+from sensorlens.session import new_run_dir
 from sensorlens.sources.tables import table_path
 
 REVIEW_PERIODS = (7, 30, 90)
+# Metal-oxide responses, which are evidence for the hydrocarbon analyser beside the seven sensors.
+METAL_OXIDE = ("pt08_s1_co", "pt08_s2_nmhc", "pt08_s3_nox", "pt08_s4_no2", "pt08_s5_o3")
 
 
 def anomaly_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,3 +48,15 @@ def fill_sensor_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_normal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal range of each unit's sensors by month of year and hour, and the readings outside it."""
     return ranges.unit_normal_ranges(clean(spark, data_dir))
+
+
+def detect_with_hydrocarbons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detector with the hydrocarbon analyser as an eighth sensor, its missing values estimated from the others."""
+    extra = {"nmhc": "nmhc_gt"} | {cell: cell for cell in METAL_OXIDE}
+    readings = clean_readings(landed(spark, data_dir), extra)
+    path = new_run_dir(spark, "estimated_hydrocarbons")
+    estimated = estimation.estimate_sensor(readings, "nmhc", (*SENSORS, *METAL_OXIDE))
+    estimated.withColumn("nmhc_filled", F.coalesce("nmhc", "nmhc_estimate")).write.parquet(path)
+    filled = spark.read.parquet(path)
+    model = detector.fit_detector(filled, LINE_KEY, (*SENSORS, "nmhc_filled"))
+    return detector.detect_anomalies(filled, model).select(*LINE_KEY, "nmhc", "nmhc_estimate", "anomaly_score", "is_anomaly")

@@ -35,6 +35,12 @@ def test_cleaning_has_one_shuffle_and_reads_only_needed_columns(spark, small):
     assert "pt08_s1_co" not in p.split("ReadSchema:")[1].splitlines()[0]
 
 
+def test_delivery_jobs_shuffle_once_per_level(spark, small):
+    for job, shuffles in (("dedupe_deliveries", 1), ("late_arrival_report", 2), ("delivery_quality_report", 2)):
+        p = plan(JOBS[job](spark, small))
+        assert (nodes(p, "Exchange"), nodes(p, "Expand")) == (shuffles, 0)
+
+
 def test_scoring_adds_no_shuffle_and_one_python_evaluation(spark, small):
     clean = JOBS["clean_readings"](spark, small)
     p = plan(detector.detect_anomalies(clean, stored_model(spark, small)))
