@@ -21,13 +21,16 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for tables and checkpoints written by jobs of this session."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        chosen = spark.sparkContext.getCheckpointDir()
+        if chosen:  # by an earlier call, or by the user
+            return chosen.rstrip("/")
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; jobs need a shared folder for their tables and checkpoints"
             )
-        root = tempfile.mkdtemp(prefix="sensorlens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="sensorlens-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
