@@ -7,24 +7,25 @@ those of the next shorter context. A state's distribution is smoothed with that
 of its longest shorter state (Witten-Bell), down to the root, which holds the
 word frequencies. A text is scored with the longest state at each word.
 
-The symbols of the tree are the SYMBOLS most frequent words, an end mark and one
-symbol for all other words, within which the word frequencies decide. So
-
-    log P(word | state) = log P(word) + log P(symbol | state) - log P(symbol)
-
-and the score is the base score plus what the states gain. Contexts that end in
-one of the COMMON most frequent words, an end or an infrequent word have two words at
-least.
-
-The work is spread by context. Texts are dealt out in packs. A pack enters each
-word run of four symbols once, with its count in the training texts; the part of
-the tree that holds the run's contexts grows from the runs of all packs and
-answers with the gain of each run. No part of the tree is ever in one place.
+Every word can be a context and a next word. The most frequent words have numbers
+by rank, all others 31 bits of their hash, so two rare words may share a number once
+there are many millions. Rare words count one by one; only in the divergence tests
+do they share their frequency equally, and after one of the most common words alone
+they share what that word says about rare words as a whole.
+
+The work is spread by context. Texts are dealt out in packs. A pack enters each run
+of four words once, with its count in the training texts; the part of the tree that
+holds the run's contexts grows from the runs of all packs and answers with two
+numbers for each: P(word | state) = own + shared * P(word). The contexts of one
+common word would gather too much in one part. Their next words are summed up first,
+and the resulting table, whose size is fixed, goes to all parts. No other part of the
+tree is ever in one place.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -33,14 +34,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.llm.words import LOWER, mix, slices, split_words
+from sensorlens.session import new_run_dir
 from sensorlens.sources.tables import read_table
 
-SYMBOLS = (1 << 16) - 2
-END, OTHER = SYMBOLS, SYMBOLS + 1
+#: Words numbered by rank, and those of them whose one-word contexts are summed up first.
+FREQUENT = (1 << 16) - 2
 COMMON = 64
 #: Word runs in one part of the tree and distinct words counted together, about.
 PART_RUNS = 1 << 22
 FOLDS, HELD_OUT_FOLD = 5, 1
+RARE = np.uint64(1 << 31)
+LOW = np.uint64((1 << 32) - 1)
+HALF = np.uint64(32)
 
 
 def planes(values: np.ndarray) -> bytes:
@@ -59,49 +64,108 @@ def grouped_sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.n
     return distinct, np.bincount(place, weights=counts, minlength=len(distinct)), place
 
 
-def needs_two(last: np.ndarray) -> np.ndarray:
-    """Whether a context that ends in this symbol has two words at least. Symbols are numbered by frequency."""
-    return (last < COMMON) | (last >= END)
+def changes(columns: list[np.ndarray]) -> np.ndarray:
+    """Whether each row differs from the one before it; the first does."""
+    out = np.ones(len(columns[0]), bool)
+    out[1:] = np.any([c[1:] != c[:-1] for c in columns], axis=0)
+    return out
+
+
+def grouped_rows(columns: list[np.ndarray], weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """(distinct rows in ascending order, sum of weights of each, place of each entry's row)."""
+    order = np.lexsort(columns[::-1])
+    ordered = [c[order] for c in columns]
+    new = changes(ordered)
+    place = np.empty(len(order), np.int64)
+    place[order] = np.cumsum(new) - 1
+    rows = [c[new] for c in ordered]
+    return rows, np.bincount(place, weights=weights, minlength=len(rows[0])), place
+
+
+@dataclass
+class Frequencies:
+    """Word frequencies of the training texts.
+
+    codes, counts: the most frequent words; chances: probability of each of them, then of an
+    end and of all other words together; mass: what a count is divided by.
+    """
+
+    n_tokens: int
+    n_texts: int
+    codes: np.ndarray
+    chances: np.ndarray
+    n_rare: int
+    mass: float
+    common: int
+
+    @property
+    def end(self) -> int:
+        return len(self.chances) - 2
+
+    def kinds(self, words: np.ndarray) -> np.ndarray:
+        """Place in `chances` of each word number."""
+        return np.minimum(words, np.uint64(self.end + 1)).astype(np.int64)
+
+    def is_common(self, words: np.ndarray) -> np.ndarray:
+        return (words < self.common) | (words == self.end)
+
+    def equal_chances(self) -> np.ndarray:
+        """Probability of one word of each kind, if rare words share theirs equally."""
+        return np.append(self.chances[:-1], self.chances[-1] / max(self.n_rare, 1))
+
+
+def divergence(counts: np.ndarray, totals: np.ndarray, kinds: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """What each next word adds to the evidence for its context: log-likelihood gained, one occurrence left out."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        left_out = (counts - 1 + kinds * prior) / (totals - 1 + kinds)
+        return np.where(counts > 0, counts * np.log(left_out / prior), 0.0)
 
 
-def symbol_gains(runs: np.ndarray, counts: np.ndarray, root: np.ndarray) -> np.ndarray:
-    """log10 P(symbol | longest state) / P(symbol) for each distinct run.
+def state_chances(
+    near: np.ndarray, far: np.ndarray, counts: np.ndarray, words: Frequencies, after_common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """(own, shared) of each run: P(word | longest state) = own + shared * P(word). Runs are distinct and ascend.
 
-    A run holds the last word before the symbol in its highest 16 bits, then the two before
-    it, then the symbol. counts: occurrences in training texts, which may be zero. root:
-    probability of each symbol.
+    near holds the last word before the predicted one in its upper half and the one before that in
+    its lower half; far the third word and the predicted one. counts: occurrences in training texts,
+    which may be zero. after_common: P(kind | word) / P(kind) for each common word and the end.
     """
-    symbols = (runs & np.uint64(0xFFFF)).astype(np.int64)
-    before = root[symbols]
-    shared = needs_two(runs >> np.uint64(48))
-    for depth in (1, 2, 3):
-        contexts = runs >> np.uint64(64 - 16 * depth)
-        _, totals, context = grouped_sums(contexts, counts)
-        if depth == 3:
-            arc_counts, arc, first = counts, np.arange(len(runs)), np.arange(len(runs))
+    symbols, last = far & LOW, near >> HALF
+    kind = words.kinds(symbols)
+    chance = words.equal_chances()[kind]
+    common = words.is_common(last)
+    own = np.zeros(len(near))
+    shared = np.where(common, after_common[np.minimum(last, np.uint64(words.common)).astype(np.int64), kind], 1.0)
+    every = np.arange(len(near))
+    for depth, columns in enumerate(([last], [near], [near, far >> HALF])):
+        context = np.cumsum(changes(columns)) - 1
+        totals = np.bincount(context, weights=counts)
+        if depth == 2:
+            first, arc = every, every
         else:
-            arcs = (contexts << np.uint64(16)) | symbols.astype(np.uint64)
-            _, first, arc = np.unique(arcs, return_index=True, return_inverse=True)
-            arc_counts = np.bincount(arc, weights=counts)
-        owner = context[first]
-        kinds = np.bincount(owner, weights=arc_counts > 0, minlength=len(totals))
-        # shorter contexts decide `before`, so it is the same for all runs of an arc
-        prior, n, c = before[first], totals[owner], arc_counts
+            codes = mix(mix(columns[0]) + symbols)
+            order = np.argsort(codes)
+            new = changes([codes[order]])
+            first, arc = order[new], np.empty(len(order), np.int64)
+            arc[order] = np.cumsum(new) - 1
+        c, owner = np.bincount(arc, weights=counts, minlength=len(first)), context[first]
+        kinds = np.bincount(owner, weights=c > 0, minlength=len(totals))
+        # shorter contexts decide own and shared so far, so they are the same for all runs of an arc
+        prior = own[first] + shared[first] * chance[first]
+        evidence = divergence(c, totals[owner], kinds[owner], prior)
+        state = (totals > 1) & (np.bincount(owner, weights=evidence, minlength=len(totals)) > 0)
+        grown = state[context] & ~common if depth == 0 else state[context]
+        n, k = totals[context], kinds[context]
         with np.errstate(divide="ignore", invalid="ignore"):
-            left_out = (c - 1 + kinds[owner] * prior) / (n - 1 + kinds[owner])
-            better = np.where(c > 0, c * np.log(left_out / prior), 0.0)
-            own = (c + kinds[owner] * prior) / (n + kinds[owner])
-        state = (totals > 1) & (np.bincount(owner, weights=better, minlength=len(totals)) > 0)
-        if depth == 1:
-            state &= np.bincount(context, weights=shared, minlength=len(totals)) == 0
-        before = np.where(state[owner], own, prior)[arc]
-    return np.log10(before / root[symbols])
-
-
-def count_words(rows: DataFrame) -> tuple[int, int, np.ndarray, np.ndarray]:
-    """(tokens, distinct tokens, codes and counts of the most frequent words) of the training texts, ends included."""
+            own = np.where(grown, (c[arc] + k * own) / (n + k), own)
+            shared = np.where(grown, k * shared / (n + k), shared)
+    return own, shared
+
+
+def count_words(rows: DataFrame, frequent: int, common: int, part_runs: int) -> Frequencies:
+    """Word frequencies of the training texts, ends included. The driver receives the frequent words only."""
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n_parts = size // (4 * PART_RUNS) + 1
+    n_parts = size // (4 * part_runs) + 1
 
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -118,29 +182,87 @@ def count_words(rows: DataFrame) -> tuple[int, int, np.ndarray, np.ndarray]:
         codes = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in part.column("codes")])
         counts = np.concatenate([from_planes(x.as_py(), np.int64) for x in part.column("counts")])
         codes, sums, _ = grouped_sums(codes, counts)
-        top = np.argsort(-sums, kind="stable")[:SYMBOLS]
-        many = top[sums[top] * SYMBOLS * 4 >= sums.sum()]  # at most 4 * SYMBOLS words in all can be that frequent
-        kept = codes[many].view(np.int64)
+        top = np.argsort(-sums, kind="stable")[:frequent]
         total = {"code": [None], "n": [int(sums.sum())], "distinct": [len(codes)]}
         schema = pa.schema({"code": pa.int64(), "n": pa.int64(), "distinct": pa.int64()})
-        words = {"code": kept, "n": sums[many].astype(np.int64), "distinct": np.zeros(len(kept), np.int64)}
+        words = {"code": codes[top].view(np.int64), "n": sums[top].astype(np.int64), "distinct": np.zeros(len(top), np.int64)}
         return pa.concat_tables([pa.table(total, schema), pa.table(words, schema)])
 
     training = rows.where(~F.col("held_out"))
     entered = training.mapInArrow(enter, "part long, codes binary, counts binary")
-    counted = entered.groupBy("part").applyInArrow(add_up, "code long, n long, distinct long").toPandas()
-    totals = counted[counted["code"].isna()]
-    words = counted[counted["code"].notna()].sort_values(["n", "code"], ascending=[False, True]).head(SYMBOLS)
+    path = new_run_dir(rows.sparkSession, "word_counts")
+    entered.groupBy("part").applyInArrow(add_up, "code long, n long, distinct long").write.parquet(path)
+    counted = rows.sparkSession.read.parquet(path)
+    totals = counted.where("code is null").agg(F.sum("n"), F.sum("distinct")).first()
+    words = counted.where("code is not null").orderBy(F.desc("n"), "code").limit(frequent).toPandas()
     n_texts = training.count()
-    return (
-        int(totals["n"].sum()) + n_texts,
-        int(totals["distinct"].sum()) + (n_texts > 0),
-        words["code"].to_numpy(np.int64).view(np.uint64),
-        words["n"].to_numpy(np.int64),
+    n_tokens, n_distinct = (totals[0] or 0) + n_texts, (totals[1] or 0) + (n_texts > 0)
+    mass = n_tokens + 0.5 * (n_distinct + 1)
+    chances = np.zeros(frequent + 2)
+    chances[: len(words)] = (words["n"].to_numpy(np.int64) + 0.5) / mass
+    chances[frequent] = (n_texts + 0.5) / mass
+    chances[frequent + 1] = max(1 - chances.sum(), 0.5 / mass)
+    codes = words["code"].to_numpy(np.int64).view(np.uint64)
+    return Frequencies(n_tokens, n_texts, codes, chances, n_distinct - len(words), mass, common)
+
+
+def read_pack(row: dict, words: Frequencies) -> tuple[np.ndarray, ...]:
+    """(tokens of each text, learned from, rare, near, far) of a pack's runs; each text has a run for its end too."""
+    counts = np.array(row["counts"], np.int64) + 1
+    ends = np.cumsum(counts)
+    symbols = np.full(ends[-1] + 3, words.end, np.uint64)
+    inside = np.ones(ends[-1], bool)
+    inside[ends - 1] = False
+    symbols[3:][inside] = np.frombuffer(row["symbols"], np.uint32)
+    place = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
+    last, second, third = (
+        np.where(place >= back, symbols[3 - back : len(symbols) - back], np.uint64(words.end)) for back in (1, 2, 3)
     )
+    learned = np.repeat(~np.array(row["held_out"], bool), counts)
+    return counts, learned, symbols[3:] >= RARE, (last << HALF) | second, (third << HALF) | symbols[3:]
 
 
-def score_texts(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def chances_after_common(dealt: DataFrame, words: Frequencies) -> np.ndarray:
+    """P(kind | word) / P(kind) of the next word, for each common word and the end; 1 where the word is no state."""
+    size = len(words.chances)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                _, learned, _, near, far = read_pack(row, words)
+                last = near >> HALF
+                at = learned & words.is_common(last)
+                context = np.minimum(last[at], np.uint64(words.common)).astype(np.int64)
+                pairs, counts = np.unique(context * size + words.kinds(far[at] & LOW), return_counts=True)
+                yield pa.RecordBatch.from_pydict({"context": pairs // size, "kind": pairs % size, "n": counts})
+
+    def compare(context: pa.Table) -> pa.Table:
+        counts = np.zeros(size)
+        counts[context.column("kind").to_numpy()] = context.column("n").to_numpy()
+        total, kinds = counts.sum(), np.count_nonzero(counts)
+        seen = counts > 0
+        state = total > 1 and divergence(counts[seen], total, kinds, words.chances[seen]).sum() > 0
+        ratios = np.ones(size)
+        if state:
+            np.divide(counts + kinds * words.chances, (total + kinds) * words.chances, out=ratios, where=words.chances > 0)
+        return pa.table({"context": context.column("context")[:1], "ratios": [ratios.astype(np.float32).tobytes()]})
+
+    pairs = dealt.select("counts", "held_out", "symbols").mapInArrow(count, "context long, kind long, n long")
+    summed = pairs.groupBy("context", "kind").agg(F.sum("n").alias("n"))
+    out = np.ones((words.common + 1, size), np.float32)
+    for row in summed.groupBy("context").applyInArrow(compare, "context long, ratios binary").collect():
+        out[row["context"]] = np.frombuffer(row["ratios"], np.float32)
+    return out
+
+
+def score_texts(
+    documents: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    frequent: int = FREQUENT,
+    common: int = COMMON,
+    part_runs: int = PART_RUNS,
+) -> DataFrame:
     """(id, held_out, n_tokens, n_known, train_tokens, base_score, score) for each row.
 
     Texts are lower-cased (A-Z) and end in an end mark, which counts as a token. The model learns
@@ -153,102 +275,81 @@ def score_texts(documents: DataFrame, id_column: str = "doc_id", text_column: st
         F.coalesce(fold == HELD_OUT_FOLD, F.lit(False)).alias("held_out"),
         F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"),
     )
-    n_tokens, n_distinct, codes, counts = count_words(rows)
-    n_texts = rows.where(~F.col("held_out")).count()
-    mass = n_tokens + 0.5 * (n_distinct + 1)
-    root = np.zeros(SYMBOLS + 2)
-    root[: len(codes)] = (counts + 0.5) / mass
-    root[END] = (n_texts + 0.5) / mass
-    root[OTHER] = max(1 - root.sum(), 0.5 / mass)
-    in_order = np.argsort(codes)
-    sorted_codes = codes[in_order]
-    n_parts = n_tokens // PART_RUNS + 1
+    words = count_words(rows, frequent, common, part_runs)
+    in_order = np.argsort(words.codes)
+    sorted_codes = words.codes[in_order]
+    n_parts = words.n_tokens // part_runs + 1
     id_type = rows.schema["id"].dataType.simpleString()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each pack of texts in one row: symbols of all words, and codes of those that are not frequent."""
+        """Each pack of texts in one row: numbers of all words, and codes of the rare ones."""
         place = TaskContext.get().partitionId() << 32
         for batch in batches:
             for pack in slices(batch, "text"):
-                words = split_words(pack.column("text"), LOWER)
-                hashes = words.hashes()
-                symbols = np.full(len(hashes), OTHER, np.uint16)
-                if len(codes):
-                    at = np.minimum(np.searchsorted(sorted_codes, hashes), len(codes) - 1)
-                    symbols = np.where(sorted_codes[at] == hashes, in_order[at], OTHER).astype(np.uint16)
+                found = split_words(pack.column("text"), LOWER)
+                hashes = found.hashes()
+                symbols = (hashes >> np.uint64(33)) | RARE
+                if len(sorted_codes):
+                    at = np.minimum(np.searchsorted(sorted_codes, hashes), len(sorted_codes) - 1)
+                    symbols = np.where(sorted_codes[at] == hashes, in_order[at].astype(np.uint64), symbols)
                 ids = pa.ListArray.from_arrays(pa.array([0, pack.num_rows], pa.int32()), pack.column("id"))
                 yield pa.RecordBatch.from_pydict(
                     {
                         "pack": [place],
                         "ids": ids,
                         "held_out": [pack.column("held_out").to_pylist()],
-                        "counts": [words.counts.tolist()],
-                        "symbols": [symbols.tobytes()],
-                        "others": [hashes[symbols == OTHER].tobytes()],
+                        "counts": [found.counts.tolist()],
+                        "symbols": [symbols.astype(np.uint32).tobytes()],
+                        "others": [hashes[symbols >= RARE].tobytes()],
                     }
                 )
                 place += 1
 
-    def read(pack: pa.Table):
-        """(learned from, runs, codes of other words) of a pack; each text has a run for its end too."""
-        row = pack.drop_columns(["ids"]).to_pylist()[0]
-        counts = np.array(row["counts"], np.int64) + 1
-        ends = np.cumsum(counts)
-        symbols = np.full(ends[-1] + 3, END, np.uint64)
-        inside = np.ones(ends[-1], bool)
-        inside[ends - 1] = False
-        symbols[3:][inside] = np.frombuffer(row["symbols"], np.uint16)
-        place = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
-        runs = symbols[3:].copy()
-        for back in (1, 2, 3):
-            word = np.where(place >= back, symbols[3 - back : len(symbols) - back], np.uint64(END))
-            runs |= word << np.uint64(64 - 16 * back)
-        learned = np.repeat(~np.array(row["held_out"], bool), counts)
-        return row, counts, learned, inside, runs, np.frombuffer(row["others"], np.uint64)
-
-    def part_of_run(runs: np.ndarray) -> np.ndarray:
-        last = runs >> np.uint64(48)
-        return (mix(np.where(needs_two(last), runs >> np.uint64(32), last)) % np.uint64(n_parts)).astype(np.int64)
+    packs = rows.mapInArrow(
+        deal,
+        f"pack long, ids array<{id_type}>, held_out array<boolean>, counts array<long>, symbols binary, others binary",
+    )
+    after_common = chances_after_common(packs, words)
+
+    def distinct(columns: tuple[np.ndarray, ...], weights: np.ndarray, key: np.ndarray):
+        """(distinct entries, sum of weights, place of each entry, bounds of each part), in a fixed order by part."""
+        (part, *rows), sums, place = grouped_rows([mix(key) % np.uint64(n_parts), *columns], weights)
+        return rows, sums.astype(np.int32), place, np.searchsorted(part, np.arange(n_parts + 1, dtype=np.uint64))
 
     def entries(pack: pa.Table):
-        """Distinct runs and other words with their training counts, each by part, in a fixed order."""
-        row, counts, learned, inside, runs, others = read(pack)
-        out = []
-        other = np.zeros(len(runs), bool)
-        other[inside] = np.frombuffer(row["symbols"], np.uint16) == OTHER
-        for values, weights, part_of in (
-            (runs, learned, part_of_run),
-            (others, learned[other], lambda x: (mix(x) % np.uint64(n_parts)).astype(np.int64)),
-        ):
-            distinct, sums, place = grouped_sums(values, weights)
-            part = part_of(distinct)
-            order = np.argsort(part, kind="stable")
-            where = np.empty(len(order), np.int64)
-            where[order] = np.arange(len(order))
-            bounds = np.searchsorted(part[order], np.arange(n_parts + 1))
-            out.append((distinct[order], sums[order].astype(np.int32), where[place], bounds))
-        return row, counts, other, out
+        """Distinct runs and rare words with their training counts."""
+        row = pack.drop_columns(["ids"]).to_pylist()[0]
+        counts, learned, rare, near, far = read_pack(row, words)
+        last = near >> HALF
+        runs = distinct((near, far), learned, np.where(words.is_common(last), near, last))
+        others = np.frombuffer(row["others"], np.uint64)
+        return row, counts, rare, far & LOW, (runs, distinct((others,), learned[rare], others))
 
     def enter(pack: pa.Table) -> pa.Table:
-        row, _, _, kinds = entries(pack)
+        row, *_, kinds = entries(pack)
         out: dict[str, list] = {c: [] for c in ("part", "words", "pack", "values", "counts")}
-        for words, (values, sums, _, bounds) in enumerate(kinds):
+        for only_words, (columns, sums, _, bounds) in enumerate(kinds):
             for i in np.flatnonzero(np.diff(bounds)).tolist():
                 a, b = bounds[i], bounds[i + 1]
-                line = (i, words, row["pack"], planes(values[a:b]), planes(sums[a:b]))
-                for column, value in zip(out.values(), line, strict=True):
+                values = b"".join([planes(c[a:b]) for c in columns])
+                for column, value in zip(out.values(), (i, only_words, row["pack"], values, planes(sums[a:b])), strict=True):
                     column.append(value)
         return pa.table(out, pa.schema(zip(out, (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)))
 
     def grow(part: pa.Table) -> pa.Table:
-        """Answers for each pack: the gain of each of its runs, or the training count of each other word."""
-        parts = [from_planes(x.as_py(), np.uint64) for x in part.column("values")]
-        sums = np.concatenate([from_planes(x.as_py(), np.int32) for x in part.column("counts")])
-        distinct, counts, place = grouped_sums(np.concatenate(parts), sums)
-        words = part.column("words")[0].as_py()
-        answers = (counts if words else symbol_gains(distinct, counts, root)).astype(np.float32)
-        ends = np.cumsum([len(p) for p in parts])[:-1]
-        replies = [planes(x) for x in np.split(answers[place], ends)]
+        """Answers for each pack: own and shared chance of each of its runs, or the training count of each rare word."""
+        counts = [from_planes(x.as_py(), np.int32) for x in part.column("counts")]
+        sizes = [len(c) for c in counts]
+        n_columns = 1 if part.column("words")[0].as_py() else 2
+        columns = [[], []][:n_columns]
+        for data, size in zip(part.column("values"), sizes, strict=True):
+            for i, column in enumerate(columns):
+                column.append(from_planes(data.as_py()[8 * size * i : 8 * size * (i + 1)], np.uint64))
+        rows, sums, place = grouped_rows([np.concatenate(c) for c in columns], np.concatenate(counts))
+        answers = (sums,) if n_columns == 1 else state_chances(*rows, sums, words, after_common)
+        answers = [a.astype(np.float32)[place] for a in answers]
+        ends = np.cumsum([0, *sizes])
+        replies = [b"".join([planes(x[a:b]) for x in answers]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return pa.table(
             {
                 "pack": part.column("pack"),
@@ -259,43 +360,31 @@ def score_texts(documents: DataFrame, id_column: str = "doc_id", text_column: st
         )
 
     def score(pack: pa.Table, replies: pa.Table) -> pa.Table:
-        row, counts, other, kinds = entries(pack)
-        answers = [np.zeros(len(values)) for values, _, _, _ in kinds]
+        row, counts, rare, symbols, kinds = entries(pack)
+        answers = [np.zeros((2 - i, len(sums))) for i, (_, sums, _, _) in enumerate(kinds)]
         for reply in replies.select(["part", "words", "answers"]).to_pylist():
-            bounds = kinds[reply["words"]][3]
-            answers[reply["words"]][bounds[reply["part"]] : bounds[reply["part"] + 1]] = from_planes(
-                reply["answers"], np.float32
-            )
-        gains, known = (values[place] for values, (_, _, place, _) in zip(answers, kinds, strict=True))
+            a, b = kinds[reply["words"]][3][reply["part"] :][:2]
+            for i, column in enumerate(answers[reply["words"]]):
+                column[a:b] = from_planes(reply["answers"][4 * (b - a) * i : 4 * (b - a) * (i + 1)], np.float32)
+        (own, shared), (known,) = (values[:, place] for values, (_, _, place, _) in zip(answers, kinds, strict=True))
         owner = np.repeat(np.arange(len(counts)), counts)
-        last = np.zeros(len(owner), bool)
-        last[np.cumsum(counts) - 1] = True
-        base = np.empty(len(owner))
-        base[last] = np.log10(root[END])
-        symbols = np.frombuffer(row["symbols"], np.uint16)
-        frequent = ~last & ~other
-        base[frequent] = np.log10(root[symbols[symbols != OTHER]])
-        base[other] = np.log10((known + 0.5) / mass)
-        unseen = np.zeros(len(owner), bool)
-        unseen[other] = known == 0
-        unseen |= last & (n_texts == 0)
-        base_score = np.bincount(owner, weights=base, minlength=len(counts))
+        chance = words.chances[words.kinds(symbols)]
+        chance[rare] = (known + 0.5) / words.mass
+        unseen = (symbols == words.end) & (words.n_texts == 0)
+        unseen[rare] = known == 0
         return pa.table(
             {
                 "id": pack.column("ids").combine_chunks().flatten(),
                 "held_out": row["held_out"],
                 "n_tokens": counts,
                 "n_known": counts - np.bincount(owner[unseen], minlength=len(counts)),
-                "train_tokens": np.full(len(counts), n_tokens),
-                "base_score": base_score,
-                "score": base_score + np.bincount(owner, weights=gains, minlength=len(counts)),
+                "train_tokens": np.full(len(counts), words.n_tokens),
+                "base_score": np.bincount(owner, weights=np.log10(chance), minlength=len(counts)),
+                "score": np.bincount(owner, weights=np.log10(own + shared * chance), minlength=len(counts)),
             }
         )
 
-    dealt = rows.mapInArrow(
-        deal,
-        f"pack long, ids array<{id_type}>, held_out array<boolean>, counts array<long>, symbols binary, others binary",
-    ).repartition("pack")
+    dealt = packs.repartition("pack")
     entered = dealt.groupBy("pack").applyInArrow(enter, "part long, words int, pack long, values binary, counts binary")
     replies = entered.groupBy("part", "words").applyInArrow(grow, "pack long, part long, words int, answers binary")
     return (

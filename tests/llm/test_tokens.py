@@ -1,14 +1,19 @@
 """Encoding, token counts, packing and model scores against the tokenizer libraries and brute force."""
 
+import functools
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sensorlens.llm import bpe, packing, suffix_tree_model, token_counts
+from sensorlens.llm.words import split_words
 from tests.llm.texts import made_up_documents, made_up_rows, no_documents, words
 
 
@@ -91,22 +96,83 @@ def test_base_scores_and_held_out_gain(spark):
         expected[doc_id, held, len(found) + 1, sum(counts[w] > 0 for w in [*found, None]), round(base, 4)] += 1
     result = suffix_tree_model.score_texts(documents).collect()
     assert Counter((r.id, r.held_out, r.n_tokens, r.n_known, round(r.base_score, 4)) for r in result) == expected
-    held = [r for r in result if r.held_out]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held)
-
-
-def test_states_hold_probabilities():
-    rng = np.random.default_rng(7)
-    root = rng.dirichlet(np.ones(90))
-    contexts = rng.integers(0, 90, (40, 3)).astype(np.uint64)
-    contexts[:, 0] = 70 + contexts[:, 0] % 5
-    last, second, third = contexts.T
-    base = (last << np.uint64(48)) | (second << np.uint64(32)) | (third << np.uint64(16))
-    runs = np.unique((base[:, None] | np.arange(90, dtype=np.uint64)).ravel())
-    counts = rng.poisson(3 * root[(runs & np.uint64(0xFFFF)).astype(int)] ** 0.5) * (runs % np.uint64(7) < 2)
-    gains = suffix_tree_model.symbol_gains(runs, counts, root)
-    chances = (root[(runs & np.uint64(0xFFFF)).astype(int)] * 10**gains).reshape(-1, 90)
-    assert np.allclose(chances.sum(axis=1), 1) and not np.allclose(gains, 0)
+    assert all(r.score < 0 for r in result)
+
+
+def test_context_helps_on_held_out_texts(spark, data_root):
+    scores = suffix_tree_model.document_scores(spark, str(data_root / "sf0.01"))
+    base, score = scores.where("held_out").agg(F.sum("base_score"), F.sum("score")).first()
+    assert score > 0.95 * base
+
+
+def brute_force_scores(texts, held_out, frequent, common):
+    """{text: score} from a suffix tree in dictionaries, learned from `texts`; of equally frequent words the smaller hash is first."""
+    end = None
+    count = Counter(w for t in texts for w in [*words(t), end])
+    mass = sum(count.values()) + 0.5 * (len(count) + 1)
+    spelled = [w for w in count if w is not end]
+    codes = split_words(pa.array(spelled)).hashes().view(np.int64).tolist()
+    ranked = [w for _, _, w in sorted((-count[w], c, w) for w, c in zip(spelled, codes))]
+    top, hot = {end, *ranked[:frequent]}, {end, *ranked[:common]}
+    base = {w: (count[w] + 0.5) / mass for w in count}
+    rare = 1 - sum(base[w] for w in top)
+    equal = {w: base[w] if w in top else rare / (len(count) - len(top)) for w in count}
+    of_kind = {w: base[w] for w in top} | {"rare words": rare}
+    follows = defaultdict(Counter)
+    runs = {}
+    for t in texts + held_out:
+        found = [end, end, end, *words(t), end]
+        runs[t] = [((found[i - 1], found[i - 2], found[i - 3]), found[i]) for i in range(3, len(found))]
+    for context, w in (run for t in texts for run in runs[t]):
+        for depth in (1, 2, 3):
+            follows[context[:depth]][w] += 1
+
+    def diverges(counts, prior):
+        n, k = sum(counts.values()), len(counts)
+        return n > 1 and sum(c * math.log((c - 1 + k * prior(w)) / (n - 1 + k) / prior(w)) for w, c in counts.items()) > 0
+
+    @functools.cache
+    def common_ratios(word):
+        kinds = Counter()
+        for w, c in follows[word,].items():
+            kinds[w if w in top else "rare words"] += c
+        n, k = sum(kinds.values()), len(kinds)
+        state = diverges(kinds, of_kind.get)
+        return {w: (kinds[w] + k * p) / (n + k) / p if state else 1 for w, p in of_kind.items()}
+
+    @functools.cache
+    def is_state(context):
+        return diverges(follows[context], lambda w: chance(context[:-1], w, equal))
+
+    def chance(context, word, root):
+        if not context:
+            return root.get(word, 0.5 / mass)
+        if len(context) == 1 and context[0] in hot:
+            return root.get(word, 0.5 / mass) * common_ratios(context[0])[word if word in top else "rare words"]
+        shorter = chance(context[:-1], word, root)
+        if not is_state(context):
+            return shorter
+        counts = follows[context]
+        return (counts[word] + len(counts) * shorter) / (sum(counts.values()) + len(counts))
+
+    return {t: sum(math.log10(chance(c, w, base)) for c, w in found) for t, found in runs.items()}
+
+
+def test_scores_equal_a_plain_suffix_tree(spark):
+    rng = random.Random(11)
+    vocabulary = [f"w{int(rng.paretovariate(0.7))}" for _ in range(300)]
+    phrases = [rng.choices(vocabulary, k=rng.randint(2, 6)) for _ in range(60)]
+    texts = ["", *(" ".join(w for p in rng.choices(phrases, k=rng.randint(1, 30)) for w in p) for _ in range(100))]
+    texts += ["never seen before", "w1 never w1"]
+    held = [zlib.crc32(str(i).encode()) % 5 == 1 for i in range(len(texts))]
+    learned, held_out = ([t for t, h in zip(texts, held) if h == side] for side in (False, True))
+    expected = brute_force_scores(learned, held_out, frequent=30, common=4)
+    # few numbered words and small parts, so that rare words and many parts take part
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = suffix_tree_model.score_texts(rows, frequent=30, common=4, part_runs=500).collect()
+    assert sorted(r.id for r in found) == list(range(len(texts))) and any(held)
+    for row in found:
+        assert row.held_out == held[row.id] and math.isclose(row.score, expected[texts[row.id]], rel_tol=1e-5)
 
 
 def test_empty_tables(spark):
