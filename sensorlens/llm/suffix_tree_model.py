@@ -41,21 +41,26 @@ from sensorlens.sources.tables import read_table
 FREQUENT = (1 << 16) - 2
 COMMON = 64
 #: Word runs in one part of the tree and distinct words counted together, about.
-PART_RUNS = 1 << 22
+PART_RUNS = 1 << 21
 FOLDS, HELD_OUT_FOLD = 5, 1
 RARE = np.uint64(1 << 31)
 LOW = np.uint64((1 << 32) - 1)
 HALF = np.uint64(32)
 
 
-def planes(values: np.ndarray) -> bytes:
-    """The first bytes of all values, then all second bytes and so on: sorted values compress well that way."""
-    return values.view(np.uint8).reshape(len(values), values.dtype.itemsize).T.tobytes()
+def packed(*columns: np.ndarray) -> bytes:
+    """Columns of one type and length, compressed: the first bytes of all rows, then all second bytes and so on."""
+    rows = np.stack(columns, axis=1)
+    data = rows.view(np.uint8).reshape(len(rows), rows.dtype.itemsize * len(columns)).T.tobytes()
+    return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
-def from_planes(data: bytes, kind: type) -> np.ndarray:
-    size = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind).ravel()
+def unpacked(data: bytes, kind: type, columns: int = 1) -> np.ndarray:
+    """What `packed` was given, as one array for each column."""
+    size = np.dtype(kind).itemsize * columns
+    plain = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8], "little"), codec="zstd"), np.uint8)
+    rows = np.ascontiguousarray(plain.reshape(size, -1).T).view(kind).reshape(-1, columns)
+    return np.ascontiguousarray(rows.T)
 
 
 def grouped_sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,7 +78,9 @@ def changes(columns: list[np.ndarray]) -> np.ndarray:
 
 def grouped_rows(columns: list[np.ndarray], weights: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
     """(distinct rows in ascending order, sum of weights of each, place of each entry's row)."""
-    order = np.lexsort(columns[::-1])
+    order = np.argsort(columns[-1])
+    for column in columns[-2::-1]:
+        order = order[np.argsort(column[order], kind="stable")]
     ordered = [c[order] for c in columns]
     new = changes(ordered)
     place = np.empty(len(order), np.int64)
@@ -175,12 +182,12 @@ def count_words(rows: DataFrame, frequent: int, common: int, part_runs: int) ->
                 for i in np.unique(part):
                     at = part == i
                     yield pa.RecordBatch.from_pydict(
-                        {"part": [int(i)], "codes": [codes[at].tobytes()], "counts": [planes(counts[at])]}
+                        {"part": [int(i)], "codes": [codes[at].tobytes()], "counts": [packed(counts[at])]}
                     )
 
     def add_up(part: pa.Table) -> pa.Table:
         codes = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in part.column("codes")])
-        counts = np.concatenate([from_planes(x.as_py(), np.int64) for x in part.column("counts")])
+        counts = np.concatenate([unpacked(x.as_py(), np.int64)[0] for x in part.column("counts")])
         codes, sums, _ = grouped_sums(codes, counts)
         top = np.argsort(-sums, kind="stable")[:frequent]
         total = {"code": [None], "n": [int(sums.sum())], "distinct": [len(codes)]}
@@ -213,7 +220,7 @@ def read_pack(row: dict, words: Frequencies) -> tuple[np.ndarray, ...]:
     symbols = np.full(ends[-1] + 3, words.end, np.uint64)
     inside = np.ones(ends[-1], bool)
     inside[ends - 1] = False
-    symbols[3:][inside] = np.frombuffer(row["symbols"], np.uint32)
+    symbols[3:][inside] = unpacked(row["symbols"], np.uint32)[0]
     place = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
     last, second, third = (
         np.where(place >= back, symbols[3 - back : len(symbols) - back], np.uint64(words.end)) for back in (1, 2, 3)
@@ -279,6 +286,7 @@ def score_texts(
     in_order = np.argsort(words.codes)
     sorted_codes = words.codes[in_order]
     n_parts = words.n_tokens // part_runs + 1
+    part_type = np.min_scalar_type(n_parts)  # short integers are sorted much faster
     id_type = rows.schema["id"].dataType.simpleString()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -299,7 +307,7 @@ def score_texts(
                         "ids": ids,
                         "held_out": [pack.column("held_out").to_pylist()],
                         "counts": [found.counts.tolist()],
-                        "symbols": [symbols.astype(np.uint32).tobytes()],
+                        "symbols": [packed(symbols.astype(np.uint32))],
                         "others": [hashes[symbols >= RARE].tobytes()],
                     }
                 )
@@ -313,8 +321,8 @@ def score_texts(
 
     def distinct(columns: tuple[np.ndarray, ...], weights: np.ndarray, key: np.ndarray):
         """(distinct entries, sum of weights, place of each entry, bounds of each part), in a fixed order by part."""
-        (part, *rows), sums, place = grouped_rows([mix(key) % np.uint64(n_parts), *columns], weights)
-        return rows, sums.astype(np.int32), place, np.searchsorted(part, np.arange(n_parts + 1, dtype=np.uint64))
+        (part, *rows), sums, place = grouped_rows([(mix(key) % np.uint64(n_parts)).astype(part_type), *columns], weights)
+        return rows, sums.astype(np.int32), place, np.searchsorted(part, np.arange(n_parts + 1))
 
     def entries(pack: pa.Table):
         """Distinct runs and rare words with their training counts."""
@@ -331,25 +339,21 @@ def score_texts(
         for only_words, (columns, sums, _, bounds) in enumerate(kinds):
             for i in np.flatnonzero(np.diff(bounds)).tolist():
                 a, b = bounds[i], bounds[i + 1]
-                values = b"".join([planes(c[a:b]) for c in columns])
-                for column, value in zip(out.values(), (i, only_words, row["pack"], values, planes(sums[a:b])), strict=True):
+                line = (i, only_words, row["pack"], packed(*(c[a:b] for c in columns)), packed(sums[a:b]))
+                for column, value in zip(out.values(), line, strict=True):
                     column.append(value)
         return pa.table(out, pa.schema(zip(out, (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)))
 
     def grow(part: pa.Table) -> pa.Table:
         """Answers for each pack: own and shared chance of each of its runs, or the training count of each rare word."""
-        counts = [from_planes(x.as_py(), np.int32) for x in part.column("counts")]
-        sizes = [len(c) for c in counts]
+        counts = [unpacked(x.as_py(), np.int32)[0] for x in part.column("counts")]
         n_columns = 1 if part.column("words")[0].as_py() else 2
-        columns = [[], []][:n_columns]
-        for data, size in zip(part.column("values"), sizes, strict=True):
-            for i, column in enumerate(columns):
-                column.append(from_planes(data.as_py()[8 * size * i : 8 * size * (i + 1)], np.uint64))
-        rows, sums, place = grouped_rows([np.concatenate(c) for c in columns], np.concatenate(counts))
+        columns = np.concatenate([unpacked(x.as_py(), np.uint64, n_columns) for x in part.column("values")], axis=1)
+        rows, sums, place = grouped_rows(list(columns), np.concatenate(counts))
         answers = (sums,) if n_columns == 1 else state_chances(*rows, sums, words, after_common)
         answers = [a.astype(np.float32)[place] for a in answers]
-        ends = np.cumsum([0, *sizes])
-        replies = [b"".join([planes(x[a:b]) for x in answers]) for a, b in zip(ends[:-1], ends[1:], strict=True)]
+        ends = np.cumsum([0, *map(len, counts)])
+        replies = [packed(*(x[a:b] for x in answers)) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return pa.table(
             {
                 "pack": part.column("pack"),
@@ -364,8 +368,7 @@ def score_texts(
         answers = [np.zeros((2 - i, len(sums))) for i, (_, sums, _, _) in enumerate(kinds)]
         for reply in replies.select(["part", "words", "answers"]).to_pylist():
             a, b = kinds[reply["words"]][3][reply["part"] :][:2]
-            for i, column in enumerate(answers[reply["words"]]):
-                column[a:b] = from_planes(reply["answers"][4 * (b - a) * i : 4 * (b - a) * (i + 1)], np.float32)
+            answers[reply["words"]][:, a:b] = unpacked(reply["answers"], np.float32, 2 - reply["words"])
         (own, shared), (known,) = (values[:, place] for values, (_, _, place, _) in zip(answers, kinds, strict=True))
         owner = np.repeat(np.arange(len(counts)), counts)
         chance = words.chances[words.kinds(symbols)]
