@@ -55,6 +55,11 @@ def packed(*columns: np.ndarray) -> bytes:
     return len(data).to_bytes(8, "little") + pa.compress(data, codec="zstd", asbytes=True)
 
 
+def rounded(values: np.ndarray) -> np.ndarray:
+    """As 32-bit floats with 16 bits of precision: the last byte is zero and takes no space when compressed."""
+    return ((values.astype(np.float32).view(np.uint32) + np.uint32(0x80)) & np.uint32(0xFFFFFF00)).view(np.float32)
+
+
 def unpacked(data: bytes, kind: type, columns: int = 1) -> np.ndarray:
     """What `packed` was given, as one array for each column."""
     size = np.dtype(kind).itemsize * columns
@@ -166,7 +171,8 @@ def state_chances(
         with np.errstate(divide="ignore", invalid="ignore"):
             own = np.where(grown, (c[arc] + k * own) / (n + k), own)
             shared = np.where(grown, k * shared / (n + k), shared)
-    return own, shared
+    numbered = symbols < RARE  # their P(word) is known here, so one number is enough
+    return np.where(numbered, own + shared * chance, own), np.where(numbered, 0.0, shared)
 
 
 def count_words(rows: DataFrame, frequent: int, common: int, part_runs: int) -> Frequencies:
@@ -182,11 +188,11 @@ def count_words(rows: DataFrame, frequent: int, common: int, part_runs: int) ->
                 for i in np.unique(part):
                     at = part == i
                     yield pa.RecordBatch.from_pydict(
-                        {"part": [int(i)], "codes": [codes[at].tobytes()], "counts": [packed(counts[at])]}
+                        {"part": [int(i)], "codes": [packed(codes[at])], "counts": [packed(counts[at])]}
                     )
 
     def add_up(part: pa.Table) -> pa.Table:
-        codes = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in part.column("codes")])
+        codes = np.concatenate([unpacked(x.as_py(), np.uint64)[0] for x in part.column("codes")])
         counts = np.concatenate([unpacked(x.as_py(), np.int64)[0] for x in part.column("counts")])
         codes, sums, _ = grouped_sums(codes, counts)
         top = np.argsort(-sums, kind="stable")[:frequent]
@@ -221,6 +227,7 @@ def read_pack(row: dict, words: Frequencies) -> tuple[np.ndarray, ...]:
     inside = np.ones(ends[-1], bool)
     inside[ends - 1] = False
     symbols[3:][inside] = unpacked(row["symbols"], np.uint32)[0]
+    symbols[symbols == RARE] = (np.frombuffer(row["others"], np.uint64) >> np.uint64(33)) | RARE
     place = np.arange(ends[-1]) - np.repeat(ends - counts, counts)
     last, second, third = (
         np.where(place >= back, symbols[3 - back : len(symbols) - back], np.uint64(words.end)) for back in (1, 2, 3)
@@ -254,7 +261,7 @@ def chances_after_common(dealt: DataFrame, words: Frequencies) -> np.ndarray:
             np.divide(counts + kinds * words.chances, (total + kinds) * words.chances, out=ratios, where=words.chances > 0)
         return pa.table({"context": context.column("context")[:1], "ratios": [ratios.astype(np.float32).tobytes()]})
 
-    pairs = dealt.select("counts", "held_out", "symbols").mapInArrow(count, "context long, kind long, n long")
+    pairs = dealt.select("counts", "held_out", "symbols", "others").mapInArrow(count, "context long, kind long, n long")
     summed = pairs.groupBy("context", "kind").agg(F.sum("n").alias("n"))
     out = np.ones((words.common + 1, size), np.float32)
     for row in summed.groupBy("context").applyInArrow(compare, "context long, ratios binary").collect():
@@ -290,13 +297,13 @@ def score_texts(
     id_type = rows.schema["id"].dataType.simpleString()
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each pack of texts in one row: numbers of all words, and codes of the rare ones."""
+        """Each pack of texts in one row: numbers of the frequent words, and codes of the rare ones."""
         place = TaskContext.get().partitionId() << 32
         for batch in batches:
             for pack in slices(batch, "text"):
                 found = split_words(pack.column("text"), LOWER)
                 hashes = found.hashes()
-                symbols = (hashes >> np.uint64(33)) | RARE
+                symbols = np.full(len(hashes), RARE)
                 if len(sorted_codes):
                     at = np.minimum(np.searchsorted(sorted_codes, hashes), len(sorted_codes) - 1)
                     symbols = np.where(sorted_codes[at] == hashes, in_order[at].astype(np.uint64), symbols)
@@ -351,7 +358,7 @@ def score_texts(
         columns = np.concatenate([unpacked(x.as_py(), np.uint64, n_columns) for x in part.column("values")], axis=1)
         rows, sums, place = grouped_rows(list(columns), np.concatenate(counts))
         answers = (sums,) if n_columns == 1 else state_chances(*rows, sums, words, after_common)
-        answers = [a.astype(np.float32)[place] for a in answers]
+        answers = [rounded(a)[place] for a in answers]
         ends = np.cumsum([0, *map(len, counts)])
         replies = [packed(*(x[a:b] for x in answers)) for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return pa.table(
