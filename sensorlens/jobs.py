@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sensorlens.plans import dashboard, evaluation, incremental, model, monitoring, readings, reviews, workbooks
+from sensorlens.plans import dashboard, evaluation, history, incremental, model, monitoring, readings, reviews, workbooks
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -118,4 +118,6 @@ JOBS: dict[str, Job] = {
     # Uploaded workbooks.
     "ingest_workbooks": workbooks.ingest_workbooks,
     "score_workbook_readings": workbooks.score_workbook_readings,
+    # All sources together.
+    "network_history": history.network_history,
 }

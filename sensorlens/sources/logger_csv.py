@@ -68,6 +68,12 @@ def _usable() -> Column:
     return F.coalesce((F.col("at.date_text") >= 0) & (F.col("at.time_text") >= 0), F.lit(False))
 
 
+def path_id(name: str, path: str = "path") -> Column:
+    """station_id or unit_id: the number after `st` or `unit-` at the start of a part of the path."""
+    prefix = {"station_id": "st", "unit_id": "unit-"}[name]
+    return F.regexp_extract(path, rf"(?:^|/){prefix}([0-9]+)", 1).try_cast("bigint")
+
+
 def logger_lines(files: DataFrame, sep: str = ";") -> DataFrame:
     """Landed lines of logger files given as path, modification_time and content.
 
@@ -78,12 +84,11 @@ def logger_lines(files: DataFrame, sep: str = ";") -> DataFrame:
     usable = _with_header(files, sep).where(_usable())
     lines = usable.select("path", "modification_time", "at", F.posexplode("lines").alias("n", "line"))
     cells = lines.where((F.col("n") > 0) & (F.col("line") != "")).withColumn("cells", _cells(F.col("line"), sep))
-    ids = {"station_id": r"(?:^|/)st([0-9]+)", "unit_id": r"(?:^|/)unit-([0-9]+)"}
     columns = {
         "source_file": F.col("path"),
         "line_no": (F.col("n") + 1).cast("int"),
         "received_at": F.col("modification_time").cast("timestamp_ntz"),
-        **{c: F.regexp_extract("path", pattern, 1).try_cast("bigint") for c, pattern in ids.items()},
+        **{c: path_id(c) for c in ("station_id", "unit_id")},
         **{c: F.nullif(F.get("cells", F.col(f"at.{c}")), F.lit("")) for c in (*LOGGER_HEADERS.values(), *UNNAMED)},
     }
     return cells.select(*[columns[c].alias(c) for c in LANDED_COLUMNS])
