@@ -41,7 +41,7 @@ from sensorlens.sources.tables import read_table
 FREQUENT = (1 << 16) - 2
 COMMON = 64
 #: Word runs in one part of the tree and distinct words counted together, about.
-PART_RUNS = 1 << 21
+PART_RUNS = 1 << 20
 FOLDS, HELD_OUT_FOLD = 5, 1
 RARE = np.uint64(1 << 31)
 LOW = np.uint64((1 << 32) - 1)
@@ -68,6 +68,17 @@ def unpacked(data: bytes, kind: type, columns: int = 1) -> np.ndarray:
     return np.ascontiguousarray(rows.T)
 
 
+def packed_rows(first: np.ndarray, *others: np.ndarray) -> bytes:
+    """64-bit rows in ascending order. The first column is kept as steps, which are small."""
+    return packed(np.diff(first, prepend=np.uint64(0)), *others)
+
+
+def unpacked_rows(data: bytes, columns: int = 1) -> np.ndarray:
+    rows = unpacked(data, np.uint64, columns)
+    np.cumsum(rows[0], out=rows[0])
+    return rows
+
+
 def grouped_sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(distinct keys, sum of counts of each, place of each entry's key)."""
     distinct, place = np.unique(keys, return_inverse=True)
@@ -188,11 +199,11 @@ def count_words(rows: DataFrame, frequent: int, common: int, part_runs: int) ->
                 for i in np.unique(part):
                     at = part == i
                     yield pa.RecordBatch.from_pydict(
-                        {"part": [int(i)], "codes": [packed(codes[at])], "counts": [packed(counts[at])]}
+                        {"part": [int(i)], "codes": [packed_rows(codes[at])], "counts": [packed(counts[at])]}
                     )
 
     def add_up(part: pa.Table) -> pa.Table:
-        codes = np.concatenate([unpacked(x.as_py(), np.uint64)[0] for x in part.column("codes")])
+        codes = np.concatenate([unpacked_rows(x.as_py())[0] for x in part.column("codes")])
         counts = np.concatenate([unpacked(x.as_py(), np.int64)[0] for x in part.column("counts")])
         codes, sums, _ = grouped_sums(codes, counts)
         top = np.argsort(-sums, kind="stable")[:frequent]
@@ -346,7 +357,7 @@ def score_texts(
         for only_words, (columns, sums, _, bounds) in enumerate(kinds):
             for i in np.flatnonzero(np.diff(bounds)).tolist():
                 a, b = bounds[i], bounds[i + 1]
-                line = (i, only_words, row["pack"], packed(*(c[a:b] for c in columns)), packed(sums[a:b]))
+                line = (i, only_words, row["pack"], packed_rows(*(c[a:b] for c in columns)), packed(sums[a:b]))
                 for column, value in zip(out.values(), line, strict=True):
                     column.append(value)
         return pa.table(out, pa.schema(zip(out, (pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.binary()), strict=True)))
@@ -355,7 +366,7 @@ def score_texts(
         """Answers for each pack: own and shared chance of each of its runs, or the training count of each rare word."""
         counts = [unpacked(x.as_py(), np.int32)[0] for x in part.column("counts")]
         n_columns = 1 if part.column("words")[0].as_py() else 2
-        columns = np.concatenate([unpacked(x.as_py(), np.uint64, n_columns) for x in part.column("values")], axis=1)
+        columns = np.concatenate([unpacked_rows(x.as_py(), n_columns) for x in part.column("values")], axis=1)
         rows, sums, place = grouped_rows(list(columns), np.concatenate(counts))
         answers = (sums,) if n_columns == 1 else state_chances(*rows, sums, words, after_common)
         answers = [rounded(a)[place] for a in answers]
