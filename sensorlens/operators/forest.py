@@ -31,54 +31,81 @@ from sensorlens.sources.model_store import NODES_SCHEMA, Forest
 
 
 def mean_path_lengths(
-    Z: np.ndarray, feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, depth: int, chunk: int = 1024
+    Z: np.ndarray, feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, depth: int, chunk: int = 256
 ) -> np.ndarray:
     """Mean over trees of the path length of each row of Z (rows x features).
 
-    Rows are walked in chunks of `chunk`, so the rows x trees work arrays
+    At node i with feature f a row goes to 2i + 1 when z_f <= cut, else 2i + 2,
+    and stops at a leaf; its path length there is the leaf's depth plus c(size).
+    Rows are walked in chunks of `chunk`, so the trees x rows work arrays
     stay in cache.
     """
-    if Z.shape[0] > chunk:
-        return np.concatenate(
-            [_mean_path_chunk(Z[i : i + chunk], feature, cut, leaf_path, depth) for i in range(0, Z.shape[0], chunk)]
-        )
-    return _mean_path_chunk(Z, feature, cut, leaf_path, depth)
+    nodes = _linked_nodes(feature, cut, leaf_path, depth)
+    out = np.zeros(Z.shape[0])
+    for i in range(0, Z.shape[0], chunk):
+        out[i : i + chunk] = _mean_path_chunk(Z[i : i + chunk], *nodes, depth)
+    return out
 
 
-def _mean_path_chunk(Z: np.ndarray, feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, depth: int) -> np.ndarray:
+def _linked_nodes(feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
+    """(root of each tree, feature, cut, path length, next nodes) of the nodes that a row can reach.
+
+    The heap layout is mostly gaps; without them a tree's nodes fit in the fastest cache. Entries
+    2i and 2i + 1 of the next nodes are the right and left child of node i, or the leaf i itself.
+    """
+    n_trees, n_stored = feature.shape
+    width = max((2 << depth) - 1, n_stored)
+    inner = np.zeros((n_trees, width), bool)
+    inner[:, :n_stored] = feature >= 0
+    inner[:, (1 << depth) - 1 :] = False
+    reached = np.zeros((n_trees, width), bool)
+    reached[:, 0] = True
+    for level in range(depth):
+        first, end = (1 << level) - 1, (2 << level) - 1
+        reached[:, end : 2 * end + 1] = np.repeat(reached[:, first:end] & inner[:, first:end], 2, axis=1)
+    number = np.cumsum(reached.ravel()).reshape(reached.shape) - 1
+    tree, node = np.nonzero(reached)
+    goes_on = inner[tree, node]
+    left = np.where(goes_on, 2 * node + 1, node)
+    following = np.stack([number[tree, left + goes_on], number[tree, left]], axis=1).ravel()
+    stored = np.minimum(node, n_stored - 1)
+    return (
+        number[:, 0],
+        np.where(goes_on, feature[tree, stored], 0).astype(np.int64),
+        cut[tree, stored].astype(np.float64),
+        leaf_path[tree, stored].astype(np.float64),
+        following,
+    )
+
+
+def _mean_path_chunk(
+    Z: np.ndarray, roots: np.ndarray, feature: np.ndarray, cut: np.ndarray, path: np.ndarray, following: np.ndarray, depth: int
+) -> np.ndarray:
     """Mean path length of the rows of one chunk.
 
-    At node i with feature f a row goes to 2i + 1 when z_f <= cut, else 2i + 2,
-    and stops at a leaf; its path length there is the leaf's depth plus c(size).
-    All rows walk all trees together, one level per step, with flat indexing
-    into the node arrays.  Tree lengths are added in tree order, so equal rows
-    get equal scores.
+    All rows walk all trees together, one level per step. Tree lengths are
+    added in tree order, so equal rows get equal scores.
     """
-    n, d = Z.shape
-    n_trees, n_nodes = feature.shape
-    if n == 0:
-        return np.zeros(0)
-    feat = np.ascontiguousarray(feature, dtype=np.int32).ravel()
-    cuts = np.ascontiguousarray(cut, dtype=np.float64).ravel()
-    leaf = np.ascontiguousarray(leaf_path, dtype=np.float64).ravel()
-    zflat = np.ascontiguousarray(Z, dtype=np.float64).ravel()
-    tree_base = np.arange(n_trees, dtype=np.int32) * np.int32(n_nodes)
-    row_base = (np.arange(n, dtype=np.int64) * d)[:, None]
-    idx = np.zeros((n, n_trees), dtype=np.int32)
+    n = Z.shape[0]
+    values = np.ascontiguousarray(Z.T, dtype=np.float64).ravel()
+    start = feature * n
+    at = np.repeat(roots[:, None], n, axis=1)
+    place, z, cuts = np.empty_like(at), np.empty(at.shape), np.empty(at.shape)
+    rows = np.arange(n)
     for _ in range(depth):
-        pos = idx + tree_base
-        f = feat.take(pos)
-        internal = f >= 0
-        if not internal.any():
-            break
-        z = zflat.take(row_base + np.maximum(f, 0))
-        right = ~(z <= cuts.take(pos))
-        idx = np.where(internal, 2 * idx + 1 + right.astype(np.int32), idx)
-    h = leaf.take(idx + tree_base).T.copy()
+        # every index is valid; "clip" only spares NumPy a copy of the output
+        start.take(at, out=place, mode="clip")
+        place += rows
+        values.take(place, out=z, mode="clip")
+        cut.take(at, out=cuts, mode="clip")
+        at *= 2
+        at += z <= cuts
+        following.take(at, out=place, mode="clip")
+        at, place = place, at
     total = np.zeros(n)
-    for t in range(n_trees):
-        total += h[t]
-    return total / n_trees
+    for lengths in path.take(at):
+        total += lengths
+    return total / len(roots)
 
 
 def mean_path_column(spark, forest: Forest, zcols: Sequence[str]) -> Column:

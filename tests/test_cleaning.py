@@ -7,6 +7,7 @@ import datetime as dt
 
 from sensorlens.functions.parsing import date_is_valid, landed_timestamp, sensor_number, time_is_valid
 from sensorlens.operators import cleaning
+from sensorlens.plans import common
 from sensorlens.schema import LANDED_SCHEMA
 
 
@@ -120,3 +121,32 @@ def test_parse_stays_in_generated_code(spark):
     rows = [landed_row("f.csv", 2, T0, "10/03/2004", "18.00.00")]
     plan = cleaning.clean_readings(lines(spark, rows))._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_timestamp_matches_each_pattern_once_or_twice(spark, capsys):
+    lines = spark.createDataFrame([("1/3/2004", "9.05.00"), ("01/03/2004\n", "09:05:00"), ("31/02/2004", "9.05.00")], "d string, t string")
+    stamps = lines.select(landed_timestamp("d", "t").alias("ts"))
+    assert [r["ts"] for r in stamps.collect()] == [dt.datetime(2004, 3, 1, 9, 5)] * 2 + [None]
+    stamps.explain()
+    plan = capsys.readouterr().out.lower()
+    assert plan.count("rlike") + plan.count("regexp") + plan.count("split(") <= 4
+
+
+def test_lines_are_parsed_once_for_the_stored_readings(spark, scratch, monkeypatch):
+    parsed = spark.sparkContext.accumulator(0)
+    parse = cleaning.clean_readings
+
+    def counted(landed):
+        def count(batches):
+            for batch in batches:
+                parsed.add(len(batch))
+                yield batch
+
+        readings = parse(landed)
+        return readings.mapInPandas(count, readings.schema)
+
+    monkeypatch.setattr(common, "clean_readings", counted)
+    rows = [landed_row("a.csv", i, T0, "01/04/2004", f"{i % 24}.00.00") for i in range(2, 50)]
+    spark.createDataFrame(rows, LANDED_SCHEMA).write.parquet(f"{scratch}/raw_readings.parquet")
+    assert common.clean(spark, str(scratch)).count() == len(rows)
+    assert parsed.value == len(rows)

@@ -117,3 +117,10 @@ def test_missing_feature_is_named(spark):
     df = spark.createDataFrame([(1.0,)], "y double")
     with pytest.raises(ValueError, match="x"):
         detector.detect_anomalies(df, one_tree_model())
+
+
+def test_walk_keeps_only_nodes_that_rows_can_reach():
+    rows = [(0, 0, 0, 1.0, 3), (0, 1, None, None, 1), (0, 2, 0, 2.0, 2), (0, 5, None, None, 1), (0, 6, None, None, 1), (1, 0, None, None, 3)]
+    fr = Forest.from_rows(*zip(*rows))
+    roots, feature, *_ = forest._linked_nodes(fr.feature, fr.cut, fr.leaf_path(), fr.depth)
+    assert list(roots) == [0, 5] and len(feature) == len(rows)
