@@ -81,8 +81,10 @@ def _split_brackets(values: DataFrame, brackets: DataFrame, keys: Sequence[str],
     bracket = [*[f"_k{i}" for i in range(len(keys))], "_q", "_lo"]
     parts = joined.groupBy(*bracket, F.when(F.col("_v") >= F.col("_lo"), part).alias("_part")).agg(
         F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_from"), F.max("_v").alias("_to"),
-        *[F.first(c).alias(c) for c in ("_n", "_below", "_ranks")],
-    )
+        # The one or two ranks go as numbers: Spark would sort all values to aggregate an array.
+        *[F.first(c).alias(c) for c in ("_n", "_below")],
+        *[F.first(F.get("_ranks", F.lit(i))).alias(f"_rank{i}") for i in range(2)],
+    ).withColumn("_ranks", F.array("_rank0", "_rank1"))
     running = Window.partitionBy(*bracket).orderBy(F.asc_nulls_first("_part")).rowsBetween(Window.unboundedPreceding, 0)
     upto = parts.withColumn("_upto", F.coalesce("_below", F.lit(0)) + F.sum("_c").over(running)).where("_part IS NOT NULL")
     held = F.filter("_ranks", lambda r: (r >= F.col("_upto") - F.col("_c")) & (r < F.col("_upto")))

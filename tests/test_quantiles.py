@@ -84,3 +84,13 @@ def test_sketch_rank_error(spark):
         rank = int(np.searchsorted(x, row[f"q{i}"]))
         assert abs(rank - p * (len(x) - 1)) <= 0.01 * len(x)
         assert row[f"q{i}"] in set(values)
+
+
+def test_values_are_counted_without_sorting_them(spark, capsys):
+    values = spark.range(100).select(F.col("id").cast("double").alias("_v"))
+    columns = "_q int, _lo double, _hi double, _ranks array<bigint>, _n bigint, _below bigint, _size bigint"
+    brackets = spark.createDataFrame([(0, 40.0, 60.0, [49, 50], 100, None, 21)], columns)
+    found = quantiles._split_brackets(values, brackets, [], F.col("_v"))
+    assert sorted((r["_lo"], [x for x in r["_ranks"]]) for r in found.collect()) == [(49.0, [49]), (50.0, [50])]
+    found.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
