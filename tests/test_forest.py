@@ -119,6 +119,12 @@ def test_missing_feature_is_named(spark):
         detector.detect_anomalies(df, one_tree_model())
 
 
+def test_trees_get_few_spare_candidates(spark):
+    psi = spark.createDataFrame([(2,), (256,)], "psi int")
+    few, many = (r[0] for r in psi.select(forest.enough_candidates(F.col("psi"))).collect())
+    assert few > 2 and 256 + 7 * math.sqrt(many) < many < 2 * 256
+
+
 def test_walk_keeps_only_nodes_that_rows_can_reach():
     rows = [(0, 0, 0, 1.0, 3), (0, 1, None, None, 1), (0, 2, 0, 2.0, 2), (0, 5, None, None, 1), (0, 6, None, None, 1), (1, 0, None, None, 3)]
     fr = Forest.from_rows(*zip(*rows))
