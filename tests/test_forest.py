@@ -1,6 +1,7 @@
 """Isolation forest: path constant, hand-built trees, vectorised walk against a plain walk, growth."""
 
 import math
+import re
 
 import numpy as np
 import pytest
@@ -130,3 +131,13 @@ def test_walk_keeps_only_nodes_that_rows_can_reach():
     fr = Forest.from_rows(*zip(*rows))
     roots, feature, *_ = forest._linked_nodes(fr.feature, fr.cut, fr.leaf_path(), fr.depth)
     assert list(roots) == [0, 5] and len(feature) == len(rows)
+
+
+def test_trees_of_a_group_grow_in_one_call(spark, capsys):
+    rows = [(g, i, float(i * i % 37)) for g in (1, 2) for i in range(40)]
+    z = spark.createDataFrame(rows, "g int, key int, x double")
+    nodes = forest.grow_forest(z, ["x"], ["key"], n_estimators=3, max_samples=16, seed=1, by=["g"])
+    roots = nodes.where("node_id = 0").collect()
+    assert sorted((r["g"], r["tree_id"], r["size"]) for r in roots) == [(g, t, 16) for g in (1, 2) for t in range(3)]
+    nodes.explain()
+    assert re.search(r"FlatMapGroupsInPandas \[g#\d+\]", capsys.readouterr().out)
