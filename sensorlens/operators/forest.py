@@ -1,8 +1,8 @@
 """Isolation forest: distributed growth and vectorised scoring.
 
-Scoring walks every tree for a whole Arrow batch at once with NumPy: the
-forest is a few dense arrays (trees x heap nodes) shipped once per executor as
-a broadcast variable.  Its size is set by the model, not by the data, and is
+Scoring looks up the leaves of all trees for a whole Arrow batch at once with
+NumPy: the forest is a few dense arrays (trees x heap nodes) shipped once per
+executor as a broadcast variable.  Its size is set by the model, not by the data, and is
 checked when the model is loaded.  Scoring is a narrow transformation: it adds
 columns without moving rows.
 
@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import math
 import zlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,6 +30,9 @@ from sensorlens.functions.sampling import uniform_hash
 from sensorlens.session import new_run_dir
 from sensorlens.sources.model_store import NODES_SCHEMA, Forest
 
+#: Size of the look-up tables that trees share when rows are scored, so that they stay in the processor's cache.
+TABLE_BYTES = 8 << 20
+
 
 def mean_path_lengths(
     Z: np.ndarray, feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, depth: int, chunk: int = 256
@@ -37,20 +41,138 @@ def mean_path_lengths(
 
     At node i with feature f a row goes to 2i + 1 when z_f <= cut, else 2i + 2,
     and stops at a leaf; its path length there is the leaf's depth plus c(size).
-    Rows are walked in chunks of `chunk`, so the trees x rows work arrays
-    stay in cache.
     """
-    nodes = _linked_nodes(feature, cut, leaf_path, depth)
+    return _mean_paths(Z, leaf_tables(feature, cut, leaf_path, depth, Z.shape[1]), chunk)
+
+
+def _mean_paths(Z: np.ndarray, tables: Sequence[LeafTables], chunk: int = 256) -> np.ndarray:
+    """Mean path length of each row, `chunk` rows at a time, so that the work arrays stay in cache."""
     out = np.zeros(Z.shape[0])
     for i in range(0, Z.shape[0], chunk):
-        out[i : i + chunk] = _mean_path_chunk(Z[i : i + chunk], *nodes, depth)
-    return out
+        rows, total = np.ascontiguousarray(Z[i : i + chunk].T, dtype=np.float64), out[i : i + chunk]
+        for group in tables:
+            # added in tree order, so equal rows get equal scores
+            for lengths in group.path_lengths(rows):
+                total += lengths
+    return out / sum(len(group.first) for group in tables)
+
+
+@dataclass(frozen=True)
+class LeafTables:
+    """The leaves of some trees that a row can still reach, looked up by its value of each feature.
+
+    A row with a value above a node's cut cannot reach the leaves left of that node. Of the leaves
+    that no feature rules out, the leftmost is the row's own. So a row needs one look-up for each
+    feature instead of one step for each level of each tree.
+
+    Leaves are bits, 64 to a word. `reachable[f]` has the words that remain when none, one, two and
+    so on of the ascending `cuts[f]` are below the value. The first words of all trees come first, in
+    tree order; `further` has, for second and later words, their trees and the place of the first of
+    them. `path` holds the path lengths of the leaves, those of a tree from `first` on.
+    """
+
+    cuts: list[np.ndarray]
+    reachable: list[np.ndarray]
+    further: list[tuple[np.ndarray, int]]
+    first: np.ndarray
+    path: np.ndarray
+
+    def path_lengths(self, columns: np.ndarray) -> np.ndarray:
+        """Path length in each tree (trees x rows) of the rows with these feature columns."""
+        left = self.reachable[0].take(self.cuts[0].searchsorted(columns[0]), axis=0)
+        for cuts, reachable, values in zip(self.cuts[1:], self.reachable[1:], columns[1:]):
+            left &= reachable.take(cuts.searchsorted(values), axis=0)
+        # place of the lowest bit of each word, 64 if it has none
+        lowest = np.bitwise_count((left & (~left + np.uint64(1))) - np.uint64(1))
+        leaf = lowest[:, : len(self.first)].astype(np.int64)
+        for word, (trees, at) in enumerate(self.further, 1):
+            before = leaf[:, trees]
+            leaf[:, trees] = np.where(before == 64 * word, before + lowest[:, at : at + len(trees)], before)
+        return self.path.take((leaf + self.first).T)
+
+
+def leaf_tables(
+    feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, depth: int, n_features: int, max_bytes: int = TABLE_BYTES
+) -> list[LeafTables]:
+    """Tables of all trees, in tree order; as many trees share one as `max_bytes` allows."""
+    roots, feature, cut, path, following = _linked_nodes(feature, cut, leaf_path, depth)
+    right, left = following[::2].tolist(), following[1::2].tolist()
+    groups, n_rows, n_words = [[]], n_features, 0
+    for root in roots.tolist():
+        leaves, splits = _in_order(root, left, right)
+        words = -(-len(leaves) // 64)
+        if groups[-1] and 8 * (n_rows + len(splits)) * (n_words + words) > max_bytes:
+            groups.append([])
+            n_rows, n_words = n_features, 0
+        groups[-1].append((leaves, splits))
+        n_rows, n_words = n_rows + len(splits), n_words + words
+    return [_group_tables(trees, feature, cut, path, n_features) for trees in groups]
+
+
+def _in_order(root: int, left: Sequence[int], right: Sequence[int]) -> tuple[list[int], list[tuple[int, int, int]]]:
+    """(leaves from left to right, splits) of a tree; a split is a node and the range of the leaves left of it."""
+    leaves, splits = [], []
+
+    def visit(node: int) -> None:
+        if left[node] == node:
+            leaves.append(node)
+            return
+        begin = len(leaves)
+        visit(left[node])
+        splits.append((node, begin, len(leaves)))
+        visit(right[node])
+
+    visit(root)
+    return leaves, splits
+
+
+def _group_tables(trees: Sequence[tuple], feature: np.ndarray, cut: np.ndarray, path: np.ndarray, n_features: int) -> LeafTables:
+    n_words = [-(-len(leaves) // 64) for leaves, _ in trees]
+    places, further, width = [[t] for t in range(len(trees))], [], len(trees)
+    for word in range(1, max(n_words)):
+        longer = [t for t, n in enumerate(n_words) if n > word]
+        further.append((np.array(longer), width))
+        for i, t in enumerate(longer):
+            places[t].append(width + i)
+        width += len(longer)
+
+    # (node, word, leaves in that word that are left of the node)
+    ruled_out = [
+        (node, places[t][word], ((1 << min(end - 64 * word, 64)) - 1) & ~((1 << max(begin - 64 * word, 0)) - 1))
+        for t, (_, splits) in enumerate(trees)
+        for node, begin, end in splits
+        for word in range(begin // 64, (end - 1) // 64 + 1)
+    ]
+    nodes = np.array([node for _, splits in trees for node, *_ in splits], np.int64)
+    cuts, reachable = [], []
+    row_of = {}
+    for f in range(n_features):
+        own = nodes[feature[nodes] == f]
+        # a missing cut sends every row right, so it counts as one below all values
+        own = own[np.lexsort((cut[own], ~np.isnan(cut[own])))]
+        row_of.update({node: (f, i + 1) for i, node in enumerate(own.tolist())})
+        cuts.append(cut[own])
+        reachable.append(np.full((len(own) + 1, width), ~np.uint64(0)))
+    for node, place, bits in ruled_out:
+        f, row = row_of[node]
+        reachable[f][row, place] &= ~np.uint64(bits)
+    for f in range(n_features):
+        np.bitwise_and.accumulate(reachable[f], axis=0, out=reachable[f])
+        missing = int(np.isnan(cuts[f]).sum())
+        cuts[f], reachable[f] = cuts[f][missing:], reachable[f][missing:]
+
+    sizes = [64 * n for n in n_words]
+    first = np.cumsum([0, *sizes[:-1]])
+    lengths = np.zeros(sum(sizes))
+    for start, (leaves, _) in zip(first, trees):
+        lengths[start : start + len(leaves)] = path[leaves]
+    return LeafTables(cuts, reachable, further, first, lengths)
 
 
 def _linked_nodes(feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
     """(root of each tree, feature, cut, path length, next nodes) of the nodes that a row can reach.
 
-    The heap layout is mostly gaps; without them a tree's nodes fit in the fastest cache. Entries
+    The heap layout is mostly gaps, which are left out. Entries
     2i and 2i + 1 of the next nodes are the right and left child of node i, or the leaf i itself.
     """
     n_trees, n_stored = feature.shape
@@ -78,36 +200,6 @@ def _linked_nodes(feature: np.ndarray, cut: np.ndarray, leaf_path: np.ndarray, d
     )
 
 
-def _mean_path_chunk(
-    Z: np.ndarray, roots: np.ndarray, feature: np.ndarray, cut: np.ndarray, path: np.ndarray, following: np.ndarray, depth: int
-) -> np.ndarray:
-    """Mean path length of the rows of one chunk.
-
-    All rows walk all trees together, one level per step. Tree lengths are
-    added in tree order, so equal rows get equal scores.
-    """
-    n = Z.shape[0]
-    values = np.ascontiguousarray(Z.T, dtype=np.float64).ravel()
-    start = feature * n
-    at = np.repeat(roots[:, None], n, axis=1)
-    place, z, cuts = np.empty_like(at), np.empty(at.shape), np.empty(at.shape)
-    rows = np.arange(n)
-    for _ in range(depth):
-        # every index is valid; "clip" only spares NumPy a copy of the output
-        start.take(at, out=place, mode="clip")
-        place += rows
-        values.take(place, out=z, mode="clip")
-        cut.take(at, out=cuts, mode="clip")
-        at *= 2
-        at += z <= cuts
-        following.take(at, out=place, mode="clip")
-        at, place = place, at
-    total = np.zeros(n)
-    for lengths in path.take(at):
-        total += lengths
-    return total / len(roots)
-
-
 def mean_path_column(spark, forest: Forest, zcols: Sequence[str]) -> Column:
     """Column with each row's mean path length under `forest`, from its z columns."""
     payload = spark.sparkContext.broadcast(
@@ -115,10 +207,10 @@ def mean_path_column(spark, forest: Forest, zcols: Sequence[str]) -> Column:
     )
 
     @F.pandas_udf("double")
-    def mean_path(z: pd.DataFrame) -> pd.Series:
-        feature, cut, leaf_path, depth = payload.value
-        Z = z.to_numpy(dtype=np.float64)
-        return pd.Series(mean_path_lengths(Z, feature, cut, leaf_path, depth))
+    def mean_path(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+        tables = leaf_tables(*payload.value, len(zcols))
+        for z in batches:
+            yield pd.Series(_mean_paths(z.to_numpy(dtype=np.float64), tables))
 
     return mean_path(F.struct(*[F.col(c) for c in zcols]))
 

@@ -3,7 +3,11 @@
 All lines, file names and readings here are made up for the tests.
 """
 
+import contextlib
 import datetime as dt
+import io
+
+from pyspark.sql import functions as F
 
 from sensorlens.functions.parsing import date_is_valid, landed_timestamp, sensor_number, time_is_valid
 from sensorlens.operators import cleaning
@@ -150,3 +154,20 @@ def test_lines_are_parsed_once_for_the_stored_readings(spark, scratch, monkeypat
     spark.createDataFrame(rows, LANDED_SCHEMA).write.parquet(f"{scratch}/raw_readings.parquet")
     assert common.clean(spark, str(scratch)).count() == len(rows)
     assert parsed.value == len(rows)
+
+
+def test_written_readings_are_worked_out_once_and_lie_in_time_order(spark, scratch, monkeypatch):
+    days = [f"{d}/3/2004" for d in range(1, 29)]
+    rows = [("a.csv", n, 1, 1, dt.datetime(2004, 5, 1), days[n % 28], f"{n % 24}.00.00", "1,5") for n in range(300)]
+    schema = "source_file string, line_no int, station_id long, unit_id long, received_at timestamp_ntz, date_text string, time_text string, co_gt string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/raw_readings.parquet")
+    monkeypatch.setattr(common, "LEAST_ROWS", 50)
+    table = common.clean(spark, str(scratch))
+    files = table.groupBy(F.input_file_name().alias("file")).agg(F.min("ts").alias("a"), F.max("ts").alias("b"), F.count("*").alias("n"))
+    spans = sorted((r.a, r.b, r.n) for r in files.collect())
+    assert sum(n for *_, n in spans) == 300 and len(spans) > 2
+    assert all(before[1] < after[0] for before, after in zip(spans, spans[1:]))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        common._fresh(spark, str(scratch)).explain()
+    assert "rangepartitioning" not in out.getvalue()

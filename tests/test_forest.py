@@ -76,6 +76,19 @@ def test_vectorised_walk_matches_plain_walk(spark):
     assert np.allclose(got, want, rtol=0, atol=1e-12)
 
 
+def test_scoring_looks_up_leaves_instead_of_walking_levels():
+    rng = np.random.default_rng(2)
+    X = rng.normal(size=(2000, 4))
+    rows = [(t, *node) for t in range(6) for node in forest.grow_tree(X[: 8 if t == 3 else 900], np.random.default_rng(t), 10)]
+    fr = Forest.from_rows(*zip(*rows))
+    Z = np.vstack([X[:200], [[np.nan, 0, np.inf, -np.inf]], [[c] * 4 for c in fr.cut[:, 0]]])
+    want = [plain_walk(z, fr.feature, fr.cut, fr.size, fr.present) for z in Z]
+    for max_bytes, n_groups in ((1 << 30, 1), (1, 6)):
+        tables = forest.leaf_tables(fr.feature, fr.cut, fr.leaf_path(), fr.depth, 4, max_bytes)
+        assert len(tables) == n_groups and max(len(t.further) for t in tables) > 1
+        assert np.allclose(forest._mean_paths(Z, tables), want, rtol=0, atol=1e-12)
+
+
 def test_grow_tree_invariants():
     rng = np.random.default_rng(0)
     X = np.vstack([rng.normal(size=(255, 2)), [[50.0, 50.0]]])
