@@ -2,15 +2,37 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorlens.functions.timing import micros_between
+from sensorlens.functions.timing import local_literal, micros_between
 from sensorlens.schema import LINE_KEY, SENSORS
 
+EPOCH = dt.datetime(1970, 1, 1)
 MAX_HOURS = 6
+HOUR = 3_600_000_000
+#: Hours of a station that are filled together, which bounds the readings that a task holds at once.
+PERIOD_HOURS = 30 * 24
+
+
+def _nearest(times: np.ndarray, at: np.ndarray, values: np.ndarray, missing: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """(rows, their values): missing values that have a value at most `limit` away. Row i is of time `times[at[i]]`."""
+    counts = np.bincount(at[~missing], minlength=len(times))
+    known, rows = np.flatnonzero(counts), np.flatnonzero(missing)
+    if not len(known) or not len(rows):
+        return rows[:0], values[:0]
+    means = np.bincount(at[~missing], values[~missing], minlength=len(times))[known] / counts[known]
+    before, after = known.searchsorted(at[rows], "right") - 1, known.searchsorted(at[rows])
+    own, far = times[at[rows]], limit + 1
+    back = np.where(before >= 0, own - times[known[before]], far)
+    ahead = np.where(after < len(known), times[known[np.minimum(after, len(known) - 1)]] - own, far)
+    near = np.minimum(back, ahead) <= limit
+    return rows[near], means[np.where(back <= ahead, before, after)[near]]
 
 
 def fill_from_station(readings: DataFrame, sensors: Sequence[str] = SENSORS, max_hours: float = MAX_HOURS) -> DataFrame:
@@ -20,30 +42,32 @@ def fill_from_station(readings: DataFrame, sensors: Sequence[str] = SENSORS, max
     most `max_hours` away counts, the earlier of two equally near ones. Measured values stay, and
     filled ones never fill others.
 
-    Readings are first reduced to one row per station and time, so the number of units at a station
-    does not matter; the nearest values come from two ordered passes over those rows.
+    Readings move once, to the others of their station and period. Those within `max_hours` of another
+    period go there too, as its neighbours.
     """
-    at_station = readings.groupBy("station_id", "ts").agg(*[F.avg(s).alias(s) for s in sensors])
-    # both windows run up to the current row: Spark would work a window that ends later out anew for each row
-    station, so_far = Window.partitionBy("station_id"), (Window.unboundedPreceding, 0)
-    until, since = (station.orderBy(order).rowsBetween(*so_far) for order in (F.asc("ts"), F.desc("ts")))
-    limit = F.lit(int(max_hours * 3_600_000_000))
-
-    def nearest(sensor: str) -> Column:
-        known = F.when(F.col(sensor).isNotNull(), F.struct("ts", F.col(sensor).alias("value")))
-        before, after = F.last(known, ignorenulls=True).over(until), F.last(known, ignorenulls=True).over(since)
-        return F.struct(before.alias("before"), after.alias("after")).alias(f"near_{sensor}")
-
-    def filled(sensor: str) -> Column:
-        before, after = F.col(f"near_{sensor}.before"), F.col(f"near_{sensor}.after")
-        back, ahead = micros_between(before["ts"], F.col("ts")), micros_between(F.col("ts"), after["ts"])
-        earlier = (back <= limit) & (ahead.isNull() | (back <= ahead))
-        return F.when(earlier, before["value"]).when(ahead <= limit, after["value"]).alias(f"fill_{sensor}")
-
-    found = at_station.select("station_id", "ts", *[nearest(s) for s in sensors])
-    found = found.select(F.col("station_id").alias("at_id"), F.col("ts").alias("at_ts"), *[filled(s) for s in sensors])
-    same = F.col("station_id").eqNullSafe(F.col("at_id")) & (F.col("ts") == F.col("at_ts"))
-    n_filled = sum((F.when(F.col(s).isNull() & F.col(f"fill_{s}").isNotNull(), 1).otherwise(0) for s in sensors), F.lit(0))
-    return readings.join(found, same).select(
-        *LINE_KEY, "station_id", "ts", *[F.coalesce(s, f"fill_{s}").alias(s) for s in sensors], n_filled.cast("int").alias("n_filled")
-    )
+    limit = int(max_hours * HOUR)
+    period = max(PERIOD_HOURS * HOUR, 8 * limit)
+    columns = [*LINE_KEY, "station_id", "ts"]
+
+    def fill(table: pa.Table) -> pa.Table:
+        times, at = np.unique(table["_at"].to_numpy(), return_inverse=True)
+        n_filled = np.zeros(len(at), np.int32)
+        filled = {}
+        for s in sensors:
+            missing = table[s].is_null().to_numpy()
+            values = table[s].to_numpy().copy()
+            rows, found = _nearest(times, at, values, missing, limit)
+            values[rows], missing[rows] = found, False
+            n_filled[rows] += 1
+            filled[s] = pa.array(values, mask=missing)
+        out = pa.table({**{c: table[c] for c in columns}, **filled, "n_filled": n_filled})
+        return out.filter(table["_own"])
+
+    at = micros_between(local_literal(EPOCH), "ts")
+    first, own, last = (F.floor((F.col("_at") + shift) / period) for shift in (-limit, 0, limit))
+    values = [F.col(s).cast("double").alias(s) for s in sensors]
+    placed = readings.where(F.col("ts").isNotNull()).select(*columns, *values, at.alias("_at"))
+    placed = placed.select("*", own.alias("_home"), F.explode(F.sequence(first, last)).alias("_period"))
+    placed = placed.withColumn("_own", F.col("_home") == F.col("_period")).drop("_home")
+    schema = placed.select(*columns, *sensors, F.lit(0).alias("n_filled")).schema
+    return placed.groupBy("station_id", "_period").applyInArrow(fill, schema)

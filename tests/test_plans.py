@@ -1,6 +1,7 @@
 """Physical-plan properties the library relies on at scale."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
@@ -8,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlens.jobs import JOBS
-from sensorlens.operators import cleaning, detector
+from sensorlens.operators import cleaning, detector, gaps
 from sensorlens.plans.common import landed, stored_model
+from sensorlens.schema import SENSORS
 
 
 def plan(df) -> str:
@@ -71,3 +73,27 @@ def test_clean_table_is_written_once_and_laid_out_by_time(spark, small):
     files = table.groupBy(F.input_file_name().alias("file")).agg(F.min("ts").alias("a"), F.max("ts").alias("b"))
     spans = sorted((r.a, r.b) for r in files.collect())
     assert all(before[1] <= after[0] for before, after in zip(spans, spans[1:]))
+
+
+def hourly(spark, values, start="2004-07-01 00:00:00"):
+    """Readings made up for a test: hour by hour, a carbon monoxide value or None for each (station, unit)."""
+    begin = dt.datetime.fromisoformat(start)
+    rows = [
+        (f"s{station}-u{unit}", i, station, unit, begin + dt.timedelta(hours=i), value)
+        for (station, unit), series in values.items()
+        for i, value in enumerate(series)
+    ]
+    df = spark.createDataFrame(rows, "source_file string, line_no int, station_id long, unit_id long, ts timestamp_ntz, co double")
+    return cleaning.add_calendar(df.withColumns({s: F.lit(None).cast("double") for s in SENSORS if s != "co"}))
+
+
+def test_gaps_are_filled_with_one_move_of_the_readings(spark):
+    # the values lie on both sides of the start of a period that is filled together
+    edge = dt.datetime(1970, 1, 1) + dt.timedelta(hours=420 * gaps.PERIOD_HOURS)
+    start = str(edge - dt.timedelta(hours=4))
+    readings = hourly(spark, {(1, 1): [5.0, None, None, None, None, None, None, 8.0], (2, 2): [None] * 8}, start)
+    filled = gaps.fill_from_station(readings)
+    assert (nodes(p := plan(filled), "Exchange"), nodes(p, "Window")) == (1, 0)
+    rows = sorted((r["station_id"], r["line_no"], r["co"], r["n_filled"]) for r in filled.where("station_id = 1").collect())
+    assert rows == [(1, i, v, int(0 < i < 7)) for i, v in enumerate([5.0, 5.0, 5.0, 5.0, 8.0, 8.0, 8.0, 8.0])]
+    assert [r["n_filled"] for r in filled.where("station_id = 2").collect()] == [0] * 8
