@@ -21,34 +21,64 @@ SCHEMA = (
 )
 
 
-def _ranges(series: pd.DataFrame, width: float) -> pd.DataFrame:
-    """Ranges of one sensor of one unit. Cells are months x hours; both wrap around."""
-    cells = (series["month"].to_numpy() - 1) * 24 + series["hour"].to_numpy()
-    values = series["value"].to_numpy()[np.argsort(cells, kind="stable")]
-    ends = np.append(0, np.cumsum(np.bincount(cells, minlength=288)))
-    own = [values[ends[i] : ends[i + 1]] for i in range(288)]
-    rows = []
-    for cell in np.flatnonzero(np.diff(ends)):
-        month, hour = divmod(int(cell), 24)
-        near = np.concatenate([own[(month + i) % 12 * 24 + (hour + j) % 24] for i in (-1, 0, 1) for j in (-1, 0, 1)])
-        expected = float(np.median(near))
-        reach = width * NORMAL_MAD * float(np.median(np.abs(near - expected)))
+def _medians(rows: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """Median of the first `n` values of each sorted row; the rest is padding."""
+    low, high = (np.take_along_axis(rows, np.maximum(i, 0)[:, None], axis=1)[:, 0] for i in ((n - 1) // 2, n // 2))
+    return (low + high) / 2
+
+
+def _by_hour(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Values in order of their hour as one row for each hour, filled up with NaN."""
+    rows = np.full((len(counts), counts.max(initial=1)), np.nan)
+    rows[np.arange(rows.shape[1]) < counts[:, None]] = values
+    return rows
+
+
+def _ranges(cells: np.ndarray, values: np.ndarray, width: float) -> np.ndarray:
+    """Ranges of one sensor of one unit, one per row. Cells, which ascend, are months x hours; both wrap around."""
+    counts = np.bincount(cells, minlength=288).reshape(12, 24)
+    ends = np.append(0, np.cumsum(counts.sum(axis=1)))
+    own = [_by_hour(values[ends[m] : ends[m + 1]], counts[m]) for m in range(12)]
+    found = []
+    # the hours of a month together, as each call costs more than the few values of an hour
+    for month in np.flatnonzero(counts.any(axis=1)):
+        season = [(month + i) % 12 for i in (-1, 0, 1)]
+        hours = np.hstack([own[m] for m in season])
+        near = np.sort(np.hstack([np.roll(hours, i, axis=0) for i in (-1, 0, 1)]), axis=1)
+        n = counts[season].sum(axis=0)
+        n = np.roll(n, -1) + n + np.roll(n, 1)
+        expected = _medians(near, n)
+        reach = width * NORMAL_MAD * _medians(np.sort(np.abs(near - expected[:, None]), axis=1), n)
         low, high = expected - reach, expected + reach
-        outside = int(((own[cell] < low) | (own[cell] > high)).sum())
-        rows.append((month + 1, hour, len(near), expected, low, high, len(own[cell]), outside))
-    columns = ["month", "hour", "n_values", "expected", "low", "high", "n_own", "n_outside"]
-    out = pd.DataFrame(rows, columns=columns)
-    return out.assign(unit_id=series["unit_id"].iloc[0], variable=series["variable"].iloc[0])
+        outside = ((own[month] < low[:, None]) | (own[month] > high[:, None])).sum(axis=1)
+        rows = [np.full(24, month + 1), np.arange(24), n, expected, low, high, counts[month], outside]
+        found.append(np.column_stack(rows)[counts[month] > 0])
+    return np.vstack(found)
 
 
 def unit_normal_ranges(readings: DataFrame, sensors: Sequence[str] = SENSORS, width: float = WIDTH) -> DataFrame:
     """One row per unit, sensor, month of year and hour with a value: its normal range and what lies outside.
 
     A range rests on the same and the adjacent months and hours: their median, plus and minus
-    `width` robust standard deviations. Each unit's sensor is one group, which holds one value per
-    hour of service.
+    `width` robust standard deviations. Each unit is one group, which holds one reading per hour of
+    service.
     """
-    long = readings.select("unit_id", "month", "hour", F.inline(F.array(*[F.struct(F.lit(s).alias("variable"), F.col(s).alias("value")) for s in sensors])))
-    known = long.where(F.col("value").isNotNull())
     names = [part.split()[0] for part in SCHEMA.split(", ")]
-    return known.groupBy("unit_id", "variable").applyInPandas(lambda series: _ranges(series, width)[names], SCHEMA)
+
+    def of_unit(readings: pd.DataFrame) -> pd.DataFrame:
+        cells = (readings["month"].to_numpy() - 1) * 24 + readings["hour"].to_numpy()
+        order = np.argsort(cells, kind="stable")
+        cells, found = cells[order], {}
+        for sensor in sensors:
+            values = readings[sensor].to_numpy(dtype=np.float64)[order]
+            known = ~np.isnan(values)
+            if known.any():
+                found[sensor] = _ranges(cells[known], values[known], width)
+        if not found:
+            return pd.DataFrame(columns=names)
+        rows = pd.DataFrame(np.vstack(list(found.values())), columns=names[2:])
+        variable = np.repeat(list(found), [len(r) for r in found.values()])
+        return rows.assign(unit_id=readings["unit_id"].iloc[0], variable=variable)[names]
+
+    wanted = readings.select("unit_id", "month", "hour", *[F.col(s).cast("double").alias(s) for s in sensors])
+    return wanted.where(F.coalesce(*sensors).isNotNull()).groupBy("unit_id").applyInPandas(of_unit, SCHEMA)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlens.jobs import JOBS
-from sensorlens.operators import cleaning, detector, gaps
+from sensorlens.operators import cleaning, detector, gaps, ranges
 from sensorlens.plans.common import landed, stored_model
 from sensorlens.schema import SENSORS
 
@@ -97,3 +97,15 @@ def test_gaps_are_filled_with_one_move_of_the_readings(spark):
     rows = sorted((r["station_id"], r["line_no"], r["co"], r["n_filled"]) for r in filled.where("station_id = 1").collect())
     assert rows == [(1, i, v, int(0 < i < 7)) for i, v in enumerate([5.0, 5.0, 5.0, 5.0, 8.0, 8.0, 8.0, 8.0])]
     assert [r["n_filled"] for r in filled.where("station_id = 2").collect()] == [0] * 8
+
+
+def test_unit_ranges_move_each_reading_once(spark):
+    series = [float(i % 24) for i in range(24 * 5)]
+    series[30] = 90.0
+    ranges_ = ranges.unit_normal_ranges(hourly(spark, {(1, 1): series, (1, 2): [None, 3.0]}))
+    assert (nodes(p := plan(ranges_), "Exchange"), nodes(p, "Generate")) == (1, 0)
+    got = {(r["unit_id"], r["hour"]): r for r in ranges_.collect()}
+    assert set(got) == {(1, h) for h in range(24)} | {(2, 1)}
+    assert (got[1, 6]["n_values"], got[1, 6]["expected"], got[1, 6]["n_own"], got[1, 6]["n_outside"]) == (15, 6.0, 5, 1)
+    assert got[1, 6]["high"] == 6.0 + 3 * 1.4826
+    assert (got[2, 1]["expected"], got[2, 1]["low"], got[2, 1]["n_values"]) == (3.0, 3.0, 1)
