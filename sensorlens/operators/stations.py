@@ -8,7 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.functions.numeric import round_half_even
@@ -92,39 +94,64 @@ def corroborated_anomalies(scored: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
+def _differences(at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(places in `values`, difference from the median of the other values of the same time `at`), where there are others.
+
+    Leaving one value out moves the median by at most one place, so three middle values give the
+    median of the others for all.
+    """
+    order = np.lexsort((values, at))
+    counts = np.bincount(at)
+    start, n = (np.cumsum(counts) - counts)[at[order]], counts[at[order]]
+    rank, ranked = np.arange(len(order)) - start, values[order]
+    several = n > 1
+    order, start, n, rank = order[several], start[several], n[several], rank[several]
+    low = (n - 2) // 2
+    middle = [ranked[start + np.minimum(low + k, n - 1)] for k in range(3)]
+    lower = np.where(rank > low, middle[0], middle[1])
+    upper = np.where(n % 2 == 0, lower, np.where(rank > low + 1, middle[1], middle[2]))
+    return order, values[order] - (lower + upper) / 2
+
+
 def colocated_unit_drift(clean: DataFrame) -> DataFrame:
     """Monthly mean difference between a unit and the median of the other units at its station and time.
 
-    Units are ranked by value within a station, sensor and time.  Leaving one unit out moves the
-    median by at most one place, so three middle values give every unit the median of the others.
+    Readings move once, to the others of their station and month, which are compared in one task.
     """
-    place = ["station_id", "variable", "ts"]
-    values = (
-        long_values(clean, SENSORS, keep=("station_id", "unit_id", "ts"))
-        .where(F.col("value").isNotNull())
-        .groupBy(*place, "unit_id")
-        .agg(F.avg("value").alias("value"))
-    )
-    together = Window.partitionBy(*place)
-    ranked = values.withColumns(
-        {"i": F.row_number().over(together.orderBy("value")) - 1, "n": F.count(F.lit(1)).over(together)}
-    ).where(F.col("n") > 1)
-    low = F.floor((F.col("n") - 2) / 2)
-    middle = ranked.withColumns(
-        {f"m{k}": F.max(F.when(F.col("i") == low + k, F.col("value"))).over(together) for k in range(3)}
-    )
-    lower = F.when(F.col("i") > low, F.col("m0")).otherwise(F.col("m1"))
-    upper = F.when(F.col("n") % 2 == 0, lower).when(F.col("i") > low + 1, F.col("m1")).otherwise(F.col("m2"))
-    diffs = middle.select(
-        "station_id", "unit_id", "variable",
-        F.trunc("ts", "month").alias("month_start"), (F.col("value") - (lower + upper) / 2).alias("diff"),
-    )
-    return diffs.groupBy("station_id", "unit_id", "variable", "month_start").agg(
-        F.count(F.lit(1)).alias("n_hours"),
-        F.round(F.avg("diff"), 12).alias("mean_diff"),
-        F.round(F.avg(F.abs("diff")), 12).alias("mean_abs_diff"),
+    schema = (
+        "station_id long, unit_id long, variable string, month_start date, n_hours long, mean_diff double, mean_abs_diff double"
     )
 
+    def compare(table: pa.Table) -> pa.Table:
+        units = table["unit_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+        unit, n_units = units.indices.to_numpy(), len(units.dictionary)
+        times, at = np.unique(table["ts"].cast("int64").to_numpy(), return_inverse=True)
+        # repeated readings of a unit and time count as their mean
+        pairs, pair = np.unique(at * n_units + unit, return_inverse=True)
+        found = []
+        for s in SENSORS if n_units > 1 else ():
+            values = table[s].to_numpy()
+            known = ~np.isnan(values)
+            n = np.bincount(pair[known], minlength=len(pairs))
+            measured = np.flatnonzero(n)
+            means = np.bincount(pair[known], values[known], minlength=len(pairs))[measured] / n[measured]
+            places, diffs = _differences(pairs[measured] // n_units, means)
+            of_unit = pairs[measured][places] % n_units
+            hours = np.bincount(of_unit, minlength=n_units)
+            held = np.flatnonzero(hours)
+            sums = [np.bincount(of_unit, d, minlength=n_units)[held] / hours[held] for d in (diffs, np.abs(diffs))]
+            found.append((np.full(len(held), s, object), held, hours[held], *sums))
+        variable, held, *numbers = map(np.concatenate, zip(*found)) if found else ([], np.zeros(0, int), [], [], [])
+        same = np.zeros(len(held), int)
+        columns = [table["station_id"].take(same), units.dictionary.take(pa.array(held)), pa.array(variable, "string")]
+        columns += [table["month_start"].take(same), *(pa.array(x, t) for x, t in zip(numbers, ("int64", "float64", "float64")))]
+        return pa.table(columns, names=["station_id", "unit_id", "variable", "month_start", "n_hours", "mean_diff", "mean_abs_diff"])
+
+    values = [F.col(s).cast("double").alias(s) for s in SENSORS]
+    placed = clean.select("station_id", "unit_id", "ts", F.trunc("ts", "month").alias("month_start"), *values)
+    drift = placed.groupBy("station_id", "month_start").applyInArrow(compare, schema)
+    return drift.withColumns({c: F.round(c, 12) for c in ("mean_diff", "mean_abs_diff")})
+
 
 def approx_station_ranges(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Sketch quartiles, fences and exact outlier counts of each sensor, per station and over all (null station).

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlens.jobs import JOBS
-from sensorlens.operators import cleaning, detector, gaps, ranges
+from sensorlens.operators import cleaning, detector, gaps, ranges, stations
 from sensorlens.plans.common import landed, stored_model
 from sensorlens.schema import SENSORS
 
@@ -109,3 +109,11 @@ def test_unit_ranges_move_each_reading_once(spark):
     assert (got[1, 6]["n_values"], got[1, 6]["expected"], got[1, 6]["n_own"], got[1, 6]["n_outside"]) == (15, 6.0, 5, 1)
     assert got[1, 6]["high"] == 6.0 + 3 * 1.4826
     assert (got[2, 1]["expected"], got[2, 1]["low"], got[2, 1]["n_values"]) == (3.0, 3.0, 1)
+
+
+def test_unit_drift_moves_each_reading_once(spark):
+    readings = hourly(spark, {(1, 1): [1.0, 1.0], (1, 2): [2.0, None], (1, 3): [6.0, 2.0], (2, 4): [7.0, 7.0]})
+    drift = stations.colocated_unit_drift(readings)
+    assert (nodes(p := plan(drift), "Exchange"), nodes(p, "Window")) == (1, 0)
+    got = {r["unit_id"]: (r["n_hours"], r["mean_diff"], r["mean_abs_diff"]) for r in drift.collect()}
+    assert got == {1: (2, -2.0, 2.0), 2: (1, -1.5, 1.5), 3: (2, 2.75, 2.75)}
