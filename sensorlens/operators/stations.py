@@ -10,14 +10,13 @@ import datetime as dt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorlens.functions.numeric import round_half_even
 from sensorlens.functions.text import normalized_key, trimmed_lower
-from sensorlens.operators.features import long_values
-from sensorlens.operators.quantiles import approx_quantiles
 from sensorlens.schema import SENSORS
+from sensorlens.session import new_run_dir
 
 # Last day of the monitoring period; a station removed after it is still in service.
 PERIOD_END = dt.date(2005, 3, 31)
@@ -156,21 +155,49 @@ def colocated_unit_drift(clean: DataFrame) -> DataFrame:
 def approx_station_ranges(clean: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Sketch quartiles, fences and exact outlier counts of each sensor, per station and over all (null station).
 
-    Quartiles are values of the group with a rank error of at most n / accuracy.
+    Quartiles are values of the group with a rank error of at most n / accuracy. All sensors of a
+    reading are taken together: once for the sketches, once to count the values outside the fences.
     """
-    values = long_values(clean, SENSORS, keep=("station_id",)).where(F.col("value").isNotNull())
-    parts = []
-    for by in (["station_id", "variable"], ["variable"]):
-        rows = values.where(F.col("station_id").isNotNull()) if "station_id" in by else values
-        quartiles = approx_quantiles(rows, "value", [0.25, 0.5, 0.75], by, accuracy, ["q1", "median", "q3"])
-        reach = 1.5 * (F.col("q3") - F.col("q1"))
-        ranges = quartiles.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})
-        outside = (F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))
-        # Equal values collapse into counts first, so a station with most of the readings moves few rows.
-        counts = rows.groupBy(*by, "value").agg(F.count(F.lit(1)).alias("c"))
-        n_outliers = F.coalesce(F.sum(F.when(outside, F.col("c"))), F.lit(0)).alias("n_outliers")
-        columns = [c for c in ranges.columns if c not in by]
-        part = counts.join(ranges, by).groupBy(*by, *columns).agg(n_outliers)
-        station = F.col("station_id") if "station_id" in by else F.lit(None).cast("bigint").alias("station_id")
-        parts.append(part.select(station, "variable", *columns, "n_outliers"))
-    return parts[0].unionByName(parts[1])
+    values = clean.select("station_id", *[F.col(s).cast("double").alias(s) for s in SENSORS])
+    sketched = [F.percentile_approx(s, [0.25, 0.5, 0.75], accuracy).alias(f"q_{s}") for s in SENSORS]
+    sketched += [F.count(s).alias(f"n_{s}") for s in SENSORS]
+
+    def box(s: str) -> Column:
+        q1, median, q3 = (F.col(f"q_{s}")[i] for i in range(3))
+        reach = 1.5 * (q3 - q1)
+        fields = {"n": F.col(f"n_{s}"), "q1": q1, "median": median, "q3": q3, "lower_fence": q1 - reach, "upper_fence": q3 + reach}
+        return F.struct(*[c.alias(name) for name, c in fields.items()]).alias(s)
+
+    boxes = [box(s) for s in SENSORS]
+    stations = values.where(F.col("station_id").isNotNull()).groupBy("station_id").agg(*sketched).select("station_id", *boxes)
+    network = values.agg(*sketched).select(F.lit(None).cast("bigint").alias("station_id"), *boxes)
+    path = new_run_dir(clean.sparkSession, "station_ranges")
+    stations.unionByName(network).write.parquet(path)
+    ranges = clean.sparkSession.read.parquet(path)
+
+    own = ranges.where(F.col("station_id").isNotNull()).withColumnsRenamed({s: f"own_{s}" for s in SENSORS})
+    overall = ranges.where(F.col("station_id").isNull()).select(*[F.col(s).alias(f"all_{s}") for s in SENSORS])
+    fenced = values.join(own, "station_id", "left").join(F.broadcast(overall))  # one row for the whole network
+    groups = [(of, s) for of in ("own", "all") for s in SENSORS]
+    outside = fenced.groupBy("station_id").agg(
+        *[
+            F.count_if((F.col(s) < F.col(f"{of}_{s}.lower_fence")) | (F.col(s) > F.col(f"{of}_{s}.upper_fence"))).alias(f"{of}_{s}")
+            for of, s in groups
+        ]
+    )
+    counts = outside.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        (F.col("station_id") if of == "own" else F.lit(None).cast("bigint")).alias("at_id"),
+                        F.lit(s).alias("sensor"), F.col(f"{of}_{s}").alias("c"),
+                    )
+                    for of, s in groups
+                ]
+            )
+        )
+    ).groupBy("at_id", "sensor").agg(F.sum("c").alias("n_outliers"))
+    found = ranges.select("station_id", F.inline(F.array(*[F.struct(F.lit(s).alias("variable"), f"{s}.*") for s in SENSORS])))
+    same = F.col("station_id").eqNullSafe(F.col("at_id")) & (F.col("variable") == F.col("sensor"))
+    return found.where("n > 0").join(counts, same).drop("at_id", "sensor")

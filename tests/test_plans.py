@@ -117,3 +117,10 @@ def test_unit_drift_moves_each_reading_once(spark):
     assert (nodes(p := plan(drift), "Exchange"), nodes(p, "Window")) == (1, 0)
     got = {r["unit_id"]: (r["n_hours"], r["mean_diff"], r["mean_abs_diff"]) for r in drift.collect()}
     assert got == {1: (2, -2.0, 2.0), 2: (1, -1.5, 1.5), 3: (2, 2.75, 2.75)}
+
+
+def test_station_ranges_take_all_sensors_of_a_reading_together(spark):
+    found = stations.approx_station_ranges(hourly(spark, {(1, 1): [1.0, 2.0, 3.0, 4.0, 50.0], (2, 2): [2.0, None]}))
+    assert nodes(plan(found), "Expand") == 0
+    got = {r["station_id"]: (r["variable"], r["n"], r["median"], r["n_outliers"]) for r in found.collect()}
+    assert got == {1: ("co", 5, 3.0, 1), 2: ("co", 1, 2.0, 0), None: ("co", 6, 2.0, 1)}
