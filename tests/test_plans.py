@@ -124,3 +124,9 @@ def test_station_ranges_take_all_sensors_of_a_reading_together(spark):
     assert nodes(plan(found), "Expand") == 0
     got = {r["station_id"]: (r["variable"], r["n"], r["median"], r["n_outliers"]) for r in found.collect()}
     assert got == {1: ("co", 5, 3.0, 1), 2: ("co", 1, 2.0, 0), None: ("co", 6, 2.0, 1)}
+
+
+def test_deliveries_are_sorted_once_and_by_as_many_tasks_as_asked_for(spark, small):
+    lines = landed(spark, small)
+    assert nodes(plan(cleaning.clean_readings(lines)), "Sort") == 1
+    assert cleaning.clean_readings(lines, n_tasks=5).rdd.getNumPartitions() == 5
