@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from sensorlens.jobs import JOBS
 from sensorlens.operators import cleaning, detector, gaps, ranges, stations
+from sensorlens.plans import common
 from sensorlens.plans.common import landed, stored_model
 from sensorlens.schema import SENSORS
 
@@ -126,7 +127,6 @@ def test_station_ranges_take_all_sensors_of_a_reading_together(spark):
     assert got == {1: ("co", 5, 3.0, 1), 2: ("co", 1, 2.0, 0), None: ("co", 6, 2.0, 1)}
 
 
-def test_deliveries_are_sorted_once_and_by_as_many_tasks_as_asked_for(spark, small):
-    lines = landed(spark, small)
-    assert nodes(plan(cleaning.clean_readings(lines)), "Sort") == 1
-    assert cleaning.clean_readings(lines, n_tasks=5).rdd.getNumPartitions() == 5
+def test_deliveries_are_sorted_once_for_the_stored_readings(spark, small):
+    p = plan(common._fresh(spark, small))
+    assert (nodes(p, "SortAggregate"), nodes(p, "Sort"), nodes(p, "Exchange")) == (2, 2, 2)  # the other sort is by time
