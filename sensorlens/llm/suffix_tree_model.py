@@ -42,6 +42,8 @@ FREQUENT = (1 << 16) - 2
 COMMON = 64
 #: Word runs in one part of the tree and distinct words counted together, about.
 PART_RUNS = 1 << 20
+#: Runs of a part whose states grow together, about: growing takes some 200 bytes for each.
+GROWN_RUNS = 1 << 16
 FOLDS, HELD_OUT_FOLD = 5, 1
 RARE = np.uint64(1 << 31)
 LOW = np.uint64((1 << 32) - 1)
@@ -152,7 +154,23 @@ def state_chances(
     near holds the last word before the predicted one in its upper half and the one before that in
     its lower half; far the third word and the predicted one. counts: occurrences in training texts,
     which may be zero. after_common: P(kind | word) / P(kind) for each common word and the end.
+
+    Runs without a common context do not depend on each other, so only some contexts grow at a time.
     """
+    last = near >> HALF
+    begins = np.flatnonzero(changes([np.where(words.is_common(last), near, last)]))
+    del last
+    bounds = [*begins[np.flatnonzero(np.diff(begins // GROWN_RUNS, prepend=-1))], len(near)]
+    own, shared = np.empty(len(near), np.float32), np.empty(len(near), np.float32)
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        own[a:b], shared[a:b] = context_chances(near[a:b], far[a:b], counts[a:b], words, after_common)
+    return own, shared
+
+
+def context_chances(
+    near: np.ndarray, far: np.ndarray, counts: np.ndarray, words: Frequencies, after_common: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """`state_chances` of the runs of some contexts, which are all there."""
     symbols, last = far & LOW, near >> HALF
     kind = words.kinds(symbols)
     chance = words.equal_chances()[kind]
@@ -191,16 +209,27 @@ def count_words(rows: DataFrame, frequent: int, common: int, part_runs: int) ->
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_parts = size // (4 * part_runs) + 1
 
+    def together(packs: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        codes, sums, _ = grouped_sums(*map(np.concatenate, zip(*packs, strict=True)))
+        counts, part = sums.astype(np.int64), mix(codes) % np.uint64(n_parts)
+        for i in np.unique(part):
+            at = part == i
+            yield pa.RecordBatch.from_pydict(
+                {"part": [int(i)], "codes": [packed_rows(codes[at])], "counts": [packed(counts[at])]}
+            )
+
     def enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Distinct words and their counts, of as many packs together as have some `part_runs` words."""
+        packs, size = [], 0
         for batch in batches:
             for pack in slices(batch, "text"):
-                codes, counts = np.unique(split_words(pack.column("text"), LOWER).hashes(), return_counts=True)
-                part = mix(codes) % np.uint64(n_parts)
-                for i in np.unique(part):
-                    at = part == i
-                    yield pa.RecordBatch.from_pydict(
-                        {"part": [int(i)], "codes": [packed_rows(codes[at])], "counts": [packed(counts[at])]}
-                    )
+                packs.append(np.unique(split_words(pack.column("text"), LOWER).hashes(), return_counts=True))
+                size += len(packs[-1][0])
+                if size >= part_runs:
+                    yield from together(packs)
+                    packs, size = [], 0
+        if packs:
+            yield from together(packs)
 
     def add_up(part: pa.Table) -> pa.Table:
         codes = np.concatenate([unpacked_rows(x.as_py())[0] for x in part.column("codes")])
@@ -368,6 +397,7 @@ def score_texts(
         n_columns = 1 if part.column("words")[0].as_py() else 2
         columns = np.concatenate([unpacked_rows(x.as_py(), n_columns) for x in part.column("values")], axis=1)
         rows, sums, place = grouped_rows(list(columns), np.concatenate(counts))
+        del columns
         answers = (sums,) if n_columns == 1 else state_chances(*rows, sums, words, after_common)
         answers = [rounded(a)[place] for a in answers]
         ends = np.cumsum([0, *map(len, counts)])

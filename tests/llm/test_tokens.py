@@ -3,6 +3,7 @@
 import functools
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -175,6 +176,22 @@ def test_scores_equal_a_plain_suffix_tree(spark):
         assert row.held_out == held[row.id] and math.isclose(row.score, expected[texts[row.id]], rel_tol=1e-5)
 
 
+def test_growing_a_large_part_takes_little_memory():
+    rng = np.random.default_rng(5)
+    n, half = 500_000, np.uint64(32)
+    last, second, third, word = (rng.zipf(1.3, n).clip(1, 60_000).astype(np.uint64) - np.uint64(1) for _ in range(4))
+    (near, far), counts, _ = suffix_tree_model.grouped_rows([last << half | second, third << half | word], np.ones(n))
+    words = suffix_tree_model.Frequencies(n, 1, last[:0], np.full(65_536, 1 / 65_536), 0, n, common=64)
+    ratios = np.ones((65, 65_536), np.float32)
+    tracemalloc.start()
+    own, shared = suffix_tree_model.state_chances(near, far, counts, words, ratios)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 80 * len(near)
+    expected = suffix_tree_model.context_chances(near, far, counts, words, ratios)
+    assert np.array_equal(own, expected[0].astype(np.float32)) and np.array_equal(shared, expected[1].astype(np.float32))
+
+
 def test_empty_tables(spark):
     empty = no_documents(spark)
     assert bpe.encode_documents(empty, bpe.read_definition("word_bpe_49k.json")).count() == 0
