@@ -130,3 +130,12 @@ def test_station_ranges_take_all_sensors_of_a_reading_together(spark):
 def test_deliveries_are_sorted_once_for_the_stored_readings(spark, small):
     p = plan(common._fresh(spark, small))
     assert (nodes(p, "SortAggregate"), nodes(p, "Sort"), nodes(p, "Exchange")) == (2, 2, 2)  # the other sort is by time
+
+
+def test_deliveries_meet_before_they_are_sorted(spark, small):
+    lines = landed(spark, small)
+    for latest in (cleaning.current_lines(lines), cleaning.dedupe_deliveries(lines), cleaning.clean_readings(lines)):
+        p = plan(latest)
+        steps = re.findall(r"^\(\d+\) (\w+)", p, re.M)  # in the order in which they run
+        assert steps.count("Exchange") == 1
+        assert not [step for step in steps[: steps.index("Exchange")] if "Sort" in step or "Aggregate" in step]
