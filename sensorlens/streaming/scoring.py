@@ -39,12 +39,13 @@ SCORED_LOG_SCHEMA = _scored_log_schema()
 
 
 def score_deliveries(lines: DataFrame, model: DetectorModel) -> DataFrame:
-    """Scored rows of current `lines` plus deletion rows for lines without a valid timestamp."""
-    typed = typed_deliveries(lines)
-    valid = add_calendar(typed.where(F.col("ts").isNotNull()))
-    scored = detect_anomalies(valid, model).withColumn("valid", F.lit(True))
-    deleted = typed.where(F.col("ts").isNull()).select(*LINE_KEY, "received_at", F.lit(False).alias("valid"))
-    return scored.unionByName(deleted, allowMissingColumns=True).select(*SCORED_LOG_SCHEMA.fieldNames())
+    """Scored rows of current `lines` plus deletion rows for lines without a valid timestamp.
+
+    Both come from one pass. A deletion has its key, `received_at` and `valid` only.
+    """
+    scored = detect_anomalies(add_calendar(typed_deliveries(lines)), model).withColumn("valid", F.col("ts").isNotNull())
+    always = (*LINE_KEY, "received_at", "valid")
+    return scored.select(*[c if c in always else F.when(F.col("valid"), F.col(c)).alias(c) for c in SCORED_LOG_SCHEMA.fieldNames()])
 
 
 def latest_per_line(log_rows: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from sensorlens.jobs import JOBS
 from sensorlens.operators import cleaning, detector, gaps, ranges, stations
 from sensorlens.plans import common
 from sensorlens.plans.common import landed, stored_model
+from sensorlens.plans.incremental import scored_deliveries
 from sensorlens.schema import SENSORS
 
 
@@ -139,3 +140,8 @@ def test_deliveries_meet_before_they_are_sorted(spark, small):
         steps = re.findall(r"^\(\d+\) (\w+)", p, re.M)  # in the order in which they run
         assert steps.count("Exchange") == 1
         assert not [step for step in steps[: steps.index("Exchange")] if "Sort" in step or "Aggregate" in step]
+
+
+def test_scored_deliveries_come_from_one_pass(spark, small):
+    p = plan(scored_deliveries(landed(spark, small), stored_model(spark, small)))
+    assert (nodes(p, "Scan parquet"), nodes(p, "Exchange"), nodes(p, "Union")) == (1, 1, 0)
