@@ -53,7 +53,9 @@ def unit_normal_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_with_hydrocarbons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detector with the hydrocarbon analyser as an eighth sensor, its missing values estimated from the others."""
     extra = {"nmhc": "nmhc_gt"} | {cell: cell for cell in METAL_OXIDE}
-    readings = clean_readings(landed(spark, data_dir), extra)
+    cleaned = new_run_dir(spark, "readings_with_hydrocarbons")
+    clean_readings(landed(spark, data_dir), extra).write.parquet(cleaned)
+    readings = spark.read.parquet(cleaned)  # the estimate reads them several times
     path = new_run_dir(spark, "estimated_hydrocarbons")
     estimated = estimation.estimate_sensor(readings, "nmhc", (*SENSORS, *METAL_OXIDE))
     estimated.withColumn("nmhc_filled", F.coalesce("nmhc", "nmhc_estimate")).write.parquet(path)

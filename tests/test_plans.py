@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorlens.jobs import JOBS
-from sensorlens.operators import cleaning, detector, gaps, ranges, stations
+from sensorlens.operators import cleaning, detector, estimation, gaps, ranges, stations
 from sensorlens.plans import common
 from sensorlens.plans.common import landed, stored_model
 from sensorlens.plans.incremental import scored_deliveries
@@ -145,3 +145,16 @@ def test_deliveries_meet_before_they_are_sorted(spark, small):
 def test_scored_deliveries_come_from_one_pass(spark, small):
     p = plan(scored_deliveries(landed(spark, small), stored_model(spark, small)))
     assert (nodes(p, "Scan parquet"), nodes(p, "Exchange"), nodes(p, "Union")) == (1, 1, 0)
+
+
+def test_lines_are_cleaned_once_for_the_hydrocarbon_estimate(spark, small, monkeypatch):
+    taken = []
+
+    def estimate(readings, *args):
+        taken.append(readings)
+        raise InterruptedError
+
+    monkeypatch.setattr(estimation, "estimate_sensor", estimate)
+    with pytest.raises(InterruptedError):
+        JOBS["detect_with_hydrocarbons"](spark, small)
+    assert nodes(plan(taken[0]), "Exchange") == 0
