@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorlens.operators.cleaning import READING_INPUTS, current_lines, typed_deliveries
+from sensorlens.operators.cleaning import READING_INPUTS, by_line, current_lines, typed_deliveries
 from sensorlens.operators.detector import detect_anomalies
 from sensorlens.operators.history import merge_sources
 from sensorlens.plans.common import landed, stored_model
@@ -37,7 +37,7 @@ def network_history(spark: SparkSession, data_dir: str) -> DataFrame:
     damaged.unionByName(logger_quarantine(logger_files)).write.parquet(f"{out_dir}/quarantine")
 
     lines = {"landed": landed(spark, data_dir), "logger": logger_lines(logger_files)}
-    sources = {name: typed_deliveries(current_lines(df, columns=READING_INPUTS)) for name, df in lines.items()}
+    sources = {name: typed_deliveries(current_lines(by_line(df), columns=READING_INPUTS)) for name, df in lines.items()}
     sources["workbook"] = received_workbook_readings(workbook_readings, workbook_files)
     history = merge_sources(sources)
     scored = detect_anomalies(history, stored_model(spark, data_dir))

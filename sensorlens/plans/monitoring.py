@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorlens.operators import calibration, causes, detector, drift, estimation, gaps, ranges, thresholds
-from sensorlens.operators.cleaning import clean_readings
+from sensorlens.operators.cleaning import by_line, clean_readings
 from sensorlens.plans.common import MODEL_TABLES, clean, landed, materialized, scored, scored_table, stored_model
 from sensorlens.schema import LINE_KEY, SENSORS
 from sensorlens.session import new_run_dir
@@ -54,7 +54,7 @@ def detect_with_hydrocarbons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detector with the hydrocarbon analyser as an eighth sensor, its missing values estimated from the others."""
     extra = {"nmhc": "nmhc_gt"} | {cell: cell for cell in METAL_OXIDE}
     cleaned = new_run_dir(spark, "readings_with_hydrocarbons")
-    clean_readings(landed(spark, data_dir), extra).write.parquet(cleaned)
+    clean_readings(by_line(landed(spark, data_dir), extra.values()), extra).write.parquet(cleaned)
     readings = spark.read.parquet(cleaned)  # the estimate reads them several times
     path = new_run_dir(spark, "estimated_hydrocarbons")
     estimated = estimation.estimate_sensor(readings, "nmhc", (*SENSORS, *METAL_OXIDE))
